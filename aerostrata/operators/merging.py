@@ -19,8 +19,14 @@ def join_null_safe(
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace all target rows whose key occurs in ``changes``, and add the changes."""
-    return join_null_safe(target, changes.select(*keys), keys, "left_anti").unionByName(changes)
+    """Let each change replace the target's row of its key, or be added. Keys are unique in both."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        key, row = (", ".join(map(quoted, columns)) for columns in (keys, target.columns))
+        return rows.selectExpr(f"struct({key}) AS key", f"struct({row}) AS {name}")
+
+    both = packed(target, "stored").join(packed(changes, "changed"), "key", "full")
+    return both.selectExpr("coalesce(changed, stored) AS current").select("current.*")
 
 
 def add_totals(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The five business metrics over the star schema.
 
-Facts are totalled per foreign key before they meet a dimension, so a dominant carrier or airport
+Single facts meet only the calendar, which Spark broadcasts while it is small. They are totalled per
+period and id before they meet the carrier or airport register, so a dominant carrier or airport
 never makes a join uneven. Facts without a match in a dimension drop out.
 """
 
@@ -64,13 +65,18 @@ def passengers_per_flight(
 
 
 def _totals(facts: DataFrame, dimensions: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
-    keyed = facts.groupBy(*(FOREIGN_KEYS[name][0] for name in dimensions)).agg(
+    registers = {name: dimension for name, dimension in dimensions.items() if name != DATES}
+    keys = [FOREIGN_KEYS[name][0] for name in registers]
+    if DATES in dimensions:
+        facts = join_dimension(facts, DATES, dimensions[DATES])
+        keys += [name for name in by if name in dimensions[DATES].columns]
+    totals = facts.groupBy(*keys).agg(
         F.expr("sum(coalesce(passageiros, 0)) AS passageiros"),
         F.expr("sum(coalesce(quantidade_voos, 0)) AS voos"),
     )
-    for name, dimension in dimensions.items():
-        keyed = join_dimension(keyed, name, dimension)
-    return keyed.groupBy(*by).agg(
+    for name, register in registers.items():
+        totals = join_dimension(totals, name, register)
+    return totals.groupBy(*by).agg(
         F.expr("sum(passageiros) AS total_passageiros"), F.expr("sum(voos) AS total_voos")
     )
 

@@ -19,6 +19,7 @@ from aerostrata.sources.scratch import scratch_dir
 StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITION_BYTES = 16 * 2**20
 
 
 def replay(rows: DataFrame, job: StreamingJob, waves: int = 3, as_csv: bool = False) -> str:
@@ -37,8 +38,8 @@ def replay(rows: DataFrame, job: StreamingJob, waves: int = 3, as_csv: bool = Fa
         dealt.write.partitionBy("wave").parquet(f"{feed_dir}/waiting")
         stream = spark.readStream.schema(rows.schema).parquet(f"{feed_dir}/arrived/*")
 
-    # Each state partition commits files in every batch, so more of them than cores only cost time.
-    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    # A stream cannot merge small partitions, and each one commits state files in every batch.
+    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), 2 + feed.size() // _PARTITION_BYTES)
     writer = job(stream, output_dir).trigger(availableNow=True)
     for wave in range(waves):
         if feed.contains(f"waiting/wave={wave}"):

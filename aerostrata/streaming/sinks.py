@@ -42,10 +42,6 @@ def upsert_sink(aggregate: DataFrame, keys: Sequence[str], output_dir: str) -> D
     table = create_result_table(aggregate.sparkSession, output_dir, schema)
 
     def merge(updated: DataFrame, batch_id: int) -> None:
-        updated.persist()
-        try:
-            table.write(upsert(table.read(schema), updated, keys).hint("rebalance"))
-        finally:
-            updated.unpersist()
+        table.write(upsert(table.read(schema), updated, keys))
 
     return checkpointed(aggregate, output_dir, "update").foreachBatch(merge)
