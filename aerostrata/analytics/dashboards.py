@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import rounded_ratio
 from aerostrata.jobs.gold import carrier_quarter_mart, route_year_mart
-from aerostrata.operators.merging import join_null_safe
+from aerostrata.operators.joins import join_null_safe
 from aerostrata.operators.ranking import top_k
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.labels import city_pair
+from aerostrata.functions.labels import CITY_PAIR
 from aerostrata.operators.sketches import frequent_values
 from aerostrata.plans.staging import HAS_ROUTE, read_usable
 from aerostrata.schemas import ROUTE
@@ -61,7 +61,7 @@ def approx_frequent_city_pairs(
     spark: SparkSession, data_dir: str, min_share: float = 0.0025
 ) -> DataFrame:
     """The directed city pairs with a notable share of all records, and their estimated counts."""
-    pairs = frequent_values(read_usable(spark, data_dir), city_pair(), min_share)
+    pairs = frequent_values(read_usable(spark, data_dir), F.expr(CITY_PAIR), min_share)
     return pairs.toDF("rota", "len_estimate")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import percentage, ratio
-from aerostrata.operators.merging import join_null_safe
+from aerostrata.operators.joins import join_null_safe
 from aerostrata.operators.overlap import set_overlaps
 from aerostrata.operators.ranking import top_k_per_group
 from aerostrata.plans.staging import AIRPORT_PAIR, HAS_ROUTE, LINKS_AIRPORTS, read_staged

@@ -1,78 +1,161 @@
 """Run the flight data jobs. The exit status is 3 if a job finished but a data check failed."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from aerostrata.jobs.gold import GoldRun, build_gold, build_star
+from aerostrata.config import PipelineConfig
+from aerostrata.jobs.gold import GoldRun, build_gold, build_star, export_released_marts
 from aerostrata.jobs.ingestion import load_with_quarantine
 from aerostrata.jobs.ledger import LedgeredIngest
-from aerostrata.jobs.refresh import Refresh, RefreshConfig
+from aerostrata.jobs.loading import export_silver
+from aerostrata.jobs.maintenance import compact_by_month
+from aerostrata.jobs.refresh import Refresh
+from aerostrata.jobs.retention import superseded_versions
+from aerostrata.jobs.warehouse import SILVER_TABLE
 from aerostrata.quality.deliveries import validate_files
+from aerostrata.queries import find_queries
+from aerostrata.schemas import RAW_COLUMNS
 from aerostrata.session import build_session
+from aerostrata.sources.csv_files import stream_csv_folder
+from aerostrata.sources.datasets import VersionedFolder, write_dataset
 from aerostrata.sources.deliveries import DeliveryFolder
+from aerostrata.streaming.silver import append_to_silver
 
 CHECKS_FAILED = 3
+_ROWS_SHOWN = 50
 
 
-def refresh(spark: SparkSession, config: RefreshConfig, run_ts: datetime | None) -> int:
+def refresh(spark: SparkSession, config: PipelineConfig, run_ts: datetime | None) -> int:
     """Rebuild every layer from the raw CSV files."""
     return _report(Refresh(spark, config, run_ts).run())
 
 
-def gold(spark: SparkSession, config: RefreshConfig) -> int:
+def gold(spark: SparkSession, config: PipelineConfig) -> int:
     """Rebuild, check and release the marts from the silver table."""
     return _report(build_gold(config.warehouse(spark)))
 
 
-def star(spark: SparkSession, config: RefreshConfig) -> int:
+def star(spark: SparkSession, config: PipelineConfig) -> None:
     """Rebuild the fact and dimension tables from the silver table."""
     build_star(config.warehouse(spark))
-    return 0
 
 
-def validate(spark: SparkSession, config: RefreshConfig) -> int:
+def validate(spark: SparkSession, config: PipelineConfig) -> int:
     """Show which raw files would stop a refresh."""
     faulty = validate_files(DeliveryFolder(spark, config.raw_dir).chunks()).where("NOT loadable")
-    faulty.show(truncate=False)
+    faulty.show(_ROWS_SHOWN, truncate=False)
     return 0 if faulty.isEmpty() else CHECKS_FAILED
 
 
-def quarantine(spark: SparkSession, config: RefreshConfig) -> int:
-    """Load the silver table from the raw files, setting faulty records aside."""
+def quarantine(spark: SparkSession, config: PipelineConfig) -> None:
+    """Load the silver table from the raw files, setting unreadable records aside."""
     chunks = DeliveryFolder(spark, config.raw_dir).chunks()
-    load_with_quarantine(chunks, config.warehouse(spark).silver).groupBy("outcome").count().show()
-    return 0
+    records = load_with_quarantine(chunks, config.warehouse(spark).silver, config.date_format)
+    records.groupBy("outcome").count().show()
 
 
-def ingest(spark: SparkSession, config: RefreshConfig) -> int:
+def ingest(spark: SparkSession, config: PipelineConfig) -> None:
     """Append the records of raw files that have not been seen before."""
     LedgeredIngest(spark, config.raw_dir, f"{config.silver_dir}/ingested").ingest()
-    return 0
+
+
+def stream(spark: SparkSession, config: PipelineConfig, every: str | None) -> None:
+    """Clean the raw files that have landed since the last run into a streamed silver table."""
+    raw = stream_csv_folder(spark, config.raw_dir, RAW_COLUMNS)
+    writer = append_to_silver(raw, f"{config.silver_dir}/streamed", config.date_format)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+def compact(spark: SparkSession, config: PipelineConfig) -> None:
+    """Copy the daily dataset into a few verified files per month."""
+    daily = VersionedFolder(spark, config.days_dir).read()
+    months = compact_by_month(daily, VersionedFolder(spark, config.months_dir))
+    months.orderBy("month_start", ascending=False).show(_ROWS_SHOWN)
+
+
+def export(spark: SparkSession, config: PipelineConfig) -> None:
+    """Copy the silver table and the released marts to the configured database."""
+    if config.database is None:
+        raise SystemExit("The configuration has no [database] table")
+    warehouse = config.warehouse(spark)
+    export_silver(warehouse.silver.read(SILVER_TABLE), config.database)
+    export_released_marts(warehouse, config.database)
+
+
+def superseded(spark: SparkSession, config: PipelineConfig) -> None:
+    """Print the folders of old versions that no table reads any more."""
+    for path in superseded_versions(spark, config):
+        print(path)
+
+
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+    """Run a query on a folder of Parquet tables."""
+    result = find_queries()[name](spark, data_dir)
+    if output:
+        write_dataset(result, output)
+    else:
+        result.show(_ROWS_SHOWN)
+
+
+def queries() -> None:
+    """List the queries and what they return."""
+    for name, function in find_queries().items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the command line names, and return its exit status."""
-    parser = argparse.ArgumentParser(prog="aerostrata", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (refresh, gold, star, validate, quarantine, ingest):
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.add_argument("config", help="TOML file with raw_dir, silver_dir and output_dir")
-        command.set_defaults(job=job)
-        if job is refresh:
-            command.add_argument(
-                "--run-ts", type=datetime.fromisoformat, help="time of the run to start or resume"
-            )
-    options = vars(parser.parse_args(arguments))
-    job, config = options.pop("job"), RefreshConfig.from_toml(options.pop("config"))
+    """Run the command that the arguments name, and return its exit status."""
+    options = vars(_parser().parse_args(arguments))
+    command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("aerostrata").setLevel(logging.INFO)
-    return job(SparkSession.getActiveSession() or build_session(), config, **options)
+    if command is not queries:
+        options["spark"] = build_session(options["config"].spark if "config" in options else None)
+    return command(**options) or 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="aerostrata", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Callable) -> argparse.ArgumentParser:
+        own = commands.add_parser(command.__name__, help=command.__doc__)
+        own.set_defaults(command=command)
+        return own
+
+    def add_job(command: Callable) -> argparse.ArgumentParser:
+        own = add(command)
+        own.add_argument("config", type=_read_config, help="the pipeline's TOML file")
+        return own
+
+    add_job(refresh).add_argument(
+        "--run-ts", type=datetime.fromisoformat, help="time of the run to start or resume"
+    )
+    add_job(stream).add_argument("--every", help="keep running at this interval, as '5 minutes'")
+    for job in (gold, star, validate, quarantine, ingest, compact, export, superseded):
+        add_job(job)
+    run = add(query)
+    run.add_argument("name", choices=find_queries(), metavar="name", help="as listed by 'queries'")
+    run.add_argument("data_dir", help="folder that holds the input tables")
+    run.add_argument("--output", help="new folder for the whole result; without it rows are shown")
+    add(queries)
+    return parser
+
+
+def _read_config(path: str) -> PipelineConfig:
+    try:
+        return PipelineConfig.from_toml(path)
+    except (OSError, KeyError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot use {path}: {error}") from error
 
 
 def _report(run: GoldRun) -> int:
-    run.checks.orderBy("status", "layer", "check_name", "column_name").show(100, truncate=False)
+    report = run.checks.orderBy("status", "layer", "check_name", "column_name")
+    report.show(_ROWS_SHOWN, truncate=False)
     return 0 if run.passed else CHECKS_FAILED

@@ -15,6 +15,7 @@ from aerostrata.quality.suite import check_layers
 from aerostrata.schemas import SILVER_COLUMNS
 from aerostrata.session import run_together
 from aerostrata.sources.catalog import Namespace
+from aerostrata.sources.database import Database
 from aerostrata.sources.tables import SchemaError, require_columns
 
 log = logging.getLogger(__name__)
@@ -37,14 +38,19 @@ def build_gold(warehouse: Warehouse) -> GoldRun:
     After a failed check the new marts stay in gold for inspection, while dashboards keep reading
     the last ones that passed.
     """
-    publish_staging(warehouse)
-    run_together(warehouse.spark, *(partial(rebuild_mart, warehouse, mart) for mart in MARTS))
+    build_marts(warehouse)
     run = check_warehouse(warehouse)
     if run.passed:
         release_marts(warehouse)
     return run
 
 
+def build_marts(warehouse: Warehouse) -> None:
+    """Publish the staging view and rebuild both marts from it."""
+    publish_staging(warehouse)
+    run_together(warehouse.spark, *(partial(rebuild_mart, warehouse, mart) for mart in MARTS))
+
+
 def publish_staging(warehouse: Warehouse) -> DataFrame:
     """Publish the staging view over the silver table and return it."""
     silver, name = warehouse.silver, warehouse.silver.qualify(SILVER_TABLE)
@@ -73,10 +79,14 @@ def store_mart(
     return gold.read(mart.table)
 
 
+def read_layers(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Read the silver table, the staging view and both marts from the catalog, by layer."""
+    return {layer: space.read(table) for layer, (space, table) in _layers(warehouse).items()}
+
+
 def check_warehouse(warehouse: Warehouse) -> GoldRun:
     """Run the checks on the published layers and store their report in gold."""
-    layers = {name: space.read(table) for name, (space, table) in _layers(warehouse).items()}
-    warehouse.gold.replace_table(CHECK_RESULTS, check_layers(layers))
+    warehouse.gold.replace_table(CHECK_RESULTS, check_layers(read_layers(warehouse)))
     checks = warehouse.gold.read(CHECK_RESULTS)
     failed = checks.where("failures > 0").count()
     log.log(logging.WARNING if failed else logging.INFO, "%d data checks failed", failed)
@@ -88,7 +98,22 @@ def release_marts(warehouse: Warehouse) -> None:
     for mart in MARTS:
         path = warehouse.gold.versions(mart.table).latest()
         schema = warehouse.gold.read(mart.table).schema
-        warehouse.dashboard.attach(f"released_{mart.table}", path, schema)
+        warehouse.dashboard.attach(_released_name(mart), path, schema)
+
+
+def released_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
+    """Read the last version of a mart that passed all checks."""
+    return warehouse.dashboard.read(_released_name(mart))
+
+
+def export_released_marts(warehouse: Warehouse, database: Database, schema: str = "gold") -> None:
+    """Copy the released marts to a database, for dashboards that cannot read from Spark."""
+    database.create_schema(warehouse.spark, schema)
+    for mart in MARTS:
+        if warehouse.dashboard.has(_released_name(mart)):
+            database.reload_table(f"{schema}.{mart.table}", released_mart(warehouse, mart))
+        else:
+            log.warning("%s has never been released and is not exported", mart.table)
 
 
 def summarize_run(warehouse: Warehouse, run: GoldRun) -> DataFrame:
@@ -130,6 +155,10 @@ def _layers(warehouse: Warehouse) -> dict[str, tuple[Namespace, str]]:
     }
 
 
+def _released_name(mart: Mart) -> str:
+    return f"released_{mart.table}"
+
+
 def _mart_of(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     warehouse = warehouse_over(spark, data_dir)
     publish_staging(warehouse)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from aerostrata.jobs.gold import publish_staging, rebuild_mart, store_mart
 from aerostrata.jobs.warehouse import SILVER_TABLE, Warehouse, warehouse_over
+from aerostrata.operators.joins import lookup
 from aerostrata.operators.merging import add_totals, negate_totals
 from aerostrata.plans.cleaning import latest_record_versions, raw_to_silver
 from aerostrata.plans.marts import CARRIER_MART, ROUTE_MART, Mart
 from aerostrata.plans.staging import stage_flights
 from aerostrata.schemas import ROUTE
+from aerostrata.session import run_together
 from aerostrata.sources.scratch import materialize
 from aerostrata.sources.tables import RAW_FLIGHTS, read_table
 
@@ -35,6 +37,13 @@ def update_mart(
     return store_mart(warehouse, mart, totals, batch)
 
 
+def unseen_records(delivered: DataFrame, silver: DataFrame) -> DataFrame:
+    """Keep the delivered records whose id occurs nowhere in the much larger ``silver``."""
+    delivered_ids, silver_ids = (rows.select("id_basica").distinct() for rows in (delivered, silver))
+    known_ids = materialize(silver_ids.join(delivered_ids, "id_basica", "left_semi"))
+    return lookup(delivered, known_ids, ["id_basica"], "left_anti")
+
+
 def changed_route_years(before: DataFrame, after: DataFrame) -> DataFrame:
     """List the route-years whose records or passengers differ between two route marts."""
 
@@ -59,21 +68,27 @@ def incremental_carrier_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = warehouse_over(spark, data_dir)
     publish_staging(warehouse)
-    rebuild_mart(warehouse, CARRIER_MART)
-    known_ids = warehouse.silver.read(SILVER_TABLE).select("id_basica").distinct()
     delivered = raw_to_silver(read_table(spark, data_dir, RAW_FLIGHTS))
-    new_records = delivered.join(known_ids, "id_basica", "left_anti")
+    _, new_records = run_together(
+        spark,
+        lambda: rebuild_mart(warehouse, CARRIER_MART),
+        lambda: unseen_records(delivered, warehouse.silver.read(SILVER_TABLE)),
+    )
     update_mart(warehouse, CARRIER_MART, "new-records", new_records)
     return update_mart(warehouse, CARRIER_MART, "new-records", new_records)
 
 
 def route_mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the route mart from silver, apply each raw record's latest version, list the changes."""
+    """Build the route mart from silver, apply each raw record's latest version, list what moved."""
     warehouse = warehouse_over(spark, data_dir)
     publish_staging(warehouse)
-    rebuild_mart(warehouse, ROUTE_MART)
+    _, changes = run_together(
+        spark,
+        lambda: rebuild_mart(warehouse, ROUTE_MART),
+        lambda: materialize(latest_record_versions(spark, data_dir)),
+    )
     before = warehouse.gold.versions(ROUTE_MART.table).read()
-    changes = materialize(latest_record_versions(spark, data_dir))
-    superseded = warehouse.silver.read(SILVER_TABLE).join(changes, "id_basica", "left_semi")
+    silver = warehouse.silver.read(SILVER_TABLE)
+    superseded = lookup(silver, changes.select("id_basica"), ["id_basica"], "left_semi")
     after = update_mart(warehouse, ROUTE_MART, "corrections", changes, withdrawn=superseded)
     return changed_route_years(before, after)

@@ -8,7 +8,6 @@ from aerostrata.plans.cleaning import HAS_BAD_VALUE, HAS_IDS, cleaned_value, con
 from aerostrata.schemas import NUMERIC_TYPES, SILVER_COLUMNS
 from aerostrata.sources.catalog import Namespace
 from aerostrata.sources.deliveries import DeliveryFolder, split_records
-from aerostrata.sources.folders import Folder
 from aerostrata.sources.landing import FILE_NAME, land_files
 from aerostrata.sources.scratch import scratch_dir
 from aerostrata.sources.tables import DELIVERY_ARCHIVE, read_table
@@ -30,31 +29,30 @@ def complete_records(chunks: DataFrame) -> DataFrame:
     return records.selectExpr(FILE_NAME, *SILVER_COLUMNS)
 
 
-def load_with_quarantine(chunks: DataFrame, namespace: Namespace) -> DataFrame:
+def load_with_quarantine(
+    chunks: DataFrame, namespace: Namespace, date_format: str | None = None
+) -> DataFrame:
     """Replace the silver table by the sound records, and the quarantine table by all others.
 
-    A quarantined record keeps its file, the reason in ``outcome`` and its fields as sent. Both
-    tables are partitions of one write, so files are parsed once and no record can be in both or in
-    neither. Returns the rows of both partitions.
+    A quarantined record keeps its file, the reason in ``outcome`` and its fields as sent. Returns
+    the rows of both tables.
     """
     records = split_records(chunks, list(dict.fromkeys([*SILVER_COLUMNS, *NUMERIC_TYPES])))
-    routed = records.withColumn("outcome", F.expr(_OUTCOME)).selectExpr(
+    cleaned = {name: cleaned_value(name, date_format) for name in SILVER_COLUMNS}
+    judged = records.withColumn("outcome", F.expr(_OUTCOME)).selectExpr(
         FILE_NAME,
         "outcome",
-        f"IF(outcome = 'loaded', '{SILVER_TABLE}', '{QUARANTINE_TABLE}') AS destination",
-        *(f"IF(outcome = 'loaded', {cleaned_value(c)}, NULL) AS {c}" for c in SILVER_COLUMNS),
+        *(f"IF(outcome = 'loaded', {value}, NULL) AS {name}" for name, value in cleaned.items()),
         "IF(outcome IN ('loaded', 'ragged'), NULL, id_basica) AS record_id",
         "IF(outcome = 'loaded', NULL, header) AS header",
         "IF(outcome = 'loaded', NULL, fields) AS fields",
     )
-    rows = conform_flights(routed, *_QUARANTINE_COLUMNS, "destination")
-    versions = namespace.versions("deliveries")
-    path = versions.write(rows, ["destination"])
-    for table, columns in ((SILVER_TABLE, SILVER_COLUMNS), (QUARANTINE_TABLE, _QUARANTINE_COLUMNS)):
-        partition = f"{path}/destination={table}"
-        Folder(namespace.spark, partition).create()
-        namespace.attach(table, partition, rows.selectExpr(*columns).schema)
-    return versions.read(rows.schema)
+    return namespace.replace_tables(
+        "deliveries",
+        conform_flights(judged, *_QUARANTINE_COLUMNS),
+        F.when(F.col("outcome") == "loaded", SILVER_TABLE).otherwise(QUARANTINE_TABLE),
+        {SILVER_TABLE: SILVER_COLUMNS, QUARANTINE_TABLE: _QUARANTINE_COLUMNS},
+    )
 
 
 def _land_archive(spark: SparkSession, data_dir: str) -> DeliveryFolder:

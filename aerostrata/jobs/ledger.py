@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.jobs.ingestion import complete_records
+from aerostrata.operators.joins import lookup
 from aerostrata.schemas import SILVER_COLUMNS
 from aerostrata.sources.datasets import VersionedFolder, append_once, is_appended
 from aerostrata.sources.deliveries import DeliveryFolder
@@ -67,7 +68,7 @@ class LedgeredIngest:
         originals = candidates.groupBy("digest").agg(
             F.expr(f"min(struct(recebido_em, {FILE_NAME})).{FILE_NAME} AS original")
         )
-        return files.join(originals, "digest").selectExpr(
+        return lookup(files, originals, ["digest"]).selectExpr(
             FILE_NAME, "digest", "modified", f"nullif(original, {FILE_NAME}) AS copy_of"
         )
 
@@ -81,7 +82,8 @@ class LedgeredIngest:
         # Files older than all planned ones are skipped without being opened.
         (oldest,) = plan.selectExpr("min(unix_micros(modified))").first()
         chunks = DeliveryFolder(self.spark, self.landing_dir, modified_since=oldest).chunks()
-        wanted = chunks.join(plan.where("copy_of IS NULL"), FILE_NAME, "left_semi")
+        originals = plan.where("copy_of IS NULL").select(FILE_NAME)
+        wanted = lookup(chunks, originals, [FILE_NAME], "left_semi")
         records = complete_records(wanted).withColumn("run", F.lit(run))
         append_once(records, self._records_dir, f"run-{run}", ["run"])
 

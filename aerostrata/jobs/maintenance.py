@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.hashing import checksum
 from aerostrata.jobs.processing import process_raw_flights
-from aerostrata.operators.merging import join_null_safe
+from aerostrata.operators.joins import lookup
 from aerostrata.plans.cleaning import clean_flights
 from aerostrata.sources.daily import DAY, append_days, write_days
 from aerostrata.sources.datasets import VersionedFolder, read_dataset
@@ -35,7 +35,8 @@ def compact_by_month(
     # for identical rows, and the same when a lost task runs again.
     placed = dated.withColumn("place", F.expr("xxhash64(_metadata.file_path, _metadata.row_index)"))
     sizes = expected.selectExpr(MONTH, f"ceil(registros / {rows_per_file}) AS files")
-    dealt = join_null_safe(placed, sizes, [MONTH]).repartition(MONTH, F.pmod("place", "files"))
+    sized = lookup(placed, sizes, [MONTH], null_safe=True)
+    dealt = sized.repartition(MONTH, F.pmod("place", "files"))
     months.write(dealt.drop("place", "files"), [MONTH])
 
     written = materialize(_describe_months(months.read(dated.schema), columns))

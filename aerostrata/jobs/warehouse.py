@@ -23,7 +23,7 @@ class LayerNames:
 
 
 class Warehouse:
-    """The four namespaces, with silver files under ``silver_dir`` and others under ``output_dir``."""
+    """The four namespaces, with silver files in ``silver_dir`` and the rest in ``output_dir``."""
 
     def __init__(
         self,
@@ -38,6 +38,10 @@ class Warehouse:
         self.gold = Namespace(spark, names.gold, f"{output_dir}/gold")
         self.dashboard = Namespace(spark, names.dashboard, f"{output_dir}/dashboard")
 
+    def namespaces(self) -> list[Namespace]:
+        """Return the namespaces from silver to dashboard."""
+        return [self.silver, self.staging, self.gold, self.dashboard]
+
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """Return a warehouse whose files go to a new folder in the shared working space."""

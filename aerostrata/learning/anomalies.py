@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.operators.merging import join_null_safe
+from aerostrata.operators.joins import lookup
 from aerostrata.plans.staging import HAS_ROUTE, read_usable
 from aerostrata.schemas import ROUTE
 from aerostrata.sources.scratch import materialize
@@ -43,7 +43,7 @@ def score_records(silver: DataFrame, threshold: float = 5.0) -> DataFrame:
     traits = [f"{formula} AS {name}" for name, formula in _TRAITS.items()]
     kept = ("id_basica", *_SERVICE, "dt_referencia", *_FIGURES)
     records = silver.selectExpr(*kept, *traits)
-    compared = join_null_safe(records, materialize(_peer_statistics(records)), _SERVICE)
+    compared = lookup(records, materialize(_peer_statistics(records)), _SERVICE, null_safe=True)
     deviations = ", ".join(
         f"struct(coalesce({_studentized(name)}, 0) AS score, '{name}' AS reason)"
         for name in _TRAITS

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.periods import month_number
+from aerostrata.operators.joins import lookup
 from aerostrata.plans.staging import read_usable
 from aerostrata.schemas import ROUTE
 from aerostrata.sources.scratch import materialize
@@ -47,7 +48,7 @@ class LoadFactorModel:
     def _with_load(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("load", F.expr(self._trend))
         for keys, effects in self._effects:
-            rows = rows.join(effects, keys, "left")
+            rows = lookup(rows, effects, keys, "left")
             rows = rows.withColumn("load", F.expr("load + coalesce(effect, 0)")).drop("effect")
         return rows
 

@@ -4,7 +4,6 @@ Records are first totalled per pair of airports, so the graph steps never see si
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerostrata.operators.communities import (
     modular_communities,
@@ -24,30 +23,25 @@ def rank_airports(staged: DataFrame) -> DataFrame:
 
 
 def airport_markets(staged: DataFrame) -> DataFrame:
-    """Group the airports that exchange passengers into markets, and more finely into communities.
+    """Group the airports that exchange passengers into communities, and those into markets.
 
-    Airports of a community exchange more passengers than their sizes predict, as a hub and its
-    spokes do. Communities are then merged into markets until, in each, ``internal_passageiros``
-    exceeds the ``external_passageiros`` to and from the rest of the network. A group is named by
-    its smallest airport id.
+    The airports of a community exchange more passengers than their sizes predict, as a region's
+    hubs and spokes do. Communities are merged into markets until, in each, ``internal_passageiros``
+    exceeds the ``external_passageiros`` to and from the rest of the network. Where trunk routes tie
+    all regions together that leaves one large market, and the communities tell more. A group is
+    named after one of its airports.
     """
     legs = staged.where(LINKS_AIRPORTS).selectExpr(*AIRPORT_PAIR, "passageiros")
     pairs = legs.groupBy("airport_a", "airport_b").sum("passageiros").toDF("a", "b", "weight")
-    communities = modular_communities(materialize(pairs.where("weight > 0")))
-    markets = self_contained_groups(communities.links)
-    traffic = node_weights(markets.links).selectExpr(
-        "node AS market_id",
-        "inner AS internal_passageiros",
-        "degree - 2 * inner AS external_passageiros",
-    )
-    airports = (
-        communities.members.toDF("id_aerodromo", "community_id")
-        .join(markets.members.toDF("community_id", "market_id"), "community_id")
-        .join(traffic, "market_id")
-    )
-    return airports.select(
-        "id_aerodromo", "market_id", "community_id", "internal_passageiros", "external_passageiros"
+    edges = pairs.where("weight > 0").selectExpr("stack(2, a, b, b, a) AS (src, dst)", "weight")
+    communities = modular_communities(materialize(edges))
+    markets = self_contained_groups(communities.edges)
+    traffic = node_weights(markets.edges).toDF(
+        "market_id", "internal_passageiros", "external_passageiros"
     )
+    placed = markets.members.toDF("community_id", "market_id").join(traffic, "market_id")
+    airports = communities.members.toDF("id_aerodromo", "community_id").join(placed, "community_id")
+    return airports.select("id_aerodromo", "community_id", *traffic.columns)
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +50,5 @@ def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airports grouped into markets that keep most of their passengers among themselves."""
+    """The airports grouped into close communities, and into markets that keep most passengers."""
     return airport_markets(read_staged(spark, data_dir))

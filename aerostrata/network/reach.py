@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.operators.paths import connected_components, least_costs
+from aerostrata.operators.components import connected_components
+from aerostrata.operators.paths import least_costs
 from aerostrata.plans.staging import AIRPORT_PAIR, LINKS_AIRPORTS, read_staged
 from aerostrata.schemas import ROUTE
 from aerostrata.sources.scratch import materialize
@@ -12,11 +13,9 @@ from aerostrata.sources.scratch import materialize
 def yearly_components(staged: DataFrame) -> DataFrame:
     """Group each calendar year's airports by whether any chain of flights connects them."""
     flights = staged.where(LINKS_AIRPORTS).selectExpr("year(dt_referencia)", *AIRPORT_PAIR)
-    links = materialize(flights.toDF("ano", "a", "b").distinct())
-    airports = materialize(connected_components(links, ["ano"]))
-    sizes = airports.groupBy("ano", "component").count()
-    return airports.join(sizes, ["ano", "component"]).selectExpr(
-        "ano", "node AS id_aerodromo", "component AS component_id", "count AS component_size"
+    links = flights.toDF("ano", "a", "b").distinct()
+    return connected_components(links, ["ano"]).selectExpr(
+        "ano", "node AS id_aerodromo", "component AS component_id", "size AS component_size"
     )
 
 
@@ -27,22 +26,17 @@ def reach_from_hubs(staged: DataFrame) -> DataFrame:
     """
     flights = staged.where(f"{LINKS_AIRPORTS} AND distancia_km > 0")
     routes = flights.groupBy("id_empresa", *ROUTE).agg(F.min("distancia_km"), F.count("*"))
-    legs = materialize(routes.toDF("id_empresa", "src", "dst", "km", "records"))
+    legs = materialize(routes.toDF("id_empresa", "src", "dst", "distancia_km", "records"))
     origins = legs.groupBy("id_empresa", "src").agg(F.sum("records").alias("records"))
     hubs = origins.groupBy("id_empresa").agg(F.expr("min(struct(-records, src)).src AS hub_id"))
-
-    # Each carrier's network is searched twice: once counting legs and once adding kilometres.
-    graph = ["id_empresa", "hub_id", "unit"]
-    edges = materialize(
-        legs.join(hubs, "id_empresa").selectExpr(
-            "id_empresa", "hub_id", "src", "dst", "stack(2, 'legs', 1D, 'km', km) AS (unit, length)"
-        )
+    costs = least_costs(
+        edges=legs.withColumn("legs", F.lit(1)),
+        starts=hubs.withColumnRenamed("hub_id", "node"),
+        graph=["id_empresa"],
+        measures=["legs", "distancia_km"],
     )
-    starts = edges.selectExpr(*graph, "hub_id AS node", "0D AS cost").distinct()
-    costs = least_costs(edges, starts, graph).withColumnRenamed("node", "id_aerodromo")
-    return costs.groupBy("id_empresa", "id_aerodromo", "hub_id").agg(
-        F.expr("int(min(cost) FILTER (WHERE unit = 'legs')) AS legs"),
-        F.expr("min(cost) FILTER (WHERE unit = 'km') AS distancia_km"),
+    return costs.join(hubs, "id_empresa").selectExpr(
+        "id_empresa", "node AS id_aerodromo", "hub_id", "legs", "distancia_km"
     )
 
 

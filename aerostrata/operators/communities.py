@@ -1,177 +1,92 @@
 """Grouping the nodes of a weighted, undirected graph.
 
-A graph is a table of ``a, b, weight`` links with ``a <= b`` and positive integer weights. Both
-groupings work by contraction. Nodes are hashed into blocks of bounded size, each block merges some
-of its own nodes, and Spark collapses what was merged. This repeats with fresh blocks until no link
-calls for a merge. Blocks know their nodes' degrees in the whole graph, so their decisions are valid
-side by side.
+A graph is a table of ``src, dst, weight`` edges with positive weights, each listed in both
+directions, so that a loop holds twice its weight. Both groupings work by contraction. In a pass
+every node picks the neighbour whose company would raise modularity most, the nodes that want to
+join their pick do so, and the edges are totalled over the merged nodes.
 """
 
-import itertools
-import math
-from collections import Counter, defaultdict
-from collections.abc import Callable
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.session import ship_with_tasks
+from aerostrata.session import run_together
 from aerostrata.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-LINKS_PER_BLOCK = 500_000
-
 
 class Grouping(NamedTuple):
-    """Each ``node`` with its ``group``, named by its smallest node, and the links among groups."""
+    """Each ``node`` with its ``group``, named after one member, and the graph of the groups."""
 
     members: DataFrame
-    links: DataFrame
+    edges: DataFrame
 
 
-def modular_communities(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> Grouping:
-    """Group nodes that are linked more than their degrees predict, by the Louvain method."""
-    # The margin keeps a gain that is only a rounding error from asking for another pass.
-    gains = "double(weight) * volume > double(degree_a) * degree_b * (1 + 1e-12)"
-    return _contract(links, _Block.raise_modularity, gains, links_per_block)
+def modular_communities(edges: DataFrame) -> Grouping:
+    """Merge nodes until no two groups are linked more than their degrees predict.
 
+    Smaller nodes join larger ones, so a hub gathers all of its spokes in one pass.
+    """
+    return _contract(edges, "gain > 0 AND is_smaller")
 
-def self_contained_groups(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> Grouping:
-    """Merge nodes until each group has more weight inside it than on its links to the others."""
-    leaks = "3 * inner_a <= degree_a OR 3 * inner_b <= degree_b"
-    return _contract(links, _Block.absorb_leaky, leaks, links_per_block)
 
+def self_contained_groups(edges: DataFrame) -> Grouping:
+    """Merge nodes until each group has more weight inside it than on its edges to the others."""
+    return _contract(edges, "internal <= external")
 
-def node_weights(links: DataFrame) -> DataFrame:
-    """Give each ``node`` the ``inner`` weight of its loop and a ``degree`` that counts it twice."""
-    ends = links.selectExpr("explode(array(a, b)) AS node", "weight", "a = b AS is_loop")
-    return ends.groupBy("node").agg(
-        F.expr("sum(weight) AS degree"), F.expr("sum(IF(is_loop, weight, 0)) div 2 AS inner")
+
+def node_weights(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` the ``internal`` weight of its loop and the ``external`` one of its edges."""
+    return edges.groupBy(F.col("src").alias("node")).agg(
+        F.expr("sum(IF(src = dst, weight, 0)) div 2 AS internal"),
+        F.expr("sum(IF(src = dst, 0, weight)) AS external"),
     )
 
 
-def _contract(
-    links: DataFrame, merge: Callable[["_Block"], None], needs_merge: str, links_per_block: int
-) -> Grouping:
-    members = node_weights(links).selectExpr("node", "node AS group")
-    schema = members.schema.toNullable()
-
-    def merge_block(rows: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        merge(block)
-        return block.groups(rows["a"].type)
-
-    for salt in itertools.count():
-        size, volume = links.selectExpr("count(*)", "2 * coalesce(sum(weight), 0)").first()
-        between = links.where("a != b").withColumn("volume", F.lit(volume))
-        weights = node_weights(links)
-        for end in ("a", "b"):
-            between = between.join(weights.toDF(end, f"degree_{end}", f"inner_{end}"), end)
-        # A block gets only the links with both ends in it, one in blocks squared.
-        blocks = max(1, math.ceil(math.sqrt(size / links_per_block)))
-        if blocks > 1 and between.where(needs_merge).isEmpty():
-            break
-        block_a, block_b = (F.expr(f"pmod(xxhash64({end}, {salt}), {blocks})") for end in "ab")
-        inside = between.where(block_a == block_b).withColumn("block", block_a)
-        merged = materialize(inside.groupBy("block").applyInArrow(merge_block, schema))
-        members = _relabel(members, "group", merged)
-        links = (
-            _relabel(_relabel(links, "a", merged), "b", merged)
-            .groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
-            .agg(F.sum("weight").alias("weight"))
+def _contract(edges: DataFrame, wants_to_join: str) -> Grouping:
+    (volume,) = edges.select(F.sum("weight")).first()
+    members = edges.selectExpr("src AS node", "src AS group").distinct()
+    while True:
+        wishes = materialize(_picks(edges, volume).where(wants_to_join).select("src", "dst"))
+        if wishes.isEmpty():
+            return Grouping(members.select("node", "group"), edges)
+        moves = _granted(wishes)
+        moved = _relabel(members, "group", moves)
+        ends = _relabel(_relabel(edges, "src", moves), "dst", moves)
+        merged = ends.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        members, edges = run_together(
+            edges.sparkSession, lambda: materialize(moved), lambda: materialize(merged)
         )
-        links = materialize(links)
-        if blocks == 1:
-            break
-        members = materialize(members)
-    return Grouping(members.select("node", "group"), links)
-
-
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    labelled = rows.join(merged.toDF(column, "new_label"), column, "left")
-    return labelled.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
-
-
-class _Block:
-    """The nodes of one block and the links between them."""
-
-    def __init__(self, rows: pa.Table):
-        self.volume = rows["volume"][0].as_py()
-        self.neighbours = defaultdict(Counter)
-        self.degree, self.inner = {}, {}
-        for link in rows.sort_by([("a", "ascending"), ("b", "ascending")]).to_pylist():
-            for end, other in ("ab", "ba"):
-                node = link[end]
-                self.neighbours[node][link[other]] = link["weight"]
-                self.degree[node], self.inner[node] = link[f"degree_{end}"], link[f"inner_{end}"]
-        self.members = {node: [node] for node in self.degree}
-
-    def raise_modularity(self) -> None:
-        """Alternate between moving nodes and merging the resulting groups, while that gains."""
-        while merging := [group for group in self._move_nodes() if len(group) > 1]:
-            for first, *others in merging:
-                for node in others:
-                    self._merge(node, into=first)
-
-    def absorb_leaky(self) -> None:
-        """Merge each node that is not self-contained, smallest first, where it costs least."""
-
-        def is_leaky(node: int) -> bool:
-            return bool(self.neighbours.get(node)) and 3 * self.inner[node] <= self.degree[node]
-
-        while leaky := sorted(filter(is_leaky, self.degree), key=self.degree.get):
-            grown = set()
-            for node in leaky:
-                if node in grown:
-                    break
-                ties = self.neighbours[node]
-                host = max(ties, key=lambda n: self._gain(node, ties[n], self.degree[n]))
-                self._merge(node, into=host)
-                grown.add(host)
-
-    def groups(self, node_type: pa.DataType) -> pa.Table:
-        """List each original node with the smallest node of its group."""
-        nodes, labels = [], []
-        for group in self.members.values():
-            nodes += group
-            labels += [min(group)] * len(group)
-        return pa.table({"node": pa.array(nodes, node_type), "group": pa.array(labels, node_type)})
-
-    def _move_nodes(self) -> list[list[int]]:
-        """Move nodes one by one to the neighbouring group that gains most, until none moves."""
-        label, group_degree = {node: node for node in self.degree}, dict(self.degree)
-        moved = True
-        while moved:
-            moved = False
-            for node, degree in self.degree.items():
-                ties = Counter({label[node]: 0})
-                for other, weight in self.neighbours[node].items():
-                    ties[label[other]] += weight
-                group_degree[label[node]] -= degree
-                best = max(ties, key=lambda g: self._gain(node, ties[g], group_degree[g]))
-                group_degree[best] += degree
-                moved |= best != label[node]
-                label[node] = best
-        groups = defaultdict(list)
-        for node, group in label.items():
-            groups[group].append(node)
-        return list(groups.values())
-
-    def _gain(self, node: int, weight: int, other_degree: int) -> int:
-        """The modularity gained by joining a group, scaled to an exact integer."""
-        return weight * self.volume - self.degree[node] * other_degree
-
-    def _merge(self, node: int, into: int) -> None:
-        self.members[into] += self.members.pop(node)
-        self.degree[into] += self.degree.pop(node)
-        self.inner[into] += self.inner.pop(node)
-        for other, weight in self.neighbours.pop(node).items():
-            del self.neighbours[other][node]
-            if other == into:
-                self.inner[into] += weight
-            else:
-                self.neighbours[other][into] += weight
-                self.neighbours[into][other] += weight
+
+
+def _picks(edges: DataFrame, volume: int | None) -> DataFrame:
+    """Give each ``src`` its best ``dst`` and the ``gain``: their weight above the expected one.
+
+    Ties go by a hash. By id, the picks along a chain would all point one way and block each other.
+    """
+    nodes = node_weights(edges).withColumn("degree", F.expr("double(2 * internal + external)"))
+    candidates = (
+        edges.where("src != dst")
+        .join(nodes.withColumnRenamed("node", "src"), "src")
+        .join(nodes.selectExpr("node AS dst", "degree AS dst_degree"), "dst")
+        .withColumn("gain", F.col("weight") - F.expr("degree * dst_degree") / F.lit(volume))
+    )
+    best = candidates.groupBy("src", "degree", "internal", "external").agg(
+        F.expr("max(struct(gain, xxhash64(dst) AS lot, dst, dst_degree)) AS pick")
+    )
+    is_smaller = "IF(degree = pick.dst_degree, xxhash64(src) < pick.lot, degree < pick.dst_degree)"
+    return best.selectExpr(
+        "src", "internal", "external", "pick.dst", "pick.gain", f"{is_smaller} AS is_smaller"
+    )
+
+
+def _granted(wishes: DataFrame) -> DataFrame:
+    """Keep the wishes whose host stays. Of two nodes that pick each other, the lower id stays."""
+    hosts = wishes.selectExpr("src AS dst", "dst AS onward")
+    onward = wishes.join(hosts, "dst", "left")
+    return onward.where("onward IS NULL OR (onward = src AND dst < src)").select("src", "dst")
+
+
+def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    labelled = rows.join(moves.toDF(column, "host"), column, "left")
+    return labelled.withColumn(column, F.coalesce("host", column)).drop("host")

@@ -1,4 +1,4 @@
-"""Combining tables by key, where null is a key like any other."""
+"""Applying changes to a table of one row per key, where null is a key like any other."""
 
 from collections.abc import Sequence
 
@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 from aerostrata.functions.sql_text import quoted
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on equal ``keys``, matching null with null, and keep the left side's copy of them."""
-    renamed = {key: f"{key}_right" for key in keys}
-    condition = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
-
-
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each change replace the target's row of its key, or be added. Keys are unique in both."""
+    """Let each change replace the target's row of its key, or be added. Keys are unique in both.
+
+    The changes are read only once, which matters where they come out of a stream's state.
+    """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         key, row = (", ".join(map(quoted, columns)) for columns in (keys, target.columns))
@@ -32,7 +25,7 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 def add_totals(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add two tables of totals group by group, keeping the columns' types."""
     sums = [
-        F.expr(f"CAST(sum({quoted(name)}) AS {data_type}) AS {quoted(name)}")
+        F.sum(name).cast(data_type).alias(name)
         for name, data_type in increments.dtypes
         if name not in keys
     ]

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.operators.merging import join_null_safe
+from aerostrata.operators.joins import join_null_safe
 from aerostrata.session import ship_with_tasks
 from aerostrata.sources.scratch import materialize
 

@@ -1,75 +1,85 @@
 """Weighted PageRank, iterated to convergence."""
 
-import math
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.session import ship_with_tasks
 from aerostrata.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
 
 def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    edges_per_block: int = 1_000_000,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, hops_per_pass: int = 7
 ) -> DataFrame:
     """Score each ``node`` of the directed ``src, dst, weight`` edges; the scores add up to 1.
 
     This solves ``rank = 1 + damping * inflow(rank)`` and scales the result. Jumps are uniform, so
-    the scaling also accounts for the walkers that leave a node without outgoing edges.
+    the scaling also accounts for the walkers that leave a node without outgoing edges. It stops
+    when one more hop would move less than ``tolerance`` of all rank.
 
-    The method is block Jacobi. Nodes are hashed into blocks of bounded size. In each pass Spark
-    totals the rank that flows between blocks, and every block then settles the flow along its inner
-    edges. That never takes more passes than power iteration, and one if no edge crosses blocks.
+    A hop is one join and one aggregation. Plain iteration would take well over a hundred, so after
+    each pass the ranks of its hops are mixed by reduced rank extrapolation (Sidi, 2008). Only sums
+    over all nodes are collected for that, a fixed number of them.
     """
-    edges = materialize(edges)
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
+    steps = materialize(_steps(materialize(edges), damping))
+    ranks = steps.where("stays").select("node", F.lit(1 / (1 - damping)).alias("rank_0"))
+    reached = [f"rank_{hop + 1}" for hop in range(hops_per_pass)]
+    changes = [f"(rank_{hop + 1} - rank_{hop})" for hop in range(hops_per_pass)]
+    while True:
+        for hop in range(hops_per_pass):
+            ranks = _hop(ranks, steps, hop)
+        history = materialize(ranks)
+
+        weights = _calmest_mix(history, changes)
+        mixed_change, plain_change, total = history.selectExpr(
+            f"coalesce(sum(abs({_mix(weights, changes)})), 0)",
+            f"coalesce(sum(abs({changes[-1]})), 0)",
+            f"coalesce(sum({reached[-1]}), 0)",
+        ).first()
+        # Falling back on the last hop means that a pass never does worse than plain iteration.
+        best = _mix(weights, reached) if mixed_change < plain_change else reached[-1]
+        ranks = history.selectExpr("node", f"{best} AS rank_0")
+        if min(mixed_change, plain_change) <= tolerance * total:
+            score = F.col("rank_0") / ranks.select(F.sum("rank_0")).scalar()
+            return ranks.select("node", score.alias("score"))
 
-    def block_of(node: str) -> str:
-        return f"pmod(xxhash64({node}), {blocks})"
 
+def _steps(edges: DataFrame, damping: float) -> DataFrame:
+    """List the ``share`` of its rank that each ``node`` passes to ``dst``.
+
+    Each node also gets a step that ``stays`` and passes nothing. It carries the node's earlier
+    ranks along, so a hop reads the ranks once.
+    """
     out_weights = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    steps = edges.join(out_weights, "src").selectExpr(
-        "src", "dst", f"weight / out_weight * {damping} AS share", f"{block_of('dst')} AS block"
+    moves = edges.join(out_weights, "src").selectExpr(
+        "src AS node", "dst", f"weight / out_weight * {damping} AS share", "false AS stays"
     )
-    inner = steps.where(f"block = {block_of('src')}")
-    crossing = steps.where(f"block != {block_of('src')}").withColumnRenamed("src", "node")
-    ranks = edges.selectExpr("explode(array(src, dst)) AS node", "1D AS rank").distinct()
-    schema = ranks.withColumn("change", F.col("rank")).schema.toNullable()
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+    return moves.union(nodes.selectExpr("node", "node", "0D", "true"))
 
-    def settle(nodes: pa.Table, block_edges: pa.Table) -> pa.Table:
-        return _settle_block(nodes, block_edges, tolerance / 10)
 
-    while True:
-        inflow = (
-            crossing.join(ranks, "node")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.expr("sum(rank * share) AS inflow"))
-        )
-        fed = ranks.join(inflow, "node", "left").selectExpr(
-            "node", "rank", "1 + coalesce(inflow, 0) AS base", f"{block_of('node')} AS block"
-        )
-        per_block = fed.groupBy("block").cogroup(inner.groupBy("block"))
-        ranks = materialize(per_block.applyInArrow(settle, schema))
-        total, change = ranks.selectExpr("sum(rank)", "sum(change)").first()
-        if blocks == 1 or change <= tolerance * total:
-            return ranks.select("node", (F.col("rank") / total).alias("score"))
-
-
-def _settle_block(nodes: pa.Table, edges: pa.Table, tolerance: float) -> pa.Table:
-    """Iterate one block's ranks to a fixed point, holding what flows in from outside constant."""
-    src, dst = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("src", "dst"))
-    share, base = edges["share"].to_numpy(), nodes["base"].to_numpy()
-    start = rank = nodes["rank"].to_numpy()
-    while True:
-        previous = rank
-        rank = base + np.bincount(dst, previous[src] * share, minlength=len(base))
-        if np.abs(rank - previous).sum() <= tolerance * rank.sum():
-            return pa.table({"node": nodes["node"], "rank": rank, "change": np.abs(rank - start)})
+def _hop(ranks: DataFrame, steps: DataFrame, hop: int) -> DataFrame:
+    earlier = [f"sum(rank_{index}) FILTER (WHERE stays) AS rank_{index}" for index in range(hop + 1)]
+    following = f"1 + sum(rank_{hop} * share) AS rank_{hop + 1}"
+    arrivals = ranks.join(steps, "node").groupBy("dst")
+    return arrivals.agg(*map(F.expr, [*earlier, following])).withColumnRenamed("dst", "node")
+
+
+def _calmest_mix(history: DataFrame, changes: Sequence[str]) -> list[float]:
+    """Find the weights, adding up to 1, that give the hops' changes the least sum of squares."""
+    upper = np.triu_indices(len(changes))
+    products = [f"coalesce(sum({changes[i]} * {changes[j]}), 0)" for i, j in zip(*upper)]
+    gram = np.zeros((len(changes), len(changes)))
+    gram[upper] = gram.T[upper] = history.selectExpr(*products).first()
+    norms = np.sqrt(gram.diagonal())
+    if not norms.all():
+        return [0.0] * (len(changes) - 1) + [1.0]
+    # The changes are nearly parallel; the small ridge keeps the system solvable.
+    cosines = gram / np.outer(norms, norms) + 1e-14 * np.eye(len(changes))
+    weights = np.linalg.solve(cosines, 1 / norms) / norms
+    return (weights / weights.sum()).tolist()
+
+
+def _mix(weights: Sequence[float], terms: Sequence[str]) -> str:
+    return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms))

@@ -1,94 +1,55 @@
-"""Least-cost paths in many directed graphs at once, and connected components as a special case."""
+"""Least-cost paths in many directed graphs at once."""
 
-import heapq
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.session import ship_with_tasks
 from aerostrata.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-EDGES_PER_BLOCK = 250_000
-
 
 def least_costs(
     edges: DataFrame,
-    seeds: DataFrame,
+    starts: DataFrame,
     graph: Sequence[str],
-    edges_per_block: int = EDGES_PER_BLOCK,
+    measures: Sequence[str],
+    hops_per_pass: int = 5,
 ) -> DataFrame:
-    """Give every node that a seed reaches the least ``cost`` of getting there.
+    """Give every ``node`` that a start reaches the least total of each measure on the way there.
 
-    ``edges`` has ``src, dst, length`` with no negative length, and ``seeds`` has ``node, cost``.
-    Both also have the non-null ``graph`` columns, which tell independent graphs apart.
+    ``edges`` has ``src, dst`` and a length, never negative, in each of the ``measures`` columns;
+    each measure finds its own best path. ``starts`` has ``node``. Both also have the non-null
+    ``graph`` columns, which tell independent graphs apart.
 
-    Edges are hashed into blocks of bounded size. In each pass every block follows its own edges as
-    far as they lead, and Spark keeps each node's best offer, until no node improves. Graphs that
-    fit one block each are thus finished in a single pass, however long their paths are.
+    This is the Bellman-Ford method: one join and one aggregation per hop, until a hop improves
+    nothing. The costs are stored after every ``hops_per_pass`` hops, which keeps the plan short.
     """
-    keys = [*graph, "node"]
-    (largest,) = edges.groupBy(*graph).count().selectExpr("max(count)").first()
-    blocks = math.ceil((largest or 1) / edges_per_block)
-    outgoing = edges.withColumn("block", F.pmod(F.xxhash64("src", "dst"), blocks))
-    outgoing = outgoing.withColumnRenamed("src", "node")
-    costs = improved = seeds.select(*keys, "cost")
-    schema = costs.schema.toNullable()
+    zeros = [F.lit(0).cast(edges.schema[name].dataType).alias(name) for name in measures]
+    nodes = starts.select(*graph, "node").union(edges.select(*graph, "dst")).distinct()
+    # A free step from each node to itself carries its cost along, so a hop reads the costs once.
+    stays = nodes.select(*graph, "node", F.col("node").alias("dst"), *zeros)
+    moves = edges.where("src != dst").select(*graph, "src", "dst", *measures)
+    steps = materialize(stays.union(moves).withColumnsRenamed({m: f"{m}_step" for m in measures}))
+
+    costs = starts.select(*graph, "node", *zeros, F.lit(True).alias("improved"))
     while True:
-        started = outgoing.join(improved, keys, "left").groupBy(*graph, "block")
-        offers = started.applyInArrow(lambda block: _explore(block, graph), schema)
-        known = costs.withColumn("before", F.col("cost"))
-        best = (
-            known.unionByName(offers, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(F.min("cost").alias("cost"), F.min("before").alias("before"))
-        )
-        if blocks == 1:
-            return best.drop("before")
-        best = materialize(best)
-        costs = best.drop("before")
-        improved = best.where("cost IS DISTINCT FROM before").drop("before")
-        if improved.isEmpty():
-            return costs
+        for _ in range(hops_per_pass):
+            costs = _hop(costs, steps, graph, measures)
+        costs = materialize(costs)
+        if costs.where("improved").isEmpty():
+            return costs.drop("improved")
 
 
-def connected_components(
-    links: DataFrame, graph: Sequence[str], edges_per_block: int = EDGES_PER_BLOCK
+def _hop(
+    costs: DataFrame, steps: DataFrame, graph: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Label each ``node`` of undirected ``a, b`` links with its ``component``'s smallest node.
-
-    That is the least cost when every node starts at its own id and all links are free.
-    """
-    edges = links.selectExpr(*graph, "stack(2, a, b, b, a) AS (src, dst)", "0 AS length")
-    nodes = edges.selectExpr(*graph, "src AS node", "src AS cost").distinct()
-    return least_costs(edges, nodes, graph, edges_per_block).withColumnRenamed("cost", "component")
-
-
-def _explore(block: pa.Table, graph: Sequence[str]) -> pa.Table:
-    """Run Dijkstra's algorithm on one block, from all of its nodes that have a cost."""
-    successors, starts = defaultdict(list), set()
-    columns = (block[name].to_pylist() for name in ("node", "dst", "length", "cost"))
-    for node, dst, length, cost in zip(*columns):
-        successors[node].append((dst, length))
-        if cost is not None:
-            starts.add((cost, node))
-    frontier, settled = sorted(starts), {}
-    while frontier:
-        cost, node = heapq.heappop(frontier)
-        if node not in settled:
-            settled[node] = cost
-            for dst, length in successors[node]:
-                if dst not in settled:
-                    heapq.heappush(frontier, (cost + length, dst))
-    return pa.table(
-        {
-            **{name: pa.repeat(block[name][0], len(settled)) for name in graph},
-            "node": pa.array(settled.keys(), block["node"].type),
-            "cost": pa.array(settled.values(), block["cost"].type),
-        }
+    """Let the nodes that just improved make offers to their successors, and keep the best."""
+    offers = costs.join(steps, [*graph, "node"]).where("improved OR node = dst")
+    best = {name: f"min({name} + {name}_step)" for name in measures}
+    improved = " OR ".join(
+        f"{total} IS DISTINCT FROM min({name}) FILTER (WHERE node = dst)"
+        for name, total in best.items()
     )
+    totals = [F.expr(f"{total} AS {name}") for name, total in best.items()]
+    reached = offers.groupBy(*graph, "dst").agg(*totals, F.expr(f"{improved} AS improved"))
+    return reached.withColumnRenamed("dst", "node")

@@ -68,9 +68,10 @@ def conform_flights(cleaned: DataFrame, *keep: str) -> DataFrame:
     return cleaned.selectExpr(*(f"{conformed_value(c)} AS {c}" for c in SILVER_COLUMNS), *keep)
 
 
-def raw_to_silver(raw: DataFrame, *keep: str) -> DataFrame:
+def raw_to_silver(raw: DataFrame, *keep: str, date_format: str | None = None) -> DataFrame:
     """Clean and conform raw records in one step, reading only the columns that remain."""
-    return conform_flights(clean_flights(raw.selectExpr(*SILVER_COLUMNS, *keep)), *keep)
+    cleaned = clean_flights(raw.selectExpr(*SILVER_COLUMNS, *keep), date_format)
+    return conform_flights(cleaned, *keep)
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits of what happens to raw records on their way to the marts."""
+"""Audits of what happens to records on their way to the marts and the metrics."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aerostrata.functions.parsing import lenient_date
 from aerostrata.operators.quantiles import exact_percentiles
 from aerostrata.plans.cleaning import HAS_IDS, cleaned_value, conformed_value
-from aerostrata.plans.staging import HAS_ROUTE, IS_USABLE
+from aerostrata.plans.staging import HAS_ROUTE, IS_USABLE, read_staged
 from aerostrata.schemas import LENIENT_COLUMNS, ROUTE
 from aerostrata.sources.tables import RAW_FLIGHTS, read_table
 
@@ -52,6 +52,25 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_periods(staged: DataFrame) -> DataFrame:
+    """Total each quarter by the reported period, like the marts, and by date, like the metrics."""
+    placed = staged.selectExpr(
+        "passageiros",
+        """stack(2,
+            true, ano, trimestre,
+            false, year(dt_referencia), quarter(dt_referencia)
+        ) AS (as_reported, ano, trimestre)""",
+    )
+    quarters = placed.groupBy("ano", "trimestre").agg(
+        F.expr("count_if(as_reported) AS registros_reported"),
+        F.expr("count_if(NOT as_reported) AS registros_dated"),
+        F.expr("sum(IF(as_reported, passageiros, 0)) AS passageiros_reported"),
+        F.expr("sum(IF(as_reported, 0, passageiros)) AS passageiros_dated"),
+    )
+    difference = F.col("passageiros_reported") - F.col("passageiros_dated")
+    return quarters.withColumn("passageiros_difference", difference)
+
+
 def filing_delays(raw: DataFrame) -> DataFrame:
     """Give each carrier's median, 95th percentile and longest time from flight to delivery."""
     delivery_day = lenient_date(r"regexp_extract(dt_sistema, r'^\d{4}-\d\d-\d\d', 0)")
@@ -73,6 +92,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_layers(read_table(spark, data_dir, RAW_FLIGHTS))
 
 
+def period_basis_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the marts and the star-schema metrics differ in each quarter."""
+    return reconcile_periods(read_staged(spark, data_dir))
+
+
 def filing_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each carrier's records arrive, and so how far back a reload must reach."""
     return filing_delays(read_table(spark, data_dir, RAW_FLIGHTS))

@@ -3,18 +3,22 @@
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Tuning only: every job gives the same result in a session without these.
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
+SQL_TUNING = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a method above this size, which a 60-column projection exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stages with the same code, such as the steps of an iteration, then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,33 +26,42 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's tuning, overridden by ``settings``."""
-    options = {**DEFAULT_SETTINGS, **(settings or {})}
+    options = {**_STARTUP_SETTINGS, **SQL_TUNING, **(settings or {})}
     return SparkSession.builder.appName("aerostrata").config(map=options).getOrCreate()
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change SQL settings for the length of a ``with`` block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def tuned(
+    spark: SparkSession, defaults: Mapping[str, object] = SQL_TUNING
+) -> AbstractContextManager[None]:
+    """Within a ``with`` block, apply those ``defaults`` for which the session has no own value."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's tail leaves no cores idle.
 
-    All actions finish before the first error, if there is one, is raised.
+    Returns their results. All actions finish before the first error, if there is one, is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with tuned(spark), ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -1,10 +1,11 @@
 """Publishing tables and views in the session's catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aerostrata import glossary
 from aerostrata.functions.sql_text import literal, quoted
 from aerostrata.sources.datasets import VersionedFolder
 from aerostrata.sources.folders import Folder
@@ -16,7 +17,8 @@ class Namespace:
 
     ``name`` is used as it is, without any prefix; ``None`` means the session's current namespace.
     A table is replaced by writing its next version and then switching its location, so readers
-    see the old rows or the new ones and a failed job changes nothing.
+    see the old rows or the new ones and a failed job changes nothing. Tables and columns that the
+    glossary knows get its descriptions as their comments.
     """
 
     def __init__(self, spark: SparkSession, name: str | None, root: str):
@@ -36,6 +38,13 @@ class Namespace:
         """Read a table or view."""
         return self.spark.table(self.qualify(table))
 
+    def tables(self) -> list[str]:
+        """List the namespace's tables and views."""
+        if not self.spark.catalog.databaseExists(quoted(self.name)):
+            return []
+        listed = self.spark.catalog.listTables(quoted(self.name))
+        return [table.name for table in listed if not table.isTemporary]
+
     def kind(self, table: str) -> str:
         """Return ``"view"`` or ``"table"``."""
         return "view" if self._table_type(table) == "VIEW" else "table"
@@ -47,12 +56,33 @@ class Namespace:
     def replace_view(self, view: str, query: str) -> None:
         """Publish ``query`` as a view."""
         self._create()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(view)} AS {query}")
+        columns = ", ".join(
+            f"{quoted(name)} {_comment(glossary.COLUMNS.get(name))}"
+            for name in self.spark.sql(query).columns
+        )
+        heading = f"{self.qualify(view)} ({columns}) {_comment(glossary.TABLES.get(view))}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {heading} AS {query}")
 
     def replace_table(self, table: str, rows: DataFrame, tags: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's only contents."""
         self.attach(table, self.versions(table).write(rows), rows.schema, tags)
 
+    def replace_tables(
+        self, folder: str, rows: DataFrame, table_of_row: Column, tables: Mapping[str, Sequence[str]]
+    ) -> DataFrame:
+        """Share ``rows`` out among ``tables``, given with their columns, and return them as stored.
+
+        The tables are partitions of one write, so the rows are computed once and each ends up in
+        exactly one table.
+        """
+        routed, versions = rows.withColumn("destination", table_of_row), self.versions(folder)
+        path = versions.write(routed, ["destination"])
+        for table, columns in tables.items():
+            partition = f"{path}/destination={table}"
+            Folder(self.spark, partition).create()
+            self.attach(table, partition, StructType([rows.schema[name] for name in columns]))
+        return versions.read(routed.schema).drop("destination")
+
     def attach(
         self,
         table: str,
@@ -71,9 +101,9 @@ class Namespace:
             self.spark.sql(f"ALTER TABLE {name} SET {location}")
         else:
             self._forget(table)
-            columns = schema.toNullable().toDDL()
             layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} {location}")
+            clauses = f"{layout} {location} {_comment(glossary.TABLES.get(table))}"
+            self.spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet {clauses}")
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
         if tags:
@@ -88,12 +118,16 @@ class Namespace:
         Nothing is switched before all rows are written. A listed partition without rows is emptied.
         """
         name = self.qualify(table)
-        path = self.versions(table).write(rows.hint("rebalance", column), [column])
+        path = self.versions(table).write(rows, [column])
+        locations = {}
         for value in values:
             folder = f"{path}/{column}={value}"
             Folder(self.spark, folder).create()
-            partition, location = f"PARTITION ({quoted(column)} = {value})", self._location(folder)
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {location}")
+            locations[f"PARTITION ({quoted(column)} = {value})"] = self._location(folder)
+        if locations:
+            additions = " ".join(map(" ".join, locations.items()))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {additions}")
+        for partition, location in locations.items():
             self.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
 
     def _create(self) -> None:
@@ -116,3 +150,15 @@ class Namespace:
 
     def _location(self, path: str) -> str:
         return f"LOCATION {literal(Folder(self.spark, path).uri)}"
+
+
+def _columns(schema: StructType) -> str:
+    return ", ".join(
+        f"{quoted(field.name)} {field.dataType.simpleString()}"
+        f" {_comment(glossary.COLUMNS.get(field.name))}"
+        for field in schema
+    )
+
+
+def _comment(description: str | None) -> str:
+    return f"COMMENT {literal(description)}" if description else ""

@@ -2,19 +2,25 @@
 
 from pyspark.sql import DataFrame
 
+from aerostrata.session import tuned
 from aerostrata.sources.datasets import VersionedFolder, append_once
 
 DAY = "dt_referencia"
 
+# A file costs time even if it gets few rows, so small days are not all merged into one task.
+_SPREAD_SMALL_DAYS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-def write_days(cleaned: DataFrame, folder: VersionedFolder) -> str:
-    """Write ``cleaned`` as the folder's next version and return its path."""
-    return folder.write(_gather_days(cleaned), [DAY])
+
+def write_days(cleaned: DataFrame, folder: VersionedFolder, batch: str | None = None) -> str:
+    """Write ``cleaned`` as the folder's next version, once per ``batch``, and return its path."""
+    with tuned(cleaned.sparkSession, _SPREAD_SMALL_DAYS):
+        return folder.write(_gather_days(cleaned), [DAY], batch)
 
 
 def append_days(late: DataFrame, path: str, batch: str) -> None:
     """Add a batch of cleaned rows to their days, once, without rewriting any file."""
-    append_once(_gather_days(late), path, batch, [DAY])
+    with tuned(late.sparkSession, _SPREAD_SMALL_DAYS):
+        append_once(_gather_days(late), path, batch, [DAY])
 
 
 def _gather_days(rows: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ import re
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerostrata.session import session_setting
+from aerostrata.session import tuned
 from aerostrata.sources.folders import Folder
 
 BATCH_COLUMN = "appended_by"
@@ -20,11 +20,26 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | None = Non
     """Read every Parquet file under ``path``, with the partition values in its folder names."""
     reader = spark.read.schema(schema) if schema else spark.read
     # By default Spark starts one listing task per partition folder.
-    with session_setting(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
+    with tuned(spark, {_LISTING_TASKS: 2 * spark.sparkContext.defaultParallelism}):
         rows = reader.parquet(path)
     return rows.to(schema.toNullable()) if schema else rows.drop(BATCH_COLUMN)
 
 
+def write_dataset(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), append: bool = False
+) -> None:
+    """Write ``rows`` as zstd Parquet to a new folder, or with ``append`` next to existing files."""
+    options = {
+        "compression": "zstd",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        # With an attempt number of its own, the commit ignores task output that a killed job left.
+        "mapreduce.job.application.attempt.id": int(time.time()) % 2**31,
+    }
+    writer = rows.write.options(**options).partitionBy(*partition_by)
+    with tuned(rows.sparkSession):
+        writer.parquet(path, mode="append" if append else "errorifexists")
+
+
 class VersionedFolder:
     """A dataset whose contents are replaced by writing the next numbered subfolder.
 
@@ -50,7 +65,7 @@ class VersionedFolder:
             return self.latest()
         number = int(versions[0]["number"]) + 1 if versions else 1
         path = f"{self.root}/v{number:08d}" + (f"-{_checked(batch)}" if batch else "")
-        _writer(rows, partition_by).parquet(path)
+        write_dataset(rows, path, partition_by)
         return path
 
     def latest(self) -> str | None:
@@ -66,6 +81,12 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self.root} holds no complete version")
         return self.spark.read.schema(schema).parquet()
 
+    def superseded(self) -> list[str]:
+        """Return the paths of all versions, complete or not, before the newest complete one."""
+        paths = [f"{self.root}/{version[0]}" for version in self._versions()]
+        latest = self.latest()
+        return paths[paths.index(latest) + 1 :] if latest in paths else []
+
     def _versions(self) -> list[re.Match]:
         matches = map(_VERSION_NAME.fullmatch, reversed(self._folder.names()))
         return [match for match in matches if match]
@@ -90,9 +111,7 @@ def append_once(rows: DataFrame, path: str, batch: str, partition_by: Sequence[s
         pending = pending.exceptAll(stored.where(F.col(BATCH_COLUMN) == batch))
         pending = pending.hint("rebalance", *partition_by)
     markers.touch(f"{batch}.started")
-    # With an attempt number of its own, the commit ignores task output that a killed job left.
-    attempt = {"mapreduce.job.application.attempt.id": int(time.time()) % 2**31}
-    _writer(pending, partition_by).options(**attempt).parquet(path, mode="append")
+    write_dataset(pending, path, partition_by, append=True)
     markers.touch(f"{batch}.done")
 
 
@@ -105,11 +124,6 @@ def _markers(spark: SparkSession, path: str) -> Folder:
     return Folder(spark, f"{path}/_batches")
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    options = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    return rows.write.options(**options).partitionBy(*partition_by)
-
-
 def _checked(batch: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch):
         raise ValueError(f"A batch name must be usable as a file name: {batch!r}")

@@ -16,6 +16,11 @@ class Folder:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def path(self) -> str:
+        """The absolute path without scheme and host."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
     def exists(self) -> bool:
         """Tell whether the folder is there."""
         return self._fs.exists(self._path)

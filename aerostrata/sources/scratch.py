@@ -1,11 +1,13 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Sequence
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerostrata.session import tuned
 from aerostrata.sources.folders import Folder
 
 
@@ -14,7 +16,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into shared storage and continue from there.
 
     This cuts the lineage, survives lost executors and tells the optimizer the true size, so that
@@ -23,7 +25,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_dir(spark, "step")
     Folder(spark, folder).create_temporary()
-    rows.write.parquet(folder, mode="append")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    with tuned(spark):
+        writer.partitionBy(*partition_by).parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -86,5 +86,5 @@ def _monthly_totals(entries: DataFrame) -> DataFrame:
 
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw table and return monthly carrier totals with every correction applied."""
-    output_dir = replay(read_table(spark, data_dir, RAW_FLIGHTS), maintain_corrected_totals)
-    return read_corrected_totals(spark, output_dir)
+    raw = read_table(spark, data_dir, RAW_FLIGHTS).select("id_basica", *VERSION_ORDER)
+    return read_corrected_totals(spark, replay(raw, maintain_corrected_totals))

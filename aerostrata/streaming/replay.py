@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.functions.hashing import row_hash
-from aerostrata.session import session_setting
+from aerostrata.session import session_settings, tuned
 from aerostrata.sources.csv_files import stream_csv_folder, write_csv_folder
+from aerostrata.sources.datasets import write_dataset
 from aerostrata.sources.folders import Folder
 from aerostrata.sources.scratch import scratch_dir
 
@@ -35,7 +36,7 @@ def replay(rows: DataFrame, job: StreamingJob, waves: int = 3, as_csv: bool = Fa
         write_csv_folder(dealt, f"{feed_dir}/waiting", ["wave"])
         stream = stream_csv_folder(spark, f"{feed_dir}/arrived/*", rows.columns)
     else:
-        dealt.write.partitionBy("wave").parquet(f"{feed_dir}/waiting")
+        write_dataset(dealt, f"{feed_dir}/waiting", ["wave"])
         stream = spark.readStream.schema(rows.schema).parquet(f"{feed_dir}/arrived/*")
 
     # A stream cannot merge small partitions, and each one commits state files in every batch.
@@ -44,7 +45,7 @@ def replay(rows: DataFrame, job: StreamingJob, waves: int = 3, as_csv: bool = Fa
     for wave in range(waves):
         if feed.contains(f"waiting/wave={wave}"):
             feed.rename(f"waiting/wave={wave}", f"arrived/{wave}")
-        with session_setting(spark, _SHUFFLE_PARTITIONS, partitions):
+        with tuned(spark), session_settings(spark, {_SHUFFLE_PARTITIONS: partitions}):
             query = writer.start()
         query.awaitTermination()
     return output_dir

@@ -11,13 +11,15 @@ from aerostrata.streaming.replay import replay
 from aerostrata.streaming.sinks import checkpointed, result_table, upsert_sink
 
 
-def append_to_silver(raw: DataFrame, output_dir: str) -> DataStreamWriter:
+def append_to_silver(
+    raw: DataFrame, output_dir: str, date_format: str | None = None
+) -> DataStreamWriter:
     """Clean and conform a stream of raw records and append them to a Parquet table.
 
     Spark's file sink logs the files of each finished batch, and readers see only those, so a
     replayed batch doubles no rows.
     """
-    writer = checkpointed(raw_to_silver(raw), output_dir).format("parquet")
+    writer = checkpointed(raw_to_silver(raw, date_format=date_format), output_dir).format("parquet")
     return writer.options(path=f"{output_dir}/table", compression="zstd")
 
 

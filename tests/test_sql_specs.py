@@ -1,34 +1,16 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable
-
 import pytest
 
-import aerostrata
+from aerostrata.queries import find_queries
 from aerostrata.sql_specs import has_sql_spec, sql_spec
 from tests.comparison import assert_matches_sql
 
+_QUERIES = find_queries()
 _SORTED = ("chart_", "metric_", "dashboard_top_")
 
 
-def _specified_queries() -> list[Callable]:
-    """Find the functions of a session and a data folder that have a specification."""
-    found = pkgutil.walk_packages(aerostrata.__path__, "aerostrata.")
-    return [
-        function
-        for module in (importlib.import_module(info.name) for info in found)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and has_sql_spec(name)
-        and "data_dir" in inspect.signature(function).parameters
-    ]
-
-
-@pytest.mark.parametrize("query", _specified_queries(), ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, rough_dir, query):
-    name = query.__name__
-    result = query(spark, rough_dir)
+@pytest.mark.parametrize("name", [name for name in _QUERIES if has_sql_spec(name)])
+def test_query_matches_its_sql(spark, rough_dir, name):
+    result = _QUERIES[name](spark, rough_dir)
     assert_matches_sql(result, sql_spec(name), rough_dir, ordered=name.startswith(_SORTED))
