@@ -1,6 +1,6 @@
 """Upkeep of the daily dataset: adding late records and compacting small files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.hashing import checksum
@@ -31,13 +31,7 @@ def compact_by_month(
     expected = materialize(
         dated.groupBy(MONTH).agg(F.count("*").alias("registros"), checksum(columns).alias("digest"))
     )
-    # A large month is dealt over several tasks by each row's place in its file. That is even also
-    # for identical rows, and the same when a lost task runs again.
-    placed = dated.withColumn("place", F.expr("xxhash64(_metadata.file_path, _metadata.row_index)"))
-    sizes = expected.selectExpr(MONTH, f"ceil(registros / {rows_per_file}) AS files")
-    sized = lookup(placed, sizes, [MONTH], null_safe=True)
-    dealt = sized.repartition(MONTH, F.pmod("place", "files"))
-    months.write(dealt.drop("place", "files"), [MONTH])
+    months.write(_one_task_per_file(dated, expected, rows_per_file), [MONTH])
 
     written = materialize(_describe_months(months.read(dated.schema), columns))
     found = written.select(*expected.columns)
@@ -46,6 +40,25 @@ def compact_by_month(
     return written.drop("digest")
 
 
+def _one_task_per_file(dated: DataFrame, sizes: DataFrame, rows_per_file: int) -> DataFrame:
+    """Give each month as many partitions of its own as it needs files.
+
+    A large month is dealt out by each row's place in its daily file. That is even also for
+    identical rows, and the same when a lost task runs again.
+    """
+    # There is one row per month, so the calendar bounds this window.
+    layout = materialize(
+        sizes.selectExpr(MONTH, f"ceil(registros / {rows_per_file}) AS files").withColumn(
+            "last_file", F.sum("files").over(Window.orderBy(MONTH)) - 1
+        )
+    )
+    (total,) = layout.select(F.sum("files")).first()
+    placed = dated.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    file_number = (F.col("last_file") - F.pmod("place", "files")).cast("int")
+    dealt = lookup(placed, layout, [MONTH], null_safe=True).repartitionById(total or 1, file_number)
+    return dealt.drop("place", "files", "last_file")
+
+
 def _describe_months(monthly: DataFrame, columns: list[str]) -> DataFrame:
     parts = monthly.groupBy(MONTH, DAY, "_metadata.file_path").agg(
         F.expr("count(*) AS registros"),

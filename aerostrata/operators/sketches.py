@@ -49,8 +49,9 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     lanes = values.groupBy("lane").agg(
         F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch")
     )
-    merged = lanes.selectExpr(
-        "sum(total) AS total", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    # Without a group, a task that has no sketches would still try to merge them, and fail.
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     ranked = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {candidates}))")
     return ranked.where(f"count >= {min_share} * total").drop("total")

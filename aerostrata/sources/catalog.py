@@ -97,10 +97,14 @@ class Namespace:
         """
         name, location = self.qualify(table), self._location(path)
         self._create()
-        if not partition_by and self._has_schema(table, schema):
+        exists = self.has(table)
+        # The catalog removes a managed table's files with it, so such a table is never touched.
+        if exists and self._table_type(table) != "EXTERNAL":
+            raise SchemaError(f"{name} is a view or a managed table; drop it first")
+        if exists and not partition_by and self._has_schema(table, schema):
             self.spark.sql(f"ALTER TABLE {name} SET {location}")
         else:
-            self._forget(table)
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
             clauses = f"{layout} {location} {_comment(glossary.TABLES.get(table))}"
             self.spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet {clauses}")
@@ -134,16 +138,8 @@ class Namespace:
         location = self._location(self.root)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.name)} {location}")
 
-    def _forget(self, table: str) -> None:
-        """Drop a catalog entry, unless the catalog would take the table's files with it."""
-        if not self.has(table):
-            return
-        if self._table_type(table) != "EXTERNAL":
-            raise SchemaError(f"{self.qualify(table)} has another definition; drop it first")
-        self.spark.sql(f"DROP TABLE {self.qualify(table)}")
-
     def _has_schema(self, table: str, schema: StructType) -> bool:
-        return self.has(table) and self.read(table).schema.simpleString() == schema.simpleString()
+        return self.read(table).schema.simpleString() == schema.simpleString()
 
     def _table_type(self, table: str) -> str:
         return self.spark.catalog.getTable(self.qualify(table)).tableType

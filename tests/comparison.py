@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's, or with each other."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -41,6 +43,13 @@ def assert_rows(result: DataFrame, expected: list[tuple], ordered: bool = False)
     assert len(actual) == len(expected)
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """Return what ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple[list[str], list[float]]:
     exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]

@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
+from aerostrata.config import PipelineConfig
 from aerostrata.jobs.warehouse import LayerNames, Warehouse
 from aerostrata.session import build_session
 from tests.rough_tables import write_rough_tables
@@ -45,6 +47,12 @@ def rough_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root: str) -> str:
+    """The sample tables that are just large enough to judge estimates and fitted models."""
+    return f"{data_root}/sf0.01"
+
+
 @pytest.fixture
 def layer_names() -> LayerNames:
     """Namespaces that no other test uses."""
@@ -53,5 +61,12 @@ def layer_names() -> LayerNames:
 
 
 @pytest.fixture
-def warehouse(spark: SparkSession, tmp_path, layer_names: LayerNames) -> Warehouse:
-    return Warehouse(spark, f"{tmp_path}/silver", f"{tmp_path}/output", layer_names)
+def config(tmp_path: Path, layer_names: LayerNames) -> PipelineConfig:
+    """A pipeline of the test's own, with an empty raw folder."""
+    (tmp_path / "raw").mkdir()
+    return PipelineConfig.under(str(tmp_path), namespaces=layer_names)
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, config: PipelineConfig) -> Warehouse:
+    return config.warehouse(spark)
