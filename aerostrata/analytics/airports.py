@@ -19,7 +19,7 @@ def airport_mentions(staged: DataFrame, *keep: str) -> DataFrame:
 
 
 def master_list(staged: DataFrame) -> DataFrame:
-    """Agree on each attribute of an airport by majority of mentions; ties go to the smaller text."""
+    """Agree on each attribute of an airport by most mentions; ties go to the smaller text."""
     attributes = AIRPORT_COLUMNS[1:]
     variants = airport_mentions(staged).groupBy(*AIRPORT_COLUMNS).agg(F.count("*").alias("n"))
     votes = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import exact_sum, load_factor, percentage, ratio
-from aerostrata.functions.periods import SEASON_LABELS, month_number, month_start
+from aerostrata.functions.periods import SEASON_LABELS, month_start
 from aerostrata.plans.cleaning import HAS_IDS, cleaned_value
 from aerostrata.plans.series import monthly_traffic
 from aerostrata.plans.staging import read_staged

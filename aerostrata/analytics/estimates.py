@@ -62,7 +62,7 @@ def approx_frequent_city_pairs(
 ) -> DataFrame:
     """The directed city pairs with a notable share of all records, and their estimated counts."""
     pairs = frequent_values(read_usable(spark, data_dir), F.expr(CITY_PAIR), min_share)
-    return pairs.toDF("rota", "len_estimate")
+    return pairs.selectExpr("item AS rota", "count AS len_estimate")
 
 
 def approx_routes_served(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,22 @@ from aerostrata.config import PipelineConfig
 from aerostrata.jobs.gold import GoldRun, build_gold, build_star, export_released_marts
 from aerostrata.jobs.ingestion import load_with_quarantine
 from aerostrata.jobs.ledger import LedgeredIngest
-from aerostrata.jobs.loading import export_silver
+from aerostrata.jobs.loading import export_silver, import_silver
 from aerostrata.jobs.maintenance import compact_by_month
 from aerostrata.jobs.refresh import Refresh
 from aerostrata.jobs.retention import superseded_versions
+from aerostrata.jobs.upserts import MergeableSilver
 from aerostrata.jobs.warehouse import SILVER_TABLE
+from aerostrata.plans.cleaning import latest_versions
 from aerostrata.quality.deliveries import validate_files
 from aerostrata.queries import find_queries
 from aerostrata.schemas import RAW_COLUMNS
 from aerostrata.session import build_session
-from aerostrata.sources.csv_files import stream_csv_folder
+from aerostrata.sources.csv_files import read_csv_folder, stream_csv_folder
+from aerostrata.sources.database import Database
 from aerostrata.sources.datasets import VersionedFolder, write_dataset
 from aerostrata.sources.deliveries import DeliveryFolder
+from aerostrata.sources.scratch import materialize
 from aerostrata.streaming.silver import append_to_silver
 
 CHECKS_FAILED = 3
@@ -45,6 +49,13 @@ def star(spark: SparkSession, config: PipelineConfig) -> None:
     build_star(config.warehouse(spark))
 
 
+def merge(spark: SparkSession, config: PipelineConfig, batch_dir: str) -> None:
+    """Merge a folder of raw CSV files with new and corrected records into the silver table."""
+    changes = latest_versions(read_csv_folder(spark, batch_dir), config.date_format)
+    batch = f"{batch_dir} at {datetime.now().isoformat()}"
+    MergeableSilver(config.warehouse(spark).silver).merge(materialize(changes), batch)
+
+
 def validate(spark: SparkSession, config: PipelineConfig) -> int:
     """Show which raw files would stop a refresh."""
     faulty = validate_files(DeliveryFolder(spark, config.raw_dir).chunks()).where("NOT loadable")
@@ -81,11 +92,14 @@ def compact(spark: SparkSession, config: PipelineConfig) -> None:
 
 def export(spark: SparkSession, config: PipelineConfig) -> None:
     """Copy the silver table and the released marts to the configured database."""
-    if config.database is None:
-        raise SystemExit("The configuration has no [database] table")
-    warehouse = config.warehouse(spark)
-    export_silver(warehouse.silver.read(SILVER_TABLE), config.database)
-    export_released_marts(warehouse, config.database)
+    database, warehouse = _database(config), config.warehouse(spark)
+    export_silver(warehouse.silver.read(SILVER_TABLE), database)
+    export_released_marts(warehouse, database)
+
+
+def pull(spark: SparkSession, config: PipelineConfig, table: str) -> None:
+    """Replace the silver table by a table of the configured database."""
+    import_silver(config.warehouse(spark), _database(config), table)
 
 
 def superseded(spark: SparkSession, config: PipelineConfig) -> None:
@@ -138,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
         "--run-ts", type=datetime.fromisoformat, help="time of the run to start or resume"
     )
     add_job(stream).add_argument("--every", help="keep running at this interval, as '5 minutes'")
+    add_job(merge).add_argument("batch_dir", help="folder with the CSV files to merge")
+    add_job(pull).add_argument("table", help="the database table, with its schema")
     for job in (gold, star, validate, quarantine, ingest, compact, export, superseded):
         add_job(job)
     run = add(query)
@@ -155,6 +171,12 @@ def _read_config(path: str) -> PipelineConfig:
         raise argparse.ArgumentTypeError(f"cannot use {path}: {error}") from error
 
 
+def _database(config: PipelineConfig) -> Database:
+    if config.database is None:
+        raise SystemExit("The configuration has no [database] table")
+    return config.database
+
+
 def _report(run: GoldRun) -> int:
     report = run.checks.orderBy("status", "layer", "check_name", "column_name")
     report.show(_ROWS_SHOWN, truncate=False)

@@ -40,6 +40,9 @@ COLUMNS = {
     "nr_horas_voadas": "Hours flown",
     "km_distancia": "Distance in km",
     "nr_assentos_ofertados": "Seats offered",
+    "action": "What merges did to the record: kept, inserted or replaced",
+    "merged_by": "The last batch of changes that wrote the record",
+    "flight_period": "Year or month of the flight as a number; 0 if undated",
     "ano": "Year: as reported in staging and the marts, of the date in the star schema",
     "trimestre": "Quarter: as reported in staging and the marts, of the date in the star schema",
     "mes": "Month as reported",

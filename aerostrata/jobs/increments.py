@@ -39,7 +39,8 @@ def update_mart(
 
 def unseen_records(delivered: DataFrame, silver: DataFrame) -> DataFrame:
     """Keep the delivered records whose id occurs nowhere in the much larger ``silver``."""
-    delivered_ids, silver_ids = (rows.select("id_basica").distinct() for rows in (delivered, silver))
+    delivered_ids = delivered.select("id_basica").distinct()
+    silver_ids = silver.select("id_basica").distinct()
     known_ids = materialize(silver_ids.join(delivered_ids, "id_basica", "left_semi"))
     return lookup(delivered, known_ids, ["id_basica"], "left_anti")
 

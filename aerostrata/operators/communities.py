@@ -36,7 +36,7 @@ def self_contained_groups(edges: DataFrame) -> Grouping:
 
 
 def node_weights(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` the ``internal`` weight of its loop and the ``external`` one of its edges."""
+    """Give each ``node`` the ``internal`` weight of its loop and the ``external`` remainder."""
     return edges.groupBy(F.col("src").alias("node")).agg(
         F.expr("sum(IF(src = dst, weight, 0)) div 2 AS internal"),
         F.expr("sum(IF(src = dst, 0, weight)) AS external"),

@@ -1,5 +1,6 @@
 """Joins that treat null as a key, and that stay even when one key holds much of a table."""
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 
@@ -12,6 +13,8 @@ from aerostrata.operators.sketches import frequent_values
 
 # A key with this share of the rows is hot. There can be at most 500 of them.
 _HOT_SHARE = 0.002
+# Hot keys are cut into pieces this much smaller than a partition, so the pieces hash evenly.
+_PIECES_PER_PARTITION = 16
 _SALT = "lookup_salt"
 
 
@@ -36,24 +39,19 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is measured first, so
     it should be cheap to read twice. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
-    broadcast. Beyond that both sides are shuffled, and each hot key of ``rows`` is dealt over all
-    partitions, which each get a copy of its table row.
+    broadcast. Beyond that both sides are shuffled, and each hot key of ``rows`` is cut into
+    pieces that each get a copy of its table row.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    spark = rows.sparkSession
     join = join_null_safe if null_safe else _join
-    if data_bytes(table) <= _broadcast_limit(spark):
+    if data_bytes(table) <= _broadcast_limit(rows.sparkSession):
         return join(rows, F.broadcast(table), keys, how)
 
-    # Hashing the text lets an int on one side agree with a bigint on the other.
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    hot_hashes = [row["item"] for row in frequent_values(rows, key_hash, _HOT_SHARE).collect()]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    pieces = _pieces_per_key(rows, keys)
     # Unlike a random number, a row's input partition is the same when a lost task runs again.
-    dealt = rows.withColumn(_SALT, F.spark_partition_id() % spread)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
+    dealt = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join(dealt, copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -63,6 +61,19 @@ def data_bytes(rows: DataFrame) -> int:
     return rows.select(F.sum(sizes)).first()[0] or 0
 
 
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Find the hot keys of ``rows`` with a sketch, and tell into how many pieces a key is cut."""
+    # Hashing the text lets an int on one side agree with a bigint on the other.
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    hot = frequent_values(rows, key_hash, _HOT_SHARE).collect()
+    if not hot:
+        return F.lit(1)
+    in_all = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes, pieces = [key.item for key in hot], [math.ceil(key.share * in_all) for key in hot]
+    pieces_of = F.map_from_arrays(F.lit(hashes), F.lit(pieces))
+    return F.when(key_hash.isin(hashes), pieces_of[key_hash]).otherwise(1)
+
+
 def _value_bytes(row: Column, schema: StructType) -> Iterator[Column | int]:
     yield 8 * len(schema)
     for field in schema:

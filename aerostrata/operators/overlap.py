@@ -50,7 +50,8 @@ def set_overlaps(
         lambda tile: _count_shared(tile, group), counts.schema.toNullable()
     )
 
-    pairs = partial_counts.groupBy(*group, "owner_a", "owner_b").agg(F.sum("shared").alias("shared"))
+    per_pair = partial_counts.groupBy(*group, "owner_a", "owner_b")
+    pairs = per_pair.agg(F.sum("shared").alias("shared"))
     for side in ("a", "b"):
         named = sizes.withColumnsRenamed({"owner": f"owner_{side}", "size": f"size_{side}"})
         pairs = join_null_safe(pairs, named, [*group, f"owner_{side}"])

@@ -60,7 +60,7 @@ def _steps(edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _hop(ranks: DataFrame, steps: DataFrame, hop: int) -> DataFrame:
-    earlier = [f"sum(rank_{index}) FILTER (WHERE stays) AS rank_{index}" for index in range(hop + 1)]
+    earlier = [f"sum(rank_{n}) FILTER (WHERE stays) AS rank_{n}" for n in range(hop + 1)]
     following = f"1 + sum(rank_{hop} * share) AS rank_{hop + 1}"
     arrivals = ranks.join(steps, "node").groupBy("dst")
     return arrivals.agg(*map(F.expr, [*earlier, following])).withColumnRenamed("dst", "node")

@@ -38,7 +38,7 @@ def distinct_estimates(rows: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """Return ``item, count`` for the non-null values that make up at least ``min_share`` of all.
+    """Return ``item, count, share`` for the non-null values with at least ``min_share`` of all.
 
     Counts are estimates, off by at most a tenth of that share of the rows.
     """
@@ -54,7 +54,8 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
         F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     ranked = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {candidates}))")
-    return ranked.where(f"count >= {min_share} * total").drop("total")
+    shares = ranked.selectExpr("item", "count", "count / total AS share")
+    return shares.where(F.col("share") >= min_share)
 
 
 def _in_lanes(rows: DataFrame) -> DataFrame:

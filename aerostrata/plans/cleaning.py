@@ -74,13 +74,13 @@ def raw_to_silver(raw: DataFrame, *keep: str, date_format: str | None = None) ->
     return conform_flights(cleaned, *keep)
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """Keep the last delivered version of each record, as a silver row, and count its deliveries.
 
     Versions delivered at the same time are decided by their values, so the choice does not depend
     on the order of the input.
     """
-    versions = raw_to_silver(raw, "dt_sistema")
+    versions = raw_to_silver(raw, "dt_sistema", date_format=date_format)
     return greatest_per_key(versions, "id_basica", VERSION_ORDER, count_as="deliveries")
 
 

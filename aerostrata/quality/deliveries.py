@@ -12,7 +12,7 @@ from aerostrata.sources.tables import DELIVERY_ARCHIVE, read_table
 
 
 def validate_files(chunks: DataFrame) -> DataFrame:
-    """Judge each file's header, count its faulty records and say whether a strict load takes it."""
+    """Rate each file's header, count its faulty records and say whether a strict load takes it."""
     expected = f"array({', '.join(map(literal, RAW_COLUMNS))})"
     header_status = f"""CASE
         WHEN header IS NULL THEN 'missing'
@@ -53,5 +53,5 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived value that does not fit its numeric type, with where and how often it occurs."""
+    """Every archived value that does not fit its numeric type, and where it occurs how often."""
     return bad_values(archive_chunks(read_table(spark, data_dir, DELIVERY_ARCHIVE)))

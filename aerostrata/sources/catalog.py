@@ -68,7 +68,11 @@ class Namespace:
         self.attach(table, self.versions(table).write(rows), rows.schema, tags)
 
     def replace_tables(
-        self, folder: str, rows: DataFrame, table_of_row: Column, tables: Mapping[str, Sequence[str]]
+        self,
+        folder: str,
+        rows: DataFrame,
+        table_of_row: Column,
+        tables: Mapping[str, Sequence[str]],
     ) -> DataFrame:
         """Share ``rows`` out among ``tables``, given with their columns, and return them as stored.
 

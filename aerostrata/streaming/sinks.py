@@ -4,7 +4,7 @@ Each job takes a stream and an output folder, and returns a writer that lacks on
 ``start()``. The result lies in ``<output>/table`` and the progress in ``<output>/checkpoint``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,7 +19,9 @@ def result_table(spark: SparkSession, output_dir: str) -> VersionedFolder:
     return VersionedFolder(spark, f"{output_dir}/table")
 
 
-def create_result_table(spark: SparkSession, output_dir: str, schema: StructType) -> VersionedFolder:
+def create_result_table(
+    spark: SparkSession, output_dir: str, schema: StructType
+) -> VersionedFolder:
     """Return :func:`result_table`, readable as an empty table until the first batch arrives."""
     table = result_table(spark, output_dir)
     if not table.latest():

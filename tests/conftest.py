@@ -49,7 +49,7 @@ def rough_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root: str) -> str:
-    """The sample tables that are just large enough to judge estimates and fitted models."""
+    """The sample tables that are just large enough to assess the fitted models."""
     return f"{data_root}/sf0.01"
 
 

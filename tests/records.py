@@ -79,7 +79,7 @@ def csv_text(*changes: Mapping, header: Sequence[str] = RAW_COLUMNS) -> str:
     def field(value: str | None) -> str:
         return "" if value is None else '"' + value.replace('"', '""') + '"'
 
-    records = [",".join(field((RAW_FLIGHT | change)[name]) for name in header) for change in changes]
+    records = [",".join(field((RAW_FLIGHT | c)[name]) for name in header) for c in changes]
     return "\n".join([",".join(header), *records]) + "\n"
 
 

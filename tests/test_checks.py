@@ -70,7 +70,8 @@ def test_repeated_ids_tell_copies_from_versions(spark):
 
 
 def test_profile_of_any_table(spark):
-    rows = table(spark, "`a b` int, c double, t string", [(1, 5, "x"), (3, None, None), (None,) * 3])
+    records = [(1, 5, "x"), (3, None, None), (None, None, None)]
+    rows = table(spark, "`a b` int, c double, t string", records)
     assert profile_table(rows).first().asDict() == {
         "total_rows": 3,
         "a b_nulls": 1,

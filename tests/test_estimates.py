@@ -35,8 +35,9 @@ def test_distinct_estimates_ignore_repeats_and_count_empty_text(spark):
 
 def test_frequent_values_stand_out_from_more_rare_ones_than_the_sketch_holds(spark):
     item = "CASE WHEN id % 1000 < 12 THEN -1 WHEN id % 1000 < 20 THEN -2 ELSE id END"
-    ((value, count),) = values(frequent_values(spark.range(300_000), F.expr(item), min_share=0.01))
-    assert value == -1 and abs(count - 3_600) <= 300
+    (found,) = frequent_values(spark.range(300_000), F.expr(item), min_share=0.01).collect()
+    assert found.item == -1 and abs(found["count"] - 3_600) <= 300
+    assert found.share == found["count"] / 300_000
 
 
 def test_frequent_city_pairs(spark, tmp_path):

@@ -114,7 +114,8 @@ def test_only_spaces_count_as_blank(spark):
 def test_hashes_notice_the_place_of_a_null_and_repeated_rows(spark):
     rows = table(spark, "a int, b int", [(1, None), (None, 1)])
     assert len(set(values(rows.select(row_hash(["a", "b"]))))) == 2
-    sums = [values(r.select(checksum(["a", "b"]))) for r in (rows, rows.sort("a"), rows.union(rows))]
+    variants = (rows, rows.sort("a"), rows.union(rows))
+    sums = [values(variant.select(checksum(["a", "b"]))) for variant in variants]
     assert sums[0] == sums[1] != sums[2]
 
 

@@ -49,7 +49,8 @@ def test_lookup_spreads_hot_keys_over_tasks(spark, skewed, names):
 
 def test_lookup_broadcasts_only_what_it_has_measured_to_fit(spark, skewed, names):
     size = data_bytes(names)
-    for limit, is_broadcast in ((f"{size}b", True), (size - 1, False), ("1m", True), ("1KB", False)):
+    limits = {f"{size}b": True, size - 1: False, "1m": True, "1KB": False}
+    for limit, is_broadcast in limits.items():
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
             assert ("salt" not in plan_of(lookup(skewed, names, ["key"]))) == is_broadcast
 
@@ -85,7 +86,7 @@ def test_exact_percentiles_are_values_of_the_group(spark):
 @pytest.mark.parametrize("tile", [(20_000, 512), (25, 4)], ids=["one tile", "many tiles"])
 def test_set_overlaps_equal_python_sets(spark, tile):
     chance = random.Random(5)
-    rows = [(chance.choice([1, None]), chance.randrange(12), chance.randrange(40)) for _ in range(150)]
+    rows = [(group, chance.randrange(12), chance.randrange(40)) for group in [1, None] * 75]
     rows += [(1, owner, 99) for owner in range(12)]
     sets = defaultdict(lambda: defaultdict(set))
     for group, owner, item in rows:

@@ -5,7 +5,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from aerostrata.learning.anomalies import score_records
 from aerostrata.learning.closures import closure_risks
@@ -24,7 +23,8 @@ _HOLDOUT = date(2023, 1, 1)
 
 def area_under_curve(scores, outcomes) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def test_imputation_beats_one_load_factor_for_all(spark, sample_dir):
@@ -45,7 +45,8 @@ def test_imputation_ignores_held_out_counts_and_copes_with_strangers(spark):
         {"nr_passag_pagos": 5_000},
         leg(None, 0, id_empresa=9, nr_passag_pagos=0),
     ]
-    estimates = impute_passengers(silver(spark, *history, *wanted, {"nr_assentos_ofertados": 0}), _HOLDOUT)
+    records = silver(spark, *history, *wanted, {"nr_assentos_ofertados": 0})
+    estimates = impute_passengers(records, _HOLDOUT)
     assert values(estimates, "estimate") == pytest.approx([75] * 3)
 
 
@@ -110,14 +111,16 @@ def test_route_kinds_of_few_or_equal_routes(spark):
     odd = leg(1, 2, nr_passag_pagos=-5, kg_carga_paga=None)
     alone = segment_routes(silver(spark, odd, leg(1, 3, km_distancia=0)))
     assert values(alone) == [(1, 2, 1, 800, 0, 0, 0)]
-    first, second, third = values(segment_routes(silver(spark, odd, leg(3, 4), {})).sort(*ROUTE), "cluster")
+    routes = segment_routes(silver(spark, odd, leg(3, 4), {}))
+    first, second, third = values(routes.sort(*ROUTE), "cluster")
     assert first != second == third
 
 
 def test_flight_times_equal_a_least_squares_fit(spark):
     km = np.arange(1, 31) * 100.0
     hours = 0.4 + km / 800 + np.random.default_rng(6).uniform(0, 0.2, len(km))
-    records = [{"km_distancia": d, "nr_horas_voadas": h} for d, h in [*zip(km, hours), (0, 9), (9, None)]]
+    points = [*zip(km, hours), (0, 9), (9, None)]
+    records = [{"km_distancia": d, "nr_horas_voadas": h} for d, h in points]
     constant = [{"id_empresa": 2, "km_distancia": d, "nr_horas_voadas": 0.1} for d in km]
     one_distance = [{"id_empresa": 3, "km_distancia": 0.1, "nr_horas_voadas": h} for h in hours]
     slope, intercept = np.polyfit(km, hours, 1)
@@ -134,7 +137,8 @@ def test_planted_faults_are_flagged_with_their_reason(spark):
         for _ in range(300)
     ]
     long_haul = [leg(1, 2, km_distancia=9_000, nr_horas_voadas=11)] * 5
-    harmless = [{"id_empresa": 7}, {"nr_horas_voadas": None, "nr_assentos_ofertados": None}, leg(None, 0)]
+    incomplete = {"nr_horas_voadas": None, "nr_assentos_ofertados": None}
+    harmless = [{"id_empresa": 7}, incomplete, leg(None, 0)]
     planted = [
         {"id_basica": "hours_per_km", "nr_horas_voadas": 90},
         {"id_basica": "passengers_per_seat", "nr_passag_pagos": 900},

@@ -17,7 +17,9 @@ from aerostrata.sources.tables import SchemaError
 from tests.comparison import assert_rows
 from tests.records import FLIGHT, leg, raw, staged, table, values
 
-_FACTS = "data_id long, empresa_id long, aeroporto_origem_id long, passageiros int, quantidade_voos int"
+_FACTS = (
+    "data_id long, empresa_id long, aeroporto_origem_id long, passageiros int, quantidade_voos int"
+)
 
 
 def test_a_sound_raw_record_becomes_its_silver_record(spark):
@@ -34,7 +36,8 @@ def test_cleaning_drops_only_records_without_an_id(spark):
 def test_cleaning_copies_codes_and_passes_unknown_columns(spark):
     records = raw(spark, {"nr_chave": "007"}).withColumn("new.column", F.lit(" as sent "))
     cleaned = clean_flights(records).first()
-    assert (cleaned.nr_chave, cleaned.nm_chave, cleaned["new.column"]) == ("007", "007", " as sent ")
+    assert cleaned.nr_chave == cleaned.nm_chave == "007"
+    assert cleaned["new.column"] == " as sent "
 
 
 def test_cleaning_names_a_missing_column(spark):
@@ -64,14 +67,16 @@ def test_latest_version_is_one_whole_row_whatever_the_order(spark, step):
 def test_staging_keeps_reported_periods_and_zeroes_missing_measures(spark):
     odd = {"nr_ano_referencia": 1999, "nr_trimestre_referencia": 5, "nr_passag_pagos": None}
     rows = staged(spark, odd, {"dt_referencia": None}, {"id_basica": None}, {"id_empresa": None})
-    assert values(rows, "ano", "trimestre", "periodo_sazonal", "passageiros") == [(1999, 5, None, 0)]
+    found = values(rows, "ano", "trimestre", "periodo_sazonal", "passageiros")
+    assert found == [(1999, 5, None, 0)]
 
 
 def test_carrier_mart_rounds_each_record_and_counts_missing_distances(spark):
     figures = [(100, 2.5), (None, 3.5), (201, 0.5)]
     rows = staged(spark, *({"km_distancia": km, "nr_passag_pagos": n} for km, n in figures))
     mart = CARRIER_MART.build(rows)
-    found = values(mart, "registros", "total_passageiros", "media_distancia_km", "taxa_ocupacao_pct")
+    measures = ("registros", "total_passageiros", "media_distancia_km", "taxa_ocupacao_pct")
+    found = values(mart, *measures)
     assert found == [(3, 6, Decimal("100.33"), Decimal("1.33"))]
 
 
@@ -111,7 +116,7 @@ def test_period_charts_pool_spellings_and_refuse_junk(spark):
 
 @pytest.mark.parametrize("chart", charts.CHARTS, ids=lambda chart: chart.name)
 def test_charts_counted_together_equal_those_counted_alone(spark, chart):
-    holes = ("nm_empresa", "nm_pais", "nm_municipio_origem", "nr_mes_referencia", "nr_ano_referencia")
+    holes = ["nm_municipio_origem", *(other.label for other in charts.CHARTS if not other.source)]
     cleaned = clean_flights(raw(spark, {}, {}, *({name: None} for name in holes)))
     assert values(chart.pick(charts.count_for_all_charts(cleaned))) == values(chart.build(cleaned))
 
@@ -132,7 +137,8 @@ def test_passengers_per_flight_truncates_unless_asked_not_to(spark):
 
 
 def test_region_metrics_drop_blank_regions_but_not_a_tab(spark):
-    airports = table(spark, "aeroporto_id long, regiao string", enumerate([None, "", " ", "\t", "S"]))
+    spellings = [None, "", " ", "\t", "S"]
+    airports = table(spark, "aeroporto_id long, regiao string", enumerate(spellings))
     facts = table(spark, _FACTS, [(1, 1, airport, airport, 1) for airport in range(5)])
     dates = table(spark, "data_id long, ano int, trimestre int", [(1, 2024, 1)])
     regions = metrics.passengers_by_year_region(facts, dates, airports)

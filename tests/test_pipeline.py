@@ -122,7 +122,7 @@ def test_screening_lets_the_sound_records_through_to_dashboards(spark, config, w
 
 @pytest.fixture
 def config_file(spark, config, tmp_path):
-    folders = [f"{key} = '{getattr(config, key)}'" for key in ("raw_dir", "silver_dir", "output_dir")]
+    folders = [f"{key} = '{path}'" for key, path in asdict(config).items() if key.endswith("_dir")]
     names = [f"{layer} = '{name}'" for layer, name in asdict(config.namespaces).items()]
     url = embedded_database(spark, f"{tmp_path}/database").url
     path = tmp_path / "pipeline.toml"
@@ -148,6 +148,13 @@ def test_every_job_runs_from_the_command_line(spark, config, config_file, capsys
     assert capsys.readouterr().out == f"{config.output_dir}/gold/check_results/v00000001\n"
 
 
+def test_corrections_are_merged_from_the_command_line(spark, config, config_file, warehouse):
+    warehouse.silver.replace_table(SILVER_TABLE, silver(spark, {}, {}, {"id_basica": "r2"}))
+    deliver(config, "corrections.csv", {"nr_passag_pagos": "7"})
+    assert main(["merge", config_file, config.raw_dir]) == main(["gold", config_file]) == 0
+    assert values(released_mart(warehouse, ROUTE_MART), "total_passageiros") == [107]
+
+
 def test_a_query_runs_from_the_command_line(spark, rough_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "chart_top_carriers: The ten carrier names" in capsys.readouterr().out

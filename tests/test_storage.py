@@ -53,7 +53,7 @@ def test_an_interrupted_append_is_completed_with_its_repeats(spark, tmp_path, mo
     touch = Folder.touch
     with monkeypatch.context() as patch:
         # Two of the batch's rows arrive, and the job ends before it is marked as done.
-        patch.setattr(Folder, "touch", lambda self, name: name.endswith("done") or touch(self, name))
+        patch.setattr(Folder, "touch", lambda self, name: "done" in name or touch(self, name))
         append_once(rows.limit(2), path, "late")
     for _ in range(2):
         append_once(rows, path, "late")

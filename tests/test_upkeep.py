@@ -34,27 +34,44 @@ def test_a_merge_rewrites_only_touched_periods_and_can_be_repeated(spark, wareho
     stored = MergeableSilver(warehouse.silver, grain)
     stored.replace(silver(spark, *_STORED))
     untouched = {file for file in stored.read().inputFiles() if "period=2020" in file}
-    expected = values(silver(spark, _STORED[0], *_STORED[3:], *_CHANGES))
+    records = values(silver(spark, _STORED[0], *_STORED[3:], *_CHANGES))
+    actions = ["kept", "kept", "kept", "replaced", "inserted"]
 
-    assert_rows(stored.merge(silver(spark, *_CHANGES)), [("moved", "replaced"), ("r1", "inserted")])
-    assert_rows(stored.read(), expected)
-    stored.merge(silver(spark, *_CHANGES))
-    stored.merge(silver(spark))
-    assert_rows(stored.read(), expected)
-    assert untouched and untouched <= set(stored.read().inputFiles())
+    stored.merge(silver(spark, *_CHANGES), "first")
+    files = set(stored.read().inputFiles())
+    stored.merge(silver(spark, *_CHANGES), "first")
+    stored.merge(silver(spark), "empty")
+    assert_rows(stored.read(), [(*record, action) for record, action in zip(records, actions)])
+    assert untouched and untouched < files == set(stored.read().inputFiles())
+    stored.merge(silver(spark, *_CHANGES), "sent again")
+    assert_rows(stored.read().drop("action"), records)
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, warehouse):
+    warehouse.silver.replace_table(SILVER_TABLE, silver(spark, *_STORED))
     stored = MergeableSilver(warehouse.silver)
-    stored.replace(silver(spark, *_STORED))
     with pytest.raises(PySparkException, match=BREAKDOWN):
-        stored.merge(breaking(silver(spark, *_CHANGES), "nm_empresa", "id_basica = 'r1'"))
-    assert_rows(stored.read(), values(silver(spark, *_STORED)))
+        stored.merge(breaking(silver(spark, *_CHANGES), "nm_empresa", "id_basica = 'r1'"), "first")
+    assert_rows(stored.read().drop("action"), values(silver(spark, *_STORED)))
+
+
+def test_a_merge_stopped_between_two_partitions_is_finished_by_repeating_it(
+    spark, warehouse, monkeypatch
+):
+    stored, switch = MergeableSilver(warehouse.silver), warehouse.silver.replace_partitions
+    stored.replace(silver(spark, *_STORED))
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.silver, "replace_partitions", lambda *a: switch(*a[:3], [2023]))
+        stored.merge(silver(spark, *_CHANGES), "first")
+    stored.merge(silver(spark, *_CHANGES), "first")
+    expected = values(silver(spark, _STORED[0], *_STORED[3:], *_CHANGES))
+    assert_rows(stored.read().drop("action"), expected)
 
 
 def test_carrier_merge_never_deletes_or_blanks_a_name(spark, warehouse):
     register = [(1, "Old"), (2, "Kept"), (3, None), (4, "Idle")]
-    warehouse.gold.replace_table(CARRIERS, table(spark, "empresa_id long, nome_empresa string", register))
+    dimension = table(spark, "empresa_id long, nome_empresa string", register)
+    warehouse.gold.replace_table(CARRIERS, dimension)
     seen = [(1, "2020", "Zed"), (1, "2021", "New"), (1, "2022", None), (2, "2020", None)]
     seen += [(3, "2020", "Named"), (5, "2020", None)]
     records = [on(f"{year}-01-01", id_empresa=n, nm_empresa=name) for n, year, name in seen]
@@ -74,7 +91,8 @@ def test_an_updated_mart_equals_a_rebuild(spark, warehouse, mart):
     warehouse.silver.replace_table(SILVER_TABLE, silver(spark, *kept, *withdrawn))
     build_marts(warehouse)
     for _ in range(2):
-        updated = update_mart(warehouse, mart, "b1", silver(spark, *added), silver(spark, *withdrawn))
+        changes = silver(spark, *added), silver(spark, *withdrawn)
+        updated = update_mart(warehouse, mart, "b1", *changes)
         assert set(values(updated)) == set(values(mart.build(staged(spark, *kept, *added))))
 
 
@@ -86,14 +104,16 @@ def test_unseen_records_keep_their_repeats(spark):
 
 @pytest.fixture
 def daily(spark, tmp_path):
-    records = [on("2024-01-01")] * 300 + [on("2024-02-01"), on("2024-02-02"), {"dt_referencia": None}]
+    records = [on("2024-01-01")] * 300
+    records += [on("2024-02-01"), on("2024-02-02"), {"dt_referencia": None}]
     folder = VersionedFolder(spark, f"{tmp_path}/days")
     write_days(silver(spark, *records), folder)
     return folder.read()
 
 
 def test_compaction_splits_only_large_months(spark, tmp_path, daily):
-    months = compact_by_month(daily, VersionedFolder(spark, f"{tmp_path}/months"), rows_per_file=100)
+    folder = VersionedFolder(spark, f"{tmp_path}/months")
+    months = compact_by_month(daily, folder, rows_per_file=100)
     undated, january, february = values(months.sort("month_start"))
     assert (undated, february) == ((None, 0, 1, 500, 1), (date(2024, 2, 1), 2, 2, 1000, 1))
     assert january == (date(2024, 1, 1), 1, 300, 150_000, 3)
