@@ -16,8 +16,8 @@ from aerostrata.jobs.loading import export_silver, import_silver
 from aerostrata.jobs.maintenance import compact_by_month
 from aerostrata.jobs.refresh import Refresh
 from aerostrata.jobs.retention import superseded_versions
+from aerostrata.jobs.screening import load_screened
 from aerostrata.jobs.upserts import MergeableSilver
-from aerostrata.jobs.warehouse import SILVER_TABLE
 from aerostrata.plans.cleaning import latest_versions
 from aerostrata.quality.deliveries import validate_files
 from aerostrata.queries import find_queries
@@ -28,6 +28,7 @@ from aerostrata.sources.database import Database
 from aerostrata.sources.datasets import VersionedFolder, write_dataset
 from aerostrata.sources.deliveries import DeliveryFolder
 from aerostrata.sources.scratch import materialize
+from aerostrata.sources.tables import SchemaError
 from aerostrata.streaming.silver import append_to_silver
 
 CHECKS_FAILED = 3
@@ -56,6 +57,12 @@ def merge(spark: SparkSession, config: PipelineConfig, batch_dir: str) -> None:
     MergeableSilver(config.warehouse(spark).silver).merge(materialize(changes), batch)
 
 
+def screen(spark: SparkSession, config: PipelineConfig) -> None:
+    """Move the silver records that fail a check to a new version of the rejected table."""
+    warehouse = config.warehouse(spark)
+    load_screened(warehouse, warehouse.read_silver())
+
+
 def validate(spark: SparkSession, config: PipelineConfig) -> int:
     """Show which raw files would stop a refresh."""
     faulty = validate_files(DeliveryFolder(spark, config.raw_dir).chunks()).where("NOT loadable")
@@ -93,7 +100,7 @@ def compact(spark: SparkSession, config: PipelineConfig) -> None:
 def export(spark: SparkSession, config: PipelineConfig) -> None:
     """Copy the silver table and the released marts to the configured database."""
     database, warehouse = _database(config), config.warehouse(spark)
-    export_silver(warehouse.silver.read(SILVER_TABLE), database)
+    export_silver(warehouse.read_silver(), database)
     export_released_marts(warehouse, database)
 
 
@@ -131,7 +138,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("aerostrata").setLevel(logging.INFO)
     if command is not queries:
         options["spark"] = build_session(options["config"].spark if "config" in options else None)
-    return command(**options) or 0
+    try:
+        return command(**options) or 0
+    except SchemaError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -154,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     add_job(stream).add_argument("--every", help="keep running at this interval, as '5 minutes'")
     add_job(merge).add_argument("batch_dir", help="folder with the CSV files to merge")
     add_job(pull).add_argument("table", help="the database table, with its schema")
-    for job in (gold, star, validate, quarantine, ingest, compact, export, superseded):
+    for job in (gold, star, screen, validate, quarantine, ingest, compact, export, superseded):
         add_job(job)
     run = add(query)
     run.add_argument("name", choices=find_queries(), metavar="name", help="as listed by 'queries'")

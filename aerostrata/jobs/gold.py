@@ -12,11 +12,9 @@ from aerostrata.plans.marts import CARRIER_MART, MARTS, ROUTE_MART, Mart
 from aerostrata.plans.staging import staging_query
 from aerostrata.plans.star import FACTS, FOREIGN_KEYS, join_dimension, star_tables
 from aerostrata.quality.suite import check_layers
-from aerostrata.schemas import SILVER_COLUMNS
 from aerostrata.session import run_together
 from aerostrata.sources.catalog import Namespace
 from aerostrata.sources.database import Database
-from aerostrata.sources.tables import SchemaError, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +50,10 @@ def build_marts(warehouse: Warehouse) -> None:
 
 
 def publish_staging(warehouse: Warehouse) -> DataFrame:
-    """Publish the staging view over the silver table and return it."""
-    silver, name = warehouse.silver, warehouse.silver.qualify(SILVER_TABLE)
-    if not silver.has(SILVER_TABLE):
-        raise SchemaError(f"The table {name} does not exist")
-    require_columns(silver.read(SILVER_TABLE), SILVER_COLUMNS, name)
-    warehouse.staging.replace_view(STAGING_VIEW, staging_query(name))
+    """Make sure that the silver table is complete, publish the staging view and return it."""
+    warehouse.read_silver()
+    query = staging_query(warehouse.silver.qualify(SILVER_TABLE))
+    warehouse.staging.replace_view(STAGING_VIEW, query)
     return warehouse.staging.read(STAGING_VIEW)
 
 

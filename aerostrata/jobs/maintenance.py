@@ -1,6 +1,6 @@
 """Upkeep of the daily dataset: adding late records and compacting small files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.hashing import checksum
@@ -31,7 +31,7 @@ def compact_by_month(
     expected = materialize(
         dated.groupBy(MONTH).agg(F.count("*").alias("registros"), checksum(columns).alias("digest"))
     )
-    months.write(_one_task_per_file(dated, expected, rows_per_file), [MONTH])
+    months.write(_deal_into_files(dated, expected, rows_per_file), [MONTH])
 
     written = materialize(_describe_months(months.read(dated.schema), columns))
     found = written.select(*expected.columns)
@@ -40,23 +40,19 @@ def compact_by_month(
     return written.drop("digest")
 
 
-def _one_task_per_file(dated: DataFrame, sizes: DataFrame, rows_per_file: int) -> DataFrame:
-    """Give each month as many partitions of its own as it needs files.
+def _deal_into_files(dated: DataFrame, sizes: DataFrame, rows_per_file: int) -> DataFrame:
+    """Give each month one partition for every file that it needs.
 
     A large month is dealt out by each row's place in its daily file. That is even also for
     identical rows, and the same when a lost task runs again.
     """
-    # There is one row per month, so the calendar bounds this window.
-    layout = materialize(
-        sizes.selectExpr(MONTH, f"ceil(registros / {rows_per_file}) AS files").withColumn(
-            "last_file", F.sum("files").over(Window.orderBy(MONTH)) - 1
-        )
-    )
-    (total,) = layout.select(F.sum("files")).first()
+    layout = sizes.select(MONTH, F.ceil(F.col("registros") / rows_per_file).alias("files"))
+    partitions = layout.select(F.sum("files")).first()[0] or 1
     placed = dated.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    file_number = (F.col("last_file") - F.pmod("place", "files")).cast("int")
-    dealt = lookup(placed, layout, [MONTH], null_safe=True).repartitionById(total or 1, file_number)
-    return dealt.drop("place", "files", "last_file")
+    # A month's partitions follow each other, so no two of its files fall to the same task.
+    partition = F.pmod(F.hash(MONTH) + F.pmod("place", "files"), partitions).cast("int")
+    dealt = lookup(placed, layout, [MONTH], null_safe=True).repartitionById(partitions, partition)
+    return dealt.drop("place", "files")
 
 
 def _describe_months(monthly: DataFrame, columns: list[str]) -> DataFrame:

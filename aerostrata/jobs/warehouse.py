@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from aerostrata.schemas import SILVER_COLUMNS
 from aerostrata.sources.catalog import Namespace
 from aerostrata.sources.scratch import scratch_dir
-from aerostrata.sources.tables import SILVER_FLIGHTS, read_table, table_path
+from aerostrata.sources.tables import SILVER_FLIGHTS, read_table, require_columns, table_path
 
 SILVER_TABLE = "voos"
 STAGING_VIEW = "stg_voos"
@@ -38,6 +39,12 @@ class Warehouse:
         self.gold = Namespace(spark, names.gold, f"{output_dir}/gold")
         self.dashboard = Namespace(spark, names.dashboard, f"{output_dir}/dashboard")
 
+    def read_silver(self) -> DataFrame:
+        """Read the silver table, or raise :class:`SchemaError` if it or a column is missing."""
+        rows = self.silver.read(SILVER_TABLE)
+        require_columns(rows, SILVER_COLUMNS, self.silver.qualify(SILVER_TABLE))
+        return rows.selectExpr(*SILVER_COLUMNS)
+
     def namespaces(self) -> list[Namespace]:
         """Return the namespaces from silver to dashboard."""
         return [self.silver, self.staging, self.gold, self.dashboard]

@@ -35,7 +35,9 @@ class Namespace:
         return self.spark.catalog.tableExists(self.qualify(table))
 
     def read(self, table: str) -> DataFrame:
-        """Read a table or view."""
+        """Read a table or view, or raise :class:`SchemaError` if there is none."""
+        if not self.has(table):
+            raise SchemaError(f"The table {self.qualify(table)} does not exist")
         return self.spark.table(self.qualify(table))
 
     def tables(self) -> list[str]:

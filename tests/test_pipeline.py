@@ -150,8 +150,10 @@ def test_every_job_runs_from_the_command_line(spark, config, config_file, capsys
 
 def test_corrections_are_merged_from_the_command_line(spark, config, config_file, warehouse):
     warehouse.silver.replace_table(SILVER_TABLE, silver(spark, {}, {}, {"id_basica": "r2"}))
-    deliver(config, "corrections.csv", {"nr_passag_pagos": "7"})
-    assert main(["merge", config_file, config.raw_dir]) == main(["gold", config_file]) == 0
+    deliver(config, "late.csv", {"nr_passag_pagos": "7"}, {"id_basica": "r3", "nm_empresa": None})
+    assert main(["merge", config_file, config.raw_dir]) == 0
+    statuses = [main([job, config_file]) for job in ("gold", "screen", "gold")]
+    assert statuses == [CHECKS_FAILED, 0, 0]
     assert values(released_mart(warehouse, ROUTE_MART), "total_passageiros") == [107]
 
 
@@ -172,6 +174,11 @@ def test_the_password_comes_from_the_environment_and_is_not_shown(config_file, m
     assert "not-a-real-password" not in repr(config)
 
 
+def test_a_missing_table_is_reported_in_one_line(config_file):
+    with pytest.raises(SystemExit, match="does not exist"):
+        main(["star", config_file])
+
+
 def test_a_misspelled_setting_is_a_usage_error(tmp_path, capsys):
     (tmp_path / "bad.toml").write_text("raw_folder = 'x'")
     with pytest.raises(SystemExit, match="2"):
