@@ -15,6 +15,7 @@ from aerostrata.operators.merging import add_totals
 from aerostrata.plans.cleaning import VERSION_ORDER, raw_to_silver
 from aerostrata.sources.datasets import append_once, read_dataset
 from aerostrata.sources.folders import Folder
+from aerostrata.sources.scratch import materialize
 from aerostrata.sources.tables import RAW_FLIGHTS, read_table
 from aerostrata.streaming.replay import replay
 from aerostrata.streaming.sinks import checkpointed, create_result_table, result_table
@@ -53,14 +54,16 @@ def maintain_corrected_totals(raw: DataFrame, output_dir: str) -> DataStreamWrit
 
 
 def journal_entries(journal: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Return the entries for the arriving ``id_basica, version`` rows that beat the journal's."""
-    known = journal.where("sign = 1").join(arrivals.select("id_basica").distinct(), "id_basica")
-    contenders = known.selectExpr("id_basica", "version AS counted").unionByName(
-        arrivals.withColumnRenamed("version", "arrived"), allowMissingColumns=True
-    )
-    records = contenders.groupBy("id_basica").agg(
-        F.max("counted").alias("counted"), F.max("arrived").alias("arrived")
-    )
+    """Return the entries for the arriving ``id_basica, version`` rows that beat the journal's.
+
+    Only the ids of the whole journal are read. Versions are fetched from just the batches in which
+    an arriving id occurs, and most arrivals are new.
+    """
+    latest = materialize(arrivals.groupBy("id_basica").agg(F.max("version").alias("arrived")))
+    matches = journal.where("sign = 1").join(latest, "id_basica", "left_semi")
+    batch_ids = [row.batch_id for row in matches.select("batch_id").distinct().collect()]
+    known = matches.where(F.col("batch_id").isin(batch_ids)).groupBy("id_basica")
+    records = latest.join(known.agg(F.max("version").alias("counted")), "id_basica", "left")
     corrected = records.where("counted IS NULL OR arrived > counted")
     entries = corrected.selectExpr(
         "id_basica", "stack(2, arrived, 1, counted, -1) AS (version, sign)"

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from aerostrata.jobs.loading import export_silver, import_silver
 from aerostrata.jobs.warehouse import SILVER_TABLE
@@ -125,6 +126,14 @@ def test_records_survive_the_database_unchanged(spark, database, warehouse):
     assert_rows(warehouse.silver.read(SILVER_TABLE), values(rows))
 
 
+def test_an_outlying_date_does_not_leave_all_rows_to_one_reader(spark, database):
+    days = [None, date(1900, 1, 1), *[date(2024, 1, day) for day in range(1, 25)] * 2]
+    database.reload_table("spread", table(spark, "flown date", [(day,) for day in days]))
+    read = database.read_table(spark, "spread", split_by="flown")
+    loads = values(read.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(loads) == 50 and max(loads) <= 8
+
+
 def test_a_refused_row_rolls_back_its_transaction(spark, database):
     # The narrow column also shows that a reload keeps the table's definition.
     table(spark, "x decimal(2,0)", [(1,)]).write.jdbc(database.url, "narrow")
