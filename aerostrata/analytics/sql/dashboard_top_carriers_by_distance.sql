@@ -1,7 +1,7 @@
 WITH carriers AS (
     SELECT
         nm_empresa,
-        sum((media_distancia_km * 100)::HUGEINT * registros) AS hundredths,
+        sum((media_distancia_km::DECIMAL(28, 2) * 100)::HUGEINT * registros) AS hundredths,
         sum(registros) AS n
     FROM $carrier_quarter_mart
     GROUP BY ALL

@@ -3,7 +3,7 @@ WITH totals AS (
         id_empresa, ano, trimestre,
         grouping(trimestre) = 1 AS is_year,
         sum(passageiros) AS people,
-        sum((assentos_ofertados * 1e6)::HUGEINT) AS seats
+        sum((assentos_ofertados::VARCHAR::DECIMAL(27, 9) * 1000000000)::HUGEINT) AS seats
     FROM $staged_flights
     GROUP BY id_empresa, ano, ROLLUP (trimestre)
 ),
@@ -12,7 +12,7 @@ factors AS (
         *,
         (0.01 * CASE
             WHEN seats <= 0 THEN 0
-            ELSE sign(people) * ((abs(people) * 2e10::HUGEINT // seats + 1) // 2)
+            ELSE sign(people) * ((abs(people) * 2e13::HUGEINT // seats + 1) // 2)
         END)::DECIMAL(18, 2) AS factor
     FROM totals
 )

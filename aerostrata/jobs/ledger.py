@@ -11,12 +11,13 @@ from aerostrata.schemas import SILVER_COLUMNS
 from aerostrata.sources.datasets import VersionedFolder, append_once, is_appended
 from aerostrata.sources.deliveries import DeliveryFolder
 from aerostrata.sources.folders import Folder
-from aerostrata.sources.landing import FILE_NAME, land_files, list_landed
+from aerostrata.sources.landing import FILE_NAME, land_files
 from aerostrata.sources.scratch import materialize, scratch_dir
 from aerostrata.sources.tables import DELIVERY_ARCHIVE, read_table
 
 _LEDGER_SCHEMA = f"{FILE_NAME} string, run int, copy_of string, rows_loaded bigint, digest string"
 _RECORDS_SCHEMA = ", ".join(f"{name} string" for name in (FILE_NAME, *SILVER_COLUMNS)) + ", run int"
+_OLDEST = "min(unix_micros(modified))"
 
 
 class LedgeredIngest:
@@ -46,21 +47,19 @@ class LedgeredIngest:
 
     def ingest(self) -> None:
         """Load the files that are not in the ledger yet. Without any, nothing is written."""
+        landed = DeliveryFolder(self.spark, self.landing_dir)
         run = max(map(int, Folder(self.spark, self._plans_dir).names()), default=1)
         if self._plan(run).latest():
-            self._carry_out(run)
+            self._carry_out(run, landed)
             run += 1
-        new_files = list_landed(self.spark, self.landing_dir).join(
-            self.ledger(), FILE_NAME, "left_anti"
-        )
-        count, oldest = new_files.selectExpr("count(*)", "min(unix_micros(modified))").first()
+        new_files = landed.listing().join(self.ledger(), FILE_NAME, "left_anti")
+        count, oldest = new_files.selectExpr("count(*)", _OLDEST).first()
         if count:
-            self._plan(run).write(self._find_copies(new_files, oldest))
-            self._carry_out(run)
+            self._plan(run).write(self._find_copies(new_files, landed.digests(oldest)))
+            self._carry_out(run, landed)
 
-    def _find_copies(self, new_files: DataFrame, oldest: int | None) -> DataFrame:
+    def _find_copies(self, new_files: DataFrame, digests: DataFrame) -> DataFrame:
         """Name in ``copy_of`` the first received file with the same bytes, if that is another."""
-        digests = DeliveryFolder(self.spark, self.landing_dir, modified_since=oldest).digests()
         files = materialize(new_files.join(digests, FILE_NAME, "left").fillna("empty", ["digest"]))
         # Originals in the ledger get no time of receipt, which sorts them before all new files.
         loaded = self.ledger().where("copy_of IS NULL").select(FILE_NAME, "digest")
@@ -72,16 +71,14 @@ class LedgeredIngest:
             FILE_NAME, "digest", "modified", f"nullif(original, {FILE_NAME}) AS copy_of"
         )
 
-    def _carry_out(self, run: int) -> None:
+    def _carry_out(self, run: int, landed: DeliveryFolder) -> None:
         if not is_appended(self.spark, self._ledger_dir, f"run-{run}"):
             plan = self._plan(run).read().withColumn("run", F.lit(run))
-            self._load(plan, run)
+            (oldest,) = plan.selectExpr(_OLDEST).first()
+            self._load(plan, run, landed.chunks(oldest))
             self._record(plan, run)
 
-    def _load(self, plan: DataFrame, run: int) -> None:
-        # Files older than all planned ones are skipped without being opened.
-        (oldest,) = plan.selectExpr("min(unix_micros(modified))").first()
-        chunks = DeliveryFolder(self.spark, self.landing_dir, modified_since=oldest).chunks()
+    def _load(self, plan: DataFrame, run: int, chunks: DataFrame) -> None:
         originals = plan.where("copy_of IS NULL").select(FILE_NAME)
         wanted = lookup(chunks, originals, [FILE_NAME], "left_semi")
         records = complete_records(wanted).withColumn("run", F.lit(run))

@@ -27,7 +27,7 @@ SELECT
     if(day SIMILAR TO '\d{4}-\d{1,2}-\d{1,2}', try_strptime(day, '%Y-%m-%d'), NULL)::DATE
         AS dt_referencia,
     if(trim(year) SIMILAR TO '[+-]?\d+', try_cast(year AS INT), NULL) AS nr_ano_referencia,
-    try_cast(passengers AS DOUBLE) AS nr_passag_pagos,
+    if(passengers SIMILAR TO '[ \d.eE+-]+', try_cast(passengers AS DOUBLE), NULL) AS nr_passag_pagos,
     replace(cargo, ',', '.')::DOUBLE AS kg_carga_paga,
     replace(hours, ',', '.')::DOUBLE AS nr_horas_voadas
 FROM records

@@ -20,19 +20,19 @@ def distinct_estimates(rows: DataFrame, precision: int = 14) -> DataFrame:
     A theta sketch keeps the ``2 ** precision`` smallest hashes. It is exact up to that many values,
     has a standard error of 0.8 percent beyond, and does not depend on row order or repeats.
     """
-    summaries, profiles = [], []
+    hashes, summaries, profiles = [], [], []
     for index, column in enumerate(rows.columns):
         name = quoted(column)
         # Hashing lets the sketch take any type, and empty text, which it would otherwise skip.
-        hashed = f"IF({name} IS NULL, NULL, xxhash64({name}))"
-        summaries.append(f"count({name}) AS rows_{index}")
-        summaries.append(f"theta_sketch_agg({hashed}, {precision}) AS sketch_{index}")
+        hashes.append(f"IF({name} IS NULL, NULL, xxhash64({name})) AS hash_{index}")
+        summaries.append(f"count(hash_{index}) AS rows_{index}")
+        summaries.append(f"theta_sketch_agg(hash_{index}, {precision}) AS sketch_{index}")
         estimate = f"theta_sketch_estimate(theta_union_agg(sketch_{index}, {precision}))"
         profiles.append(
             f"struct({literal(column)} AS column_name,"
             f" coalesce(sum(rows_{index}), 0) AS non_null_rows, {estimate} AS distinct_estimate)"
         )
-    lanes = _in_lanes(rows).groupBy("lane").agg(*map(F.expr, summaries))
+    lanes = _in_lanes(rows.selectExpr(*hashes)).groupBy("lane").agg(*map(F.expr, summaries))
     merged = lanes.selectExpr(f"array({', '.join(profiles)}) AS profiles")
     return merged.select(F.inline("profiles"))
 

@@ -12,6 +12,7 @@ SELECT
     nr_trimestre_referencia::INT AS nr_trimestre_referencia,
     nr_mes_referencia::INT AS nr_mes_referencia,
     nr_decolagem::INT AS nr_decolagem,
-    try_cast(nr_passag_pagos AS DOUBLE) AS nr_passag_pagos,
+    if(nr_passag_pagos SIMILAR TO '[ \d.eE+-]+', try_cast(nr_passag_pagos AS DOUBLE), NULL)
+        AS nr_passag_pagos,
     kg_carga_paga, nr_horas_voadas, km_distancia, nr_assentos_ofertados, dt_sistema
 FROM $cleaned_flights

@@ -34,11 +34,10 @@ def validate_files(chunks: DataFrame) -> DataFrame:
 def bad_values(chunks: DataFrame) -> DataFrame:
     """Count the values that do not fit their column's numeric type, and the files they are in."""
     records = split_records(chunks, list(NUMERIC_TYPES)).where("NOT ragged")
-    findings = ", ".join(
-        f"IF({is_bad_value(name)}, struct({literal(name)} AS column_name, {name} AS value), NULL)"
-        for name in NUMERIC_TYPES
+    findings = records.selectExpr(
+        FILE_NAME, *(f"IF({is_bad_value(name)}, {name}, NULL) AS {name}" for name in NUMERIC_TYPES)
     )
-    values = records.selectExpr(FILE_NAME, f"inline(array_compact(array({findings})))")
+    values = findings.unpivot(FILE_NAME, None, "column_name", "value").where("value IS NOT NULL")
     per_file = values.groupBy("column_name", "value", FILE_NAME).count()
     return per_file.groupBy("column_name", "value").agg(
         F.expr("sum(count) AS n_records"),

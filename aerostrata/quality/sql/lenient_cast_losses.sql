@@ -12,7 +12,7 @@ FROM (
     UNION ALL
     SELECT 'nr_passag_pagos', nr_passag_pagos, id_empresa
     FROM raw
-    WHERE try_cast(nr_passag_pagos AS DOUBLE) IS NULL
+    WHERE if(nr_passag_pagos SIMILAR TO '[ \d.eE+-]+', try_cast(nr_passag_pagos AS DOUBLE), NULL) IS NULL
 )
 WHERE value IS NOT NULL
 GROUP BY ALL

@@ -8,6 +8,8 @@ SELECT
         nr_trimestre_referencia SIMILAR TO ' *\+?0*[1-4] *'
         AND nr_mes_referencia SIMILAR TO ' *\+?0*([1-9]|1[0-2]) *'
     ) AS bad_period,
-    count(*) FILTER (try_cast(nr_passag_pagos AS DOUBLE) < -0.5) AS negative_passengers
+    count(*) FILTER (
+        nr_passag_pagos SIMILAR TO '[ \d.eE+-]+' AND try_cast(nr_passag_pagos AS DOUBLE) < -0.5
+    ) AS negative_passengers
 FROM $dated_raw_flights
 GROUP BY ALL

@@ -54,11 +54,11 @@ def test_suite_notices_a_mart_that_outlived_its_records(spark):
         "silver": silver(spark, {}),
         "staging": staged(spark, {}),
         "carrier_mart": CARRIER_MART.build(staged(spark, {})),
-        "route_mart": ROUTE_MART.build(staged(spark, {}, leg(77, 20))),
+        "route_mart": ROUTE_MART.build(staged(spark, {}, leg(77, 20), leg(20, 20))),
     }
     report = values(check_layers(layers), "check_name", "column_name", "failures")
     assert len(report) == 31
-    assert [row for row in report if row[2]] == [("relationships", "id_aerodromo_origem", 1)]
+    assert [row for row in report if row[2]] == [("relationships", "id_aerodromo_origem", 2)]
 
 
 def test_repeated_ids_tell_copies_from_versions(spark):
