@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerostrata.jobs.warehouse import SILVER_TABLE, STAGING_VIEW, Warehouse, warehouse_over
 from aerostrata.plans.marts import CARRIER_MART, MARTS, ROUTE_MART, Mart
 from aerostrata.plans.staging import staging_query
-from aerostrata.plans.star import FACTS, FOREIGN_KEYS, join_dimension, star_tables
+from aerostrata.plans.star import FACTS, FOREIGN_KEYS, describe_facts, star_tables
 from aerostrata.quality.suite import check_layers
 from aerostrata.session import run_together
 from aerostrata.sources.catalog import Namespace
@@ -136,10 +136,7 @@ def build_star(warehouse: Warehouse) -> DataFrame:
     gold = warehouse.gold
     tables = star_tables(publish_staging(warehouse))
     run_together(warehouse.spark, *(partial(gold.replace_table, *item) for item in tables.items()))
-    facts = described = gold.read(FACTS)
-    for dimension in FOREIGN_KEYS:
-        described = join_dimension(described, dimension, gold.read(dimension), "left")
-    return described.select(*facts.columns, "ano", "trimestre", "nome_empresa", "regiao")
+    return describe_facts(gold.read(FACTS), {name: gold.read(name) for name in FOREIGN_KEYS})
 
 
 def _layers(warehouse: Warehouse) -> dict[str, tuple[Namespace, str]]:

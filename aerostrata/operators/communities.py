@@ -6,12 +6,13 @@ every node picks the neighbour whose company would raise modularity most, the no
 join their pick do so, and the edges are totalled over the merged nodes.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.session import run_together
+from aerostrata.session import run_together, shuffles_sized_for
 from aerostrata.sources.scratch import materialize
 
 
@@ -46,17 +47,21 @@ def node_weights(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, wants_to_join: str) -> Grouping:
     (volume,) = edges.select(F.sum("weight")).first()
     members = edges.selectExpr("src AS node", "src AS group").distinct()
-    while True:
-        wishes = materialize(_picks(edges, volume).where(wants_to_join).select("src", "dst"))
-        if wishes.isEmpty():
-            return Grouping(members.select("node", "group"), edges)
-        moves = _granted(wishes)
-        moved = _relabel(members, "group", moves)
-        ends = _relabel(_relabel(edges, "src", moves), "dst", moves)
-        merged = ends.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        members, edges = run_together(
-            edges.sparkSession, lambda: materialize(moved), lambda: materialize(merged)
-        )
+    with shuffles_sized_for(edges):
+        while True:
+            wishes = materialize(_picks(edges, volume).where(wants_to_join).select("src", "dst"))
+            if wishes.isEmpty():
+                return Grouping(members, edges)
+            members, edges = _merge(Grouping(members, edges), _granted(wishes))
+
+
+def _merge(before: Grouping, moves: DataFrame) -> Grouping:
+    """Merge each ``src`` group of the moves into its ``dst``."""
+    members = _relabel(before.members, "group", moves).select("node", "group")
+    ends = _relabel(_relabel(before.edges, "src", moves), "dst", moves)
+    edges = ends.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    writes = (partial(materialize, table) for table in (members, edges))
+    return Grouping(*run_together(moves.sparkSession, *writes))
 
 
 def _picks(edges: DataFrame, volume: int | None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.operators.joins import lookup
+from aerostrata.session import shuffles_sized_for
 from aerostrata.sources.scratch import materialize
 
 
@@ -25,12 +26,13 @@ def connected_components(
     directed = ends.selectExpr(*graph, "stack(4, a, b, b, a, a, a, b, b) AS (node, dst)")
     edges = materialize(directed.distinct())
     passes = []
-    while not (passes and edges.where("node != dst").isEmpty()):
-        labels = materialize(_least_hash_nearby(edges, graph, hops_per_pass))
-        passes.append(labels)
-        for end in ("node", "dst"):
-            edges = _relabel(edges, end, labels, graph)
-        edges = materialize(edges.distinct())
+    with shuffles_sized_for(edges):
+        while not (passes and edges.where("node != dst").isEmpty()):
+            labels = materialize(_least_hash_nearby(edges, graph, hops_per_pass))
+            passes.append(labels)
+            for end in ("node", "dst"):
+                edges = _relabel(edges, end, labels, graph)
+            edges = materialize(edges.distinct())
 
     # Going from the last pass to the first joins the small tables before the large one.
     members = passes.pop()

@@ -1,11 +1,13 @@
 """Weighted PageRank, iterated to convergence."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.session import shuffles_sized_for
 from aerostrata.sources.scratch import materialize
 
 
@@ -24,25 +26,14 @@ def pagerank(
     """
     steps = materialize(_steps(materialize(edges), damping))
     ranks = steps.where("stays").select("node", F.lit(1 / (1 - damping)).alias("rank_0"))
-    reached = [f"rank_{hop + 1}" for hop in range(hops_per_pass)]
-    changes = [f"(rank_{hop + 1} - rank_{hop})" for hop in range(hops_per_pass)]
-    while True:
-        for hop in range(hops_per_pass):
-            ranks = _hop(ranks, steps, hop)
-        history = materialize(ranks)
-
-        weights = _calmest_mix(history, changes)
-        mixed_change, plain_change, total = history.selectExpr(
-            f"coalesce(sum(abs({_mix(weights, changes)})), 0)",
-            f"coalesce(sum(abs({changes[-1]})), 0)",
-            f"coalesce(sum({reached[-1]}), 0)",
-        ).first()
-        # Falling back on the last hop means that a pass never does worse than plain iteration.
-        best = _mix(weights, reached) if mixed_change < plain_change else reached[-1]
-        ranks = history.selectExpr("node", f"{best} AS rank_0")
-        if min(mixed_change, plain_change) <= tolerance * total:
-            score = F.col("rank_0") / ranks.select(F.sum("rank_0")).scalar()
-            return ranks.select("node", score.alias("score"))
+    with shuffles_sized_for(steps):
+        change = math.inf
+        while change > tolerance:
+            for hop in range(hops_per_pass):
+                ranks = _hop(ranks, steps, hop)
+            ranks, change = _extrapolate(materialize(ranks), hops_per_pass)
+    score = F.col("rank_0") / ranks.select(F.sum("rank_0")).scalar()
+    return ranks.select("node", score.alias("score"))
 
 
 def _steps(edges: DataFrame, damping: float) -> DataFrame:
@@ -66,6 +57,20 @@ def _hop(ranks: DataFrame, steps: DataFrame, hop: int) -> DataFrame:
     return arrivals.agg(*map(F.expr, [*earlier, following])).withColumnRenamed("dst", "node")
 
 
+def _extrapolate(history: DataFrame, hops: int) -> tuple[DataFrame, float]:
+    """Return the best ranks that a pass's hops give, and the share of rank that still moves."""
+    reached = [f"rank_{hop + 1}" for hop in range(hops)]
+    changes = [f"(rank_{hop + 1} - rank_{hop})" for hop in range(hops)]
+    weights = _calmest_mix(history, changes)
+    mixed_change, plain_change = history.selectExpr(
+        f"coalesce(sum(abs({_mix(weights, changes)})) / sum({reached[-1]}), 0)",
+        f"coalesce(sum(abs({changes[-1]})) / sum({reached[-1]}), 0)",
+    ).first()
+    # Falling back on the last hop means that a pass never does worse than plain iteration.
+    best = _mix(weights, reached) if mixed_change < plain_change else reached[-1]
+    return history.selectExpr("node", f"{best} AS rank_0"), min(plain_change, mixed_change)
+
+
 def _calmest_mix(history: DataFrame, changes: Sequence[str]) -> list[float]:
     """Find the weights, adding up to 1, that give the hops' changes the least sum of squares."""
     upper = np.triu_indices(len(changes))

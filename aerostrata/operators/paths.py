@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.session import shuffles_sized_for
 from aerostrata.sources.scratch import materialize
 
 
@@ -32,12 +33,13 @@ def least_costs(
     steps = materialize(stays.union(moves).withColumnsRenamed({m: f"{m}_step" for m in measures}))
 
     costs = starts.select(*graph, "node", *zeros, F.lit(True).alias("improved"))
-    while True:
-        for _ in range(hops_per_pass):
-            costs = _hop(costs, steps, graph, measures)
-        costs = materialize(costs)
-        if costs.where("improved").isEmpty():
-            return costs.drop("improved")
+    with shuffles_sized_for(steps):
+        while True:
+            for _ in range(hops_per_pass):
+                costs = _hop(costs, steps, graph, measures)
+            costs = materialize(costs)
+            if costs.where("improved").isEmpty():
+                return costs.drop("improved")
 
 
 def _hop(

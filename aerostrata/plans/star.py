@@ -1,8 +1,12 @@
 """The star schema: a fact table of flights with date, carrier and airport dimensions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.operators.joins import lookup
+
 FACTS = "fato_voos"
 DATES = "dim_data"
 CARRIERS = "dim_empresa"
@@ -50,12 +54,20 @@ def star_tables(staged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def join_dimension(
-    facts: DataFrame, name: str, dimension: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """Add the attributes of the named dimension. Spark broadcasts it if its files are small."""
+def join_dimension(facts: DataFrame, name: str, dimension: DataFrame) -> DataFrame:
+    """Add the attributes of the named dimension, dropping the facts or totals without a match."""
     fact_column, key = FOREIGN_KEYS[name]
-    return facts.join(dimension.withColumnRenamed(key, fact_column), fact_column, how)
+    return facts.join(dimension.withColumnRenamed(key, fact_column), fact_column)
+
+
+def describe_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Give every single fact the attributes of the stored dimensions, null where one lacks it."""
+    columns = list(facts.columns)
+    for name, dimension in dimensions.items():
+        fact_column, key = FOREIGN_KEYS[name]
+        facts = lookup(facts, dimension.withColumnRenamed(key, fact_column), [fact_column], "left")
+        columns += [column for column in dimension.columns if column != key]
+    return facts.select(*columns)
 
 
 def with_region(airports: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Tuning only: every job gives the same result in a session without these.
 SQL_TUNING = {
@@ -22,6 +22,8 @@ _STARTUP_SETTINGS = {
     # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 250_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +56,19 @@ def tuned(
     return session_settings(spark, unset)
 
 
+def shuffles_sized_for(rows: DataFrame, least: int | None = None) -> AbstractContextManager[None]:
+    """Within a ``with`` block, use no more shuffle partitions than the stored ``rows`` call for.
+
+    A session is set up for its largest table. Work that shuffles a far smaller one again and again
+    would mostly handle empty partitions. ``least`` defaults to the number of cores.
+    """
+    spark = rows.sparkSession
+    least = least or spark.sparkContext.defaultParallelism
+    needed = max(rows.count() // _ROWS_PER_PARTITION, least)
+    partitions = min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    return session_settings(spark, {_SHUFFLE_PARTITIONS: partitions})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's tail leaves no cores idle.
 

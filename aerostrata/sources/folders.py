@@ -35,10 +35,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def size(self) -> int:
-        """Add up the bytes of all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path)

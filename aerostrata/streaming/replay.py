@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.functions.hashing import row_hash
-from aerostrata.session import session_settings, tuned
+from aerostrata.session import shuffles_sized_for, tuned
 from aerostrata.sources.csv_files import stream_csv_folder, write_csv_folder
 from aerostrata.sources.datasets import write_dataset
 from aerostrata.sources.folders import Folder
@@ -19,9 +19,6 @@ from aerostrata.sources.scratch import scratch_dir
 
 StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_PARTITION_BYTES = 16 * 2**20
-
 
 def replay(rows: DataFrame, job: StreamingJob, waves: int = 3, as_csv: bool = False) -> str:
     """Feed all ``rows`` to ``job(stream, output_dir)`` and return that new output folder."""
@@ -39,13 +36,11 @@ def replay(rows: DataFrame, job: StreamingJob, waves: int = 3, as_csv: bool = Fa
         write_dataset(dealt, f"{feed_dir}/waiting", ["wave"])
         stream = spark.readStream.schema(rows.schema).parquet(f"{feed_dir}/arrived/*")
 
-    # A stream cannot merge small partitions, and each one commits state files in every batch.
-    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), 2 + feed.size() // _PARTITION_BYTES)
     writer = job(stream, output_dir).trigger(availableNow=True)
-    for wave in range(waves):
-        if feed.contains(f"waiting/wave={wave}"):
-            feed.rename(f"waiting/wave={wave}", f"arrived/{wave}")
-        with tuned(spark), session_settings(spark, {_SHUFFLE_PARTITIONS: partitions}):
-            query = writer.start()
-        query.awaitTermination()
+    # A stream cannot merge small partitions, and each one commits state files in every batch.
+    with tuned(spark), shuffles_sized_for(rows, least=2):
+        for wave in range(waves):
+            if feed.contains(f"waiting/wave={wave}"):
+                feed.rename(f"waiting/wave={wave}", f"arrived/{wave}")
+            writer.start().awaitTermination()
     return output_dir

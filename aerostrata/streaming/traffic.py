@@ -13,7 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.plans.marts import CARRIER_MART, traffic_counts
 from aerostrata.plans.staging import stage_flights
-from aerostrata.plans.star import FACTS, FOREIGN_KEYS, join_dimension, with_region
+from aerostrata.plans.star import (
+    AIRPORTS,
+    CARRIERS,
+    DATES,
+    FACTS,
+    FOREIGN_KEYS,
+    join_dimension,
+    with_region,
+)
 from aerostrata.sources.tables import SILVER_FLIGHTS, read_table
 from aerostrata.streaming.replay import replay
 from aerostrata.streaming.sinks import checkpointed, create_result_table, result_table, upsert_sink
@@ -37,24 +45,28 @@ def maintain_region_leaders(
 ) -> DataStreamWriter:
     """Keep the leading carrier name of each origin region and year current from streaming facts.
 
-    A negative correction can hand the lead to a carrier that the batch never mentions, so leaders
-    are chosen from the complete totals each time.
+    Facts meet only the calendar and are then totalled by id, so a dominant carrier or airport makes
+    no join uneven. A negative correction can hand the lead to a carrier that the batch never
+    mentions, so leaders are chosen from the complete totals each time.
     """
-    for name, dimension in dimensions.items():
-        facts = join_dimension(facts, name, dimension)
-    carriers = with_region(facts).groupBy("ano", "regiao", "nome_empresa")
-    totals = carriers.agg(F.expr("sum(coalesce(passageiros, 0)) AS passengers"))
-    table = create_result_table(facts.sparkSession, output_dir, _leaders(totals).schema)
+    dated = join_dimension(facts, DATES, dimensions[DATES])
+    services = dated.groupBy("ano", "empresa_id", "aeroporto_origem_id")
+    totals = services.agg(F.expr("sum(coalesce(passageiros, 0)) AS passengers"))
+    table = create_result_table(facts.sparkSession, output_dir, _leaders(totals, dimensions).schema)
 
     def publish(current: DataFrame, batch_id: int) -> None:
-        table.write(_leaders(current))
+        table.write(_leaders(current, dimensions))
 
     return checkpointed(totals, output_dir, "complete").foreachBatch(publish)
 
 
-def _leaders(totals: DataFrame) -> DataFrame:
+def _leaders(totals: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    for name in (CARRIERS, AIRPORTS):
+        totals = join_dimension(totals, name, dimensions[name])
+    names = with_region(totals).groupBy("ano", "regiao", "nome_empresa")
+    carriers = names.agg(F.sum("passengers").alias("passengers"))
     ranking = "struct(-passengers, nome_empresa IS NULL, nome_empresa)"
-    return totals.groupBy("ano", "regiao").agg(
+    return carriers.groupBy("ano", "regiao").agg(
         F.expr("sum(passengers) AS total_passageiros"),
         F.expr(f"min({ranking}).nome_empresa AS nome_empresa"),
         F.expr("max(passengers) AS leader_passageiros"),
