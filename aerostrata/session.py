@@ -19,6 +19,8 @@ SQL_TUNING = {
 }
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One refresh or iteration generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
