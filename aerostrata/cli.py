@@ -23,7 +23,7 @@ from aerostrata.quality.deliveries import validate_files
 from aerostrata.queries import find_queries
 from aerostrata.schemas import RAW_COLUMNS
 from aerostrata.session import build_session
-from aerostrata.sources.csv_files import read_csv_folder, stream_csv_folder
+from aerostrata.sources.csv_files import CSV_FILES, read_csv_folder, stream_csv_folder
 from aerostrata.sources.database import Database
 from aerostrata.sources.datasets import VersionedFolder, write_dataset
 from aerostrata.sources.deliveries import DeliveryFolder
@@ -64,15 +64,16 @@ def screen(spark: SparkSession, config: PipelineConfig) -> None:
 
 
 def validate(spark: SparkSession, config: PipelineConfig) -> int:
-    """Show which raw files would stop a refresh."""
-    faulty = validate_files(DeliveryFolder(spark, config.raw_dir).chunks()).where("NOT loadable")
+    """Show the raw files with another header, ragged records or unreadable numbers."""
+    chunks = DeliveryFolder(spark, config.raw_dir, CSV_FILES).chunks()
+    faulty = materialize(validate_files(chunks).where("NOT loadable"))
     faulty.show(_ROWS_SHOWN, truncate=False)
     return 0 if faulty.isEmpty() else CHECKS_FAILED
 
 
 def quarantine(spark: SparkSession, config: PipelineConfig) -> None:
     """Load the silver table from the raw files, setting unreadable records aside."""
-    chunks = DeliveryFolder(spark, config.raw_dir).chunks()
+    chunks = DeliveryFolder(spark, config.raw_dir, CSV_FILES).chunks()
     records = load_with_quarantine(chunks, config.warehouse(spark).silver, config.date_format)
     records.groupBy("outcome").count().show()
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.jobs.gold import publish_staging, rebuild_mart, store_mart
-from aerostrata.jobs.warehouse import SILVER_TABLE, Warehouse, warehouse_over
+from aerostrata.jobs.warehouse import Warehouse, warehouse_over
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.merging import add_totals, negate_totals
 from aerostrata.plans.cleaning import latest_record_versions, raw_to_silver
@@ -45,6 +45,20 @@ def unseen_records(delivered: DataFrame, silver: DataFrame) -> DataFrame:
     return lookup(delivered, known_ids, ["id_basica"], "left_anti")
 
 
+def superseded_records(silver: DataFrame, changes: DataFrame) -> DataFrame:
+    """Find the dated silver records whose id has a change.
+
+    The search covers only ids and days. Whole records are then read from the earliest day that it
+    found, which for recent corrections skips most of the table.
+    """
+    places = silver.select("id_basica", "dt_referencia").dropna().distinct()
+    matches = places.join(changes, "id_basica", "left_semi")
+    found = materialize(matches.groupBy("id_basica").agg(F.min("dt_referencia").alias("first_day")))
+    (earliest,) = found.select(F.min("first_day").cast("string")).first()
+    recent = silver.where(F.col("dt_referencia") >= F.lit(earliest).cast("date"))
+    return lookup(recent, found.select("id_basica"), ["id_basica"], "left_semi")
+
+
 def changed_route_years(before: DataFrame, after: DataFrame) -> DataFrame:
     """List the route-years whose records or passengers differ between two route marts."""
 
@@ -73,7 +87,7 @@ def incremental_carrier_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     _, new_records = run_together(
         spark,
         lambda: rebuild_mart(warehouse, CARRIER_MART),
-        lambda: unseen_records(delivered, warehouse.silver.read(SILVER_TABLE)),
+        lambda: unseen_records(delivered, warehouse.read_silver()),
     )
     update_mart(warehouse, CARRIER_MART, "new-records", new_records)
     return update_mart(warehouse, CARRIER_MART, "new-records", new_records)
@@ -89,7 +103,6 @@ def route_mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(latest_record_versions(spark, data_dir)),
     )
     before = warehouse.gold.versions(ROUTE_MART.table).read()
-    silver = warehouse.silver.read(SILVER_TABLE)
-    superseded = lookup(silver, changes.select("id_basica"), ["id_basica"], "left_semi")
+    superseded = superseded_records(warehouse.read_silver(), changes)
     after = update_mart(warehouse, ROUTE_MART, "corrections", changes, withdrawn=superseded)
     return changed_route_years(before, after)

@@ -65,9 +65,9 @@ class Namespace:
         heading = f"{self.qualify(view)} ({columns}) {_comment(glossary.TABLES.get(view))}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {heading} AS {query}")
 
-    def replace_table(self, table: str, rows: DataFrame, tags: Sequence[str] = ()) -> None:
+    def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's only contents."""
-        self.attach(table, self.versions(table).write(rows), rows.schema, tags)
+        self.attach(table, self.versions(table).write(rows), rows.schema)
 
     def replace_tables(
         self,

@@ -15,7 +15,6 @@ from aerostrata.operators.merging import add_totals
 from aerostrata.plans.cleaning import VERSION_ORDER, raw_to_silver
 from aerostrata.sources.datasets import append_once, read_dataset
 from aerostrata.sources.folders import Folder
-from aerostrata.sources.scratch import materialize
 from aerostrata.sources.tables import RAW_FLIGHTS, read_table
 from aerostrata.streaming.replay import replay
 from aerostrata.streaming.sinks import checkpointed, create_result_table, result_table
@@ -43,9 +42,13 @@ def maintain_corrected_totals(raw: DataFrame, output_dir: str) -> DataStreamWrit
 
     def apply(arrivals: DataFrame, batch_id: int) -> None:
         batch = f"batch-{batch_id}"
-        entries = journal_entries(journal(f"batch_id < {batch_id}"), arrivals)
-        stamped = entries.selectExpr("*", f"{batch_id}L AS batch_id")
-        append_once(stamped, journal_dir, batch, ["batch_id"])
+        latest = arrivals.groupBy("id_basica").agg(F.max("version").alias("arrived")).persist()
+        try:
+            entries = journal_entries(journal(f"batch_id < {batch_id}"), latest)
+            stamped = entries.selectExpr("*", f"{batch_id}L AS batch_id")
+            append_once(stamped, journal_dir, batch, ["batch_id"])
+        finally:
+            latest.unpersist()
         movements = _monthly_totals(journal(f"batch_id = {batch_id}"))
         moved = add_totals(totals.read(totals_schema), movements, _KEYS)
         totals.write(moved.where("registros > 0"), batch=batch)
@@ -53,13 +56,12 @@ def maintain_corrected_totals(raw: DataFrame, output_dir: str) -> DataStreamWrit
     return checkpointed(versions, output_dir).foreachBatch(apply)
 
 
-def journal_entries(journal: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Return the entries for the arriving ``id_basica, version`` rows that beat the journal's.
+def journal_entries(journal: DataFrame, latest: DataFrame) -> DataFrame:
+    """Return the entries for each record whose ``latest`` version to arrive beats the journal's.
 
     Only the ids of the whole journal are read. Versions are fetched from just the batches in which
     an arriving id occurs, and most arrivals are new.
     """
-    latest = materialize(arrivals.groupBy("id_basica").agg(F.max("version").alias("arrived")))
     matches = journal.where("sign = 1").join(latest, "id_basica", "left_semi")
     batch_ids = [row.batch_id for row in matches.select("batch_id").distinct().collect()]
     known = matches.where(F.col("batch_id").isin(batch_ids)).groupBy("id_basica")

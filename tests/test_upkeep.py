@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from aerostrata.jobs.gold import build_marts
-from aerostrata.jobs.increments import unseen_records, update_mart
+from aerostrata.jobs.increments import superseded_records, unseen_records, update_mart
 from aerostrata.jobs.ledger import LedgeredIngest
 from aerostrata.jobs.maintenance import CompactionError, compact_by_month
 from aerostrata.jobs.upserts import MergeableSilver, current_carrier_names, merge_carriers
@@ -102,6 +102,13 @@ def test_unseen_records_keep_their_repeats(spark):
     assert sorted(values(unseen_records(delivered, known), "id_basica")) == ["OLD", "new", "new"]
 
 
+def test_superseded_records_include_every_dated_row_of_an_id(spark):
+    stored = silver(spark, *_STORED, _STORED[1], {"id_basica": "moved", "dt_referencia": None})
+    found = superseded_records(stored, silver(spark, *_CHANGES))
+    assert sorted(values(found, "nr_ano_referencia")) == [2021, 2021, 2022]
+    assert superseded_records(stored, silver(spark, {"id_basica": "new"})).isEmpty()
+
+
 @pytest.fixture
 def daily(spark, tmp_path):
     records = [on("2024-01-01")] * 300
