@@ -70,6 +70,7 @@ def conform_flights(cleaned: DataFrame, *keep: str) -> DataFrame:
 
 def raw_to_silver(raw: DataFrame, *keep: str, date_format: str | None = None) -> DataFrame:
     """Clean and conform raw records in one step, reading only the columns that remain."""
+    require_columns(raw, [*SILVER_COLUMNS, *keep], "The raw input")
     cleaned = clean_flights(raw.selectExpr(*SILVER_COLUMNS, *keep), date_format)
     return conform_flights(cleaned, *keep)
 

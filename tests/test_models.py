@@ -43,6 +43,8 @@ def test_cleaning_copies_codes_and_passes_unknown_columns(spark):
 def test_cleaning_names_a_missing_column(spark):
     with pytest.raises(SchemaError, match="km_distancia"):
         clean_flights(raw(spark, {}).drop("km_distancia"))
+    with pytest.raises(SchemaError, match="dt_sistema"):
+        latest_versions(raw(spark, {}).drop("dt_sistema"))
 
 
 def test_only_year_and_passengers_are_read_leniently(spark):

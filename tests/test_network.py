@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from aerostrata.network.airports import airport_markets, rank_airports
+from aerostrata.network.airports import airport_communities, airport_markets, rank_airports
 from aerostrata.network.reach import reach_from_hubs, yearly_components
 from aerostrata.operators.components import connected_components
-from tests.comparison import assert_rows
+from aerostrata.sql_specs import expand_specs
+from tests.comparison import assert_rows, fetch
 from tests.records import leg, on, staged, table, values
 
 # Records that link no two known airports, or that staging drops.
@@ -122,6 +123,24 @@ def test_communities_that_lose_most_passengers_share_a_market(spark):
     assert all(row.internal_passageiros > row.external_passageiros for row in airports)
 
 
+def test_no_two_communities_of_the_sample_network_would_gain_from_merging(spark, rough_dir):
+    airports = airport_communities(spark, rough_dir).collect()
+    community = {row.id_aerodromo: row.community_id for row in airports}
+    pairs = """SELECT least(id_aerodromo_origem, id_aerodromo_destino),
+        greatest(id_aerodromo_origem, id_aerodromo_destino), sum(passageiros) AS weight
+        FROM $linking_flights GROUP BY ALL HAVING weight > 0"""
+    between, degree = Counter(), Counter()
+    for a, b, weight in fetch(rough_dir, expand_specs(pairs)):
+        for one, other in itertools.permutations((community[a], community[b])):
+            between[one, other] += weight
+            degree[one] += weight
+    volume = degree.total()
+    excess = {(a, b): weight - degree[a] * degree[b] / volume for (a, b), weight in between.items()}
+    assert all(gain <= 0 for (a, b), gain in excess.items() if a != b)
+    assert sum(excess[group, group] for group in degree) / volume > 0.1
+    assert all(row.internal_passageiros > row.external_passageiros for row in airports)
+
+
 @pytest.mark.parametrize(
     "analysis", [rank_airports, airport_markets, yearly_components, reach_from_hubs]
 )

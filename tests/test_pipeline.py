@@ -78,6 +78,12 @@ def test_a_second_refresh_only_adds_a_profile_row(spark, config, warehouse):
         assert values(refresh.history.read(), "total_rows") == [3] * runs
 
 
+def test_a_delivery_without_records_gives_empty_marts(spark, config, warehouse):
+    deliver(config, "header only.csv")
+    assert Refresh(spark, config).run().checks.count() == 31
+    assert warehouse.gold.read(ROUTE_MART.table).isEmpty()
+
+
 def test_a_bad_number_stops_all_later_stages(spark, config, warehouse):
     deliver(config, "1.csv", {}, {"nr_ask": "412 km"})
     refresh = Refresh(spark, config)
