@@ -7,14 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import aerostrata
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_FLIGHT_PACKAGES = ("analytics", "jobs", "learning", "network", "plans", "quality", "streaming")
+
 
 def find_queries() -> dict[str, Query]:
-    """Return the library's queries in the order of their names. Plain readers are left out."""
-    modules = pkgutil.walk_packages(aerostrata.__path__, f"{aerostrata.__name__}.")
+    """Return the flight queries in the order of their names. Plain readers are left out."""
+    packages = (importlib.import_module(f"{__package__}.{name}") for name in _FLIGHT_PACKAGES)
+    modules = (
+        info
+        for package in packages
+        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
     queries = {
         name: function
         for module in (importlib.import_module(info.name) for info in modules)
