@@ -18,6 +18,7 @@ from aerostrata.sources.scratch import materialize
 CHUNK_BYTES = 2 << 20
 _STORAGE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Once a result is stored nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm import stream_vbyte
 from aerostrata.llm.frames import blobs, bounds_of, chunks, id_and_text, map_chunks, store
-from aerostrata.llm.tokenizing import TextEncoder
+from aerostrata.llm.tokenizing import TextEncoder, is_plain_byte_bpe
 
 _CODED = "n_tokens long, control binary, data binary"
 _SHARDS = f"shard int, doc_id long, offset long, {_CODED}"
@@ -88,10 +88,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tokenize(keyed: DataFrame, definition: str, end_id: int) -> DataFrame:
+    by_words = is_plain_byte_bpe(definition)
+
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for chunk in chunks(batches, "text"):
-            encoder = encoder or TextEncoder(definition)
+            encoder = encoder or TextEncoder(definition, by_words)
             ids, bounds = encoder.encode(chunk["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _with_coded(chunk.drop_columns("text"), ended, bounds + np.arange(len(bounds)))

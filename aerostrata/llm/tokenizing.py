@@ -1,81 +1,130 @@
-"""Encoding texts with a ``tokenizers`` tokenizer, each distinct word only once where that is safe."""
+"""Encoding texts with a ``tokenizers`` tokenizer, each distinct word once where that is safe."""
 
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from aerostrata.llm.frames import blobs, bytes_and_bounds
 
-# About 100 MB of remembered pieces.
-_MAX_PIECES = 600_000
-_PIECES_PER_CALL = 2_000
+_REMEMBERED_BYTES = 24 << 20
+_WORDS_PER_CALL = 100
+_PUNCTUATION = ".,;:!?"
 # The last but one byte of every white-space character outside ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# Latin, Greek and Cyrillic letters, which the byte-level splitter never separates.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωА-я]+$"
+# Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
+# No UTF-8 text has this byte, so no merge can involve it.
+_SEPARATOR = b"\xff"
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole texts.
 
-    A plain byte-level tokenizer never joins white space to what precedes it, so texts are cut there
-    and the pieces are looked up. Any other tokenizer gets each text in one piece.
+    ``by_words`` must be what :func:`is_plain_byte_bpe` says. Such a tokenizer never joins a word to
+    the space or punctuation after it, so texts are cut there and the pieces are remembered. Any
+    other tokenizer gets each text in one piece.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, by_words: bool):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _splits_before_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._by_words = by_words
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the bounds between the texts."""
         data, text_bounds = bytes_and_bounds(texts)
         cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            cut[_spaces_after_words(data)] = True
+        if self._by_words:
+            cut[_word_ends(data)] = True
         cut[text_bounds] = True
         cuts = np.flatnonzero(cut)
         pieces = blobs(data, cuts).dictionary_encode()
-        encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False))
-        ids, byte_bounds = bytes_and_bounds(encoded.take(pieces.indices))
+        ids, byte_bounds = bytes_and_bounds(self._ids_of(pieces.dictionary).take(pieces.indices))
         return ids.view("<u4"), byte_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
-    def _encode_pieces(self, pieces: np.ndarray) -> pa.Array:
-        known = self._known
-        if len(known) > _MAX_PIECES or not self._cuts_at_spaces:
-            known.clear()
-        new = [piece for piece in pieces if piece not in known]
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            some = new[start : start + _PIECES_PER_CALL]
-            texts = [piece.decode() for piece in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            known.update(zip(some, (np.array(one.ids, "<u4").tobytes() for one in encodings)))
-        encoded = pa.array([known[piece] for piece in pieces], pa.large_binary())
-        for piece in new:
-            # Long pieces, as in scripts without spaces, rarely return and would fill the memory.
-            if len(piece) > 32:
-                del known[piece]
-        return encoded
-
-
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
-    last, before = data[spaces - 1], data[spaces - 2]
-    return spaces[(last > 0x20) & ~((last >= 0x80) & np.isin(before, _WIDE_SPACE_BYTES))]
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """Return the ids of each of the distinct ``pieces``, as the bytes of 32-bit integers."""
+        while self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # The pieces that came first are the most likely to be frequent.
+            half = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
+        among_pieces = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
+        places[among_pieces.drop_null()] = np.flatnonzero(among_pieces.is_valid())
 
+        new = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(pieces.take(new).cast(pa.large_string()), _PLAIN_WORD)
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._by_words
+        words, others = pieces.take(new[is_word]), pieces.take(new[~is_word])
+        places[np.append(new[is_word], new[~is_word])] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
+        self._ids = pa.concat_arrays([self._ids, self._merge(words), self._encode_each(others)])
+        return self._ids.take(places)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Encode words that need no splitting with the merges alone, many in one call."""
+        if not len(words):
+            return words
+        ending = (pa.scalar(value, words.type) for value in (b"", _SEPARATOR))
+        data, bounds = bytes_and_bounds(pc.binary_join_element_wise(words, *ending))
+        spelt = _SPELLING[data].tobytes().decode("utf-16-le")
+        starts = bounds[:-1:_WORDS_PER_CALL].tolist()
+        calls = ([spelt[start:end]] for start, end in zip(starts, [*starts[1:], None]))
+        ids = np.concatenate(
+            [np.array(self._merger.encode_batch_fast(call)[0].ids, "<u4") for call in calls]
+        )
+        is_separator = ids == self._merger.token_to_id(_SEPARATOR.decode("latin-1"))
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
+        return blobs(ids[~is_separator], np.append(0, ends))
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        texts = [piece.decode() for piece in pieces.to_pylist()]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([np.array(one.ids, "<u4").tobytes() for one in encodings], pieces.type)
+
+
+def is_plain_byte_bpe(definition: str) -> bool:
+    """Tell whether a tokenizer is just the byte-level splitter followed by merges."""
+    settings = json.loads(definition)
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    separator = _SEPARATOR.decode("latin-1")
+
+    def disturbs_words(token: dict) -> bool:
+        content = token["content"]
+        spans_a_cut = any(mark.isspace() or mark in _PUNCTUATION for mark in content)
+        takes_context = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return spans_a_cut or takes_context or content.isalpha()
 
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    takes_spaces = (
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-        for token in definition.get("added_tokens", ())
-    )
     return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
+        settings.get("normalizer") is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(takes_spaces)
+        and not any(map(model.get, extras))
+        and not any(map(disturbs_words, settings.get("added_tokens", ())))
+        and [token for token in model["vocab"] if separator in token] == [separator]
     )
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Find spaces and line feeds after anything but white space, and punctuation after a-z."""
+    spaces = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
+    last, before = data[spaces - 1], data[spaces - 2]
+    spaces = spaces[(last > 0x20) & ~((last >= 0x80) & np.isin(before, _WIDE_SPACE_BYTES))]
+    is_mark = np.logical_or.reduce([data[1:] == mark for mark in _PUNCTUATION.encode()])
+    is_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    return np.append(spaces, np.flatnonzero(is_mark & is_letter) + 1)
