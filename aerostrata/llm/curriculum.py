@@ -1,8 +1,8 @@
 """Mixing sources by weights that change in the course of training. DataFrame operations only.
 
 A source's schedule gives its weight at evenly spaced times from 0, the start of training, to 1, and
-is linear in between. The area under it decides how much of the source is taken, and the area up to a
-time how much is due by then. Inverting that demand gives each document its position in training.
+is linear in between. The area under it decides how much of the source is taken, and the area up to
+a time how much is due by then. Inverting that demand gives each document its position in training.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm.frames import shuffle_partitions, store
 from aerostrata.llm.words import WORD_PATTERN
-from aerostrata.operators.joins import join_null_safe, lookup
+from aerostrata.operators.joins import join_null_safe
 
 # Each source is dealt into this many lanes per shuffle partition, so a large one spreads evenly.
 _LANES_PER_PARTITION = 8
@@ -88,7 +88,7 @@ def place_documents(
 
 
 def training_order(placed: DataFrame) -> DataFrame:
-    """Return ``document, position`` for every use of a placed document, range-sorted by position."""
+    """Return ``document, position`` for every use of a document, range-sorted by position."""
     uses = placed.select("document", F.explode("positions").alias("position"))
     return uses.orderBy("position", "document.doc_id")
 

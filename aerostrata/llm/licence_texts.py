@@ -8,8 +8,8 @@ KEY_PHRASES = (
 )
 
 _GNU_NOTICE = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public"
-    " License as published by the Free Software Foundation"
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {}"
+    " Public License as published by the Free Software Foundation"
 )
 
 # Names, customary notices and opening clauses of public licences. These may be found in part.

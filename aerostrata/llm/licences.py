@@ -1,7 +1,7 @@
 """Recognising licence wording with a generalised suffix automaton.
 
-Each text streams through one automaton of all phrases and templates. Its long matches are chained per
-template, so a notice is recognised although a name, a year or a clause in it was changed.
+Each text streams through one automaton of all phrases and templates. Its long matches are chained
+per template, so a notice is recognised although a name, a year or a clause in it was changed.
 """
 
 import re
@@ -48,10 +48,10 @@ def scan_licences(
     """Return ``doc_id, n_words, phrases, notices`` for every input row.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case. Both arrays
-    hold spans of words in order. ``phrases`` has every place where one of the ``label, text`` phrases
-    stands whole. ``notices`` has the chains of matches, each of ``min_match`` words or more and at
-    most ``max_gap`` apart, that cover ``min_coverage`` of a template; of overlapping notices the one
-    with the most matching words stays.
+    hold spans of words in order. ``phrases`` has every place where one of the ``label, text``
+    phrases stands whole. ``notices`` has the chains of matches, each of ``min_match`` words or more
+    and at most ``max_gap`` apart, that cover ``min_coverage`` of a template; of overlapping notices
+    the one with the most matching words stays.
 
     Null and empty texts have no words and empty arrays. Each row is scanned alone, so null ids and
     repeated rows need no care.

@@ -77,8 +77,8 @@ class LineModel(NamedTuple):
         """Learn from documents to which ``labels`` gives a ``label`` of 1 (good) or 0.
 
         The lines of a good document count as content unless they repeat an earlier line, and all
-        others as boilerplate. At most ``max_lines`` lines of ``max_documents`` documents are brought
-        to this process. With too few for one chain the rules stay as they are.
+        others as boilerplate. At most ``max_lines`` lines of ``max_documents`` documents are
+        brought to this process. With too few for one chain the rules stay as they are.
         """
 
         def describe(chunk: pa.RecordBatch) -> dict:

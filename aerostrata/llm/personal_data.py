@@ -72,7 +72,8 @@ def find_personal_data(
     leftmost non-overlapping e-mail addresses, IPv4 addresses, card numbers that pass the Luhn check
     and international phone numbers, by kind and then start. ``model_spans`` has, by start, what the
     ``model`` finds beyond them. It decodes the text around every match of ``anchors``; the pattern
-    ``\\S+`` has it decode everything. In ``masked`` each span is replaced by its kind, as ``<email>``.
+    ``\\S+`` has it decode everything. In ``masked`` each span is replaced by its kind, as
+    ``<email>``.
 
     Null and empty texts have no spans and are masked as the empty text. Each row is scanned alone,
     so null ids and repeated rows need no care.

@@ -1,8 +1,8 @@
 """Scoring the quality of documents with a factorisation machine (Rendle, 2010).
 
 A document is a sparse vector of hashed words, structure statistics and hashed metadata. Every pair
-of features interacts through the dot product of two short vectors, so the model can learn, say, that
-repetition means something else in a long text than in a short one.
+of features interacts through the dot product of two short vectors, so the model can learn, say,
+that repetition means something else in a long text than in a short one.
 """
 
 from collections.abc import Sequence

@@ -1,7 +1,8 @@
 """Finding credentials through a trigram index. DataFrame operations only.
 
 Each rule's pattern implies a Boolean query over trigrams. Intersecting their postings gives the few
-documents on which the pattern has to run at all. A rule without a certain trigram runs on every text.
+documents on which the pattern has to run at all. A rule without a certain trigram runs on every
+text.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -66,10 +67,10 @@ def find_secrets(
 ) -> DataFrame:
     """Return ``doc_id`` and ``spans`` of ``kind, start, end`` for every input row.
 
-    Offsets count code points, the end is exclusive, and spans are ordered by start and then by rule.
-    ``postings`` is a stored :func:`trigram_postings` of the same documents; by default only the
-    trigrams that the rules ask for are indexed. Null and empty texts have no spans. Rows that share
-    an id, or lack one, are candidates together but are each verified on their own text.
+    Offsets count code points, the end is exclusive, and spans are ordered by start and then by
+    rule. ``postings`` is a stored :func:`trigram_postings` of the same documents; by default only
+    the trigrams that the rules ask for are indexed. Null and empty texts have no spans. Rows that
+    share an id, or lack one, are candidates together but are each verified on their own text.
     """
     texts = id_and_text(documents)
     queries = [trigram_query(rule.pattern) for rule in rules]

@@ -1,8 +1,8 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, 2004) for spans of personal data.
 
 A text is cut into segments: single tokens outside any entity, and entities of a bounded number of
-tokens. Features see a whole segment, so they can ask for its shape, its digit count or its checksum,
-and one dynamic programme chooses the boundaries and the kinds together.
+tokens. Features see a whole segment, so they can ask for its shape, its digit count or its
+checksum, and one dynamic programme chooses the boundaries and the kinds together.
 """
 
 import re
@@ -110,7 +110,7 @@ class SpanModel(NamedTuple):
 
 
 def best_segments(scores: np.ndarray, transitions: np.ndarray) -> list[tuple[int, int, int]]:
-    """Return ``first, end, kind`` of the best segments; ``scores`` is by first, width less 1, kind."""
+    """Return the best ``first, end, kind`` segments, given ``scores[first, width - 1, kind]``."""
     size, max_width, n_kinds = scores.shape
     best = np.full((size + max_width + 1, n_kinds), -np.inf)
     best[0, 0] = 0

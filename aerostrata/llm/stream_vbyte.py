@@ -1,8 +1,8 @@
 """Stream VByte coding of 32-bit integers (Lemire, Kurz and Rupp, 2018), for many lists at once.
 
-A value takes one to four little-endian data bytes. Their number, less one, is two bits of a separate
-control byte, which describes four values from its lowest bits up. Each list starts a new control
-byte, so it can be decoded alone.
+A value takes one to four little-endian data bytes. Their number, less one, is two bits of a
+separate control byte, which describes four values from its lowest bits up. Each list starts a new
+control byte, so it can be decoded alone.
 """
 
 import numpy as np

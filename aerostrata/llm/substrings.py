@@ -2,8 +2,8 @@
 
 Every document is cut into overlapping reference blocks, and an index of window fingerprints tells
 which earlier blocks hold some window of a document. The document is then factored greedily against
-the words of those blocks (Kuruppu, Puglisi and Zobel, 2010). No other block could add a long factor,
-so this covers the same words as parsing against the whole earlier corpus.
+the words of those blocks (Kuruppu, Puglisi and Zobel, 2010). No other block could add a long
+factor, so this covers the same words as parsing against the whole earlier corpus.
 """
 
 from collections import defaultdict

@@ -35,7 +35,7 @@ ANY_TEXT = Query(True, ())
 
 
 def trigram_query(pattern: str) -> Query:
-    """Return what a text needs for ``pattern`` to match in it: ``ANY_TEXT`` if nothing is certain."""
+    """Return what a text needs for ``pattern`` to match: ``ANY_TEXT`` if nothing is certain."""
     if _JAVA_ONLY.search(pattern):
         return ANY_TEXT
     try:
