@@ -1,8 +1,16 @@
 """Folders on whichever file system the Spark session can reach."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """Return the pattern that matches just ``path``; Spark's readers take every path as one."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder addressed through Hadoop, so that local, HDFS and object-store paths all work."""
 
@@ -35,6 +43,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """Take the path as a pattern, and return the absolute paths that match it."""
+        entries = self._fs.globStatus(self._path) or ()
+        return [entry.getPath().toUri().getPath() for entry in entries]
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path)
@@ -50,6 +63,16 @@ class Folder:
         """Leave an empty marker file, if there is none yet."""
         self._fs.createNewFile(self._path_type(self._path, name))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file."""
+        with closing(self._fs.create(self._path_type(self._path, name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        with closing(self._fs.open(self._path_type(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def rename(self, source: str, target: str) -> None:
         """Move an entry between two paths relative to the folder."""
         paths = (self._path_type(self._path, name) for name in (source, target))
