@@ -14,6 +14,16 @@ SEASON_LABELS = {
 }
 
 
+def year_part(year: str) -> Column:
+    """Name the part of a dataset for a year. Missing and implausible years share part 0."""
+    return F.expr(f"IF({year} BETWEEN 1900 AND 2099, int({year}), 0)")
+
+
+def month_part(day: str) -> Column:
+    """Name the part of a dataset for the month of a date, as ``yyyyMM``, or else 0 likewise."""
+    return F.expr(f"IF(year({day}) BETWEEN 1900 AND 2099, year({day}) * 100 + month({day}), 0)")
+
+
 def season_label(quarter: str) -> str:
     """Return the SQL text that labels a quarter with its season; other values give null."""
     cases = " ".join(f"WHEN {n} THEN {literal(label)}" for n, label in SEASON_LABELS.items())

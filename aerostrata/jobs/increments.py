@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.jobs.gold import publish_staging, rebuild_mart, store_mart
+from aerostrata.functions.periods import year_part
+from aerostrata.jobs.gold import publish_staging, rebuild_mart
 from aerostrata.jobs.warehouse import Warehouse, warehouse_over
 from aerostrata.operators.joins import lookup
-from aerostrata.operators.merging import add_totals, negate_totals
+from aerostrata.operators.merging import add_totals, negate_totals, only_keys
 from aerostrata.plans.cleaning import latest_record_versions, raw_to_silver
 from aerostrata.plans.marts import CARRIER_MART, ROUTE_MART, Mart
 from aerostrata.plans.staging import stage_flights
 from aerostrata.schemas import ROUTE
 from aerostrata.session import run_together
+from aerostrata.sources.datasets import distinct_parts
 from aerostrata.sources.scratch import materialize
 from aerostrata.sources.tables import RAW_FLIGHTS, read_table
 
@@ -26,23 +28,33 @@ def update_mart(
     """Add silver records to a stored mart, take the ``withdrawn`` ones out, and return the table.
 
     The result equals a rebuild: rounded measures are derived again from exact totals, and groups
-    that lose all their records disappear. A ``batch`` name that was applied before changes nothing.
+    that lose all their records disappear. Only the touched groups are computed again, and only the
+    files of their years rewritten. A ``batch`` name that was applied before changes nothing.
     """
     increments = mart.totals(stage_flights(added))
     if withdrawn is not None:
         decrements = negate_totals(mart.totals(stage_flights(withdrawn)), mart.keys)
         increments = increments.unionByName(decrements)
-    stored = warehouse.gold.versions(mart.table).read().selectExpr(*increments.columns)
-    totals = add_totals(stored, increments, mart.keys).where("registros > 0")
-    return store_mart(warehouse, mart, totals, batch)
+    increments = materialize(increments)
+
+    def updated(stored: DataFrame) -> DataFrame:
+        touched = only_keys(stored, increments, mart.keys).select(increments.columns)
+        totals = add_totals(touched, increments, mart.keys).where("registros > 0")
+        others = only_keys(stored, increments, mart.keys, present=False)
+        return others.unionByName(mart.publish(totals, keep_totals=True).to(stored.schema))
+
+    gold, year = warehouse.gold, year_part("ano")
+    versions = gold.versions(mart.table)
+    versions.update_parts(distinct_parts(increments, year), updated, year, batch=batch)
+    gold.attach(mart.table, versions.location(), gold.read(mart.table).schema)
+    return gold.read(mart.table)
 
 
 def unseen_records(delivered: DataFrame, silver: DataFrame) -> DataFrame:
-    """Keep the delivered records whose id occurs nowhere in the much larger ``silver``."""
-    delivered_ids = delivered.select("id_basica").distinct()
-    silver_ids = silver.select("id_basica").distinct()
-    known_ids = materialize(silver_ids.join(delivered_ids, "id_basica", "left_semi"))
-    return lookup(delivered, known_ids, ["id_basica"], "left_anti")
+    """Keep the stored ``delivered`` records whose id occurs nowhere in the larger ``silver``."""
+    key = ["id_basica"]
+    known = lookup(silver.select(key), delivered.select(key).distinct(), key, "left_semi")
+    return lookup(delivered, materialize(known.distinct()), key, "left_anti")
 
 
 def superseded_records(silver: DataFrame, changes: DataFrame) -> DataFrame:
@@ -51,8 +63,8 @@ def superseded_records(silver: DataFrame, changes: DataFrame) -> DataFrame:
     The search covers only ids and days. Whole records are then read from the earliest day that it
     found, which for recent corrections skips most of the table.
     """
-    places = silver.select("id_basica", "dt_referencia").dropna().distinct()
-    matches = places.join(changes, "id_basica", "left_semi")
+    places = silver.select("id_basica", "dt_referencia").dropna()
+    matches = lookup(places, changes.select("id_basica"), ["id_basica"], "left_semi")
     found = materialize(matches.groupBy("id_basica").agg(F.min("dt_referencia").alias("first_day")))
     (earliest,) = found.select(F.min("first_day").cast("string")).first()
     recent = silver.where(F.col("dt_referencia") >= F.lit(earliest).cast("date"))
@@ -86,8 +98,8 @@ def incremental_carrier_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = raw_to_silver(read_table(spark, data_dir, RAW_FLIGHTS))
     _, new_records = run_together(
         spark,
-        lambda: rebuild_mart(warehouse, CARRIER_MART),
-        lambda: unseen_records(delivered, warehouse.read_silver()),
+        lambda: rebuild_mart(warehouse, CARRIER_MART, by_year=True),
+        lambda: unseen_records(materialize(delivered), warehouse.read_silver()),
     )
     update_mart(warehouse, CARRIER_MART, "new-records", new_records)
     return update_mart(warehouse, CARRIER_MART, "new-records", new_records)
@@ -99,7 +111,7 @@ def route_mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_staging(warehouse)
     _, changes = run_together(
         spark,
-        lambda: rebuild_mart(warehouse, ROUTE_MART),
+        lambda: rebuild_mart(warehouse, ROUTE_MART, by_year=True),
         lambda: materialize(latest_record_versions(spark, data_dir)),
     )
     before = warehouse.gold.versions(ROUTE_MART.table).read()

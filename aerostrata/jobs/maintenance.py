@@ -24,20 +24,25 @@ def compact_by_month(
 ) -> DataFrame:
     """Copy the rows read from a daily dataset into few files per month, and verify the copy.
 
-    The daily files are only read. Returns ``days, registros, carga_kg, files`` per month.
+    A copy that differs never becomes current. Returns ``days, registros, carga_kg, files`` per
+    month.
     """
     columns = daily.columns
     dated = daily.withColumn(MONTH, F.trunc(DAY, "month"))
     expected = materialize(
         dated.groupBy(MONTH).agg(F.count("*").alias("registros"), checksum(columns).alias("digest"))
     )
-    months.write(_deal_into_files(dated, expected, rows_per_file), [MONTH])
+    reports = []
 
-    written = materialize(_describe_months(months.read(dated.schema), columns))
-    found = written.select(*expected.columns)
-    if not found.exceptAll(expected).union(expected.exceptAll(found)).isEmpty():
-        raise CompactionError(f"{months.latest()} differs from the daily dataset")
-    return written.drop("digest")
+    def verify(path: str) -> None:
+        copy = read_dataset(daily.sparkSession, path, dated.schema)
+        reports.append(materialize(_describe_months(copy, columns)))
+        found = reports[-1].select(*expected.columns)
+        if not found.exceptAll(expected).union(expected.exceptAll(found)).isEmpty():
+            raise CompactionError(f"{path} differs from the daily dataset")
+
+    months.write(_deal_into_files(dated, expected, rows_per_file), [MONTH], verify=verify)
+    return reports[-1].drop("digest")
 
 
 def _deal_into_files(dated: DataFrame, sizes: DataFrame, rows_per_file: int) -> DataFrame:

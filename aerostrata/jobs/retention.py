@@ -4,7 +4,7 @@ The library never removes data. Each run writes new versions next to the old one
 keep those for running readers and rollbacks is the operator's decision.
 """
 
-from urllib.parse import unquote, urlparse
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -13,22 +13,21 @@ from aerostrata.sources.datasets import VersionedFolder
 from aerostrata.sources.folders import Folder
 
 
-def superseded_versions(spark: SparkSession, config: PipelineConfig) -> list[str]:
-    """List a pipeline's version folders that are neither the newest nor read by any of its tables.
+def superseded_versions(
+    spark: SparkSession, config: PipelineConfig, stream_dirs: Sequence[str] = ()
+) -> list[str]:
+    """List a pipeline's version folders that are neither current nor read by any of its tables.
 
-    An older version stays in use while it is the last released one, or holds partitions that later
-    merges did not touch.
+    An older version stays in use while it is the last released one, or holds parts that later
+    updates did not touch. ``stream_dirs`` adds the output folders of aggregating streams.
     """
     namespaces = config.warehouse(spark).namespaces()
     roots = [config.days_dir, config.months_dir]
-    for parent in (config.charts_dir, *(namespace.root for namespace in namespaces)):
+    parents = (config.charts_dir, config.reports_dir, *stream_dirs)
+    for parent in (*parents, *(namespace.root for namespace in namespaces)):
         roots += [f"{parent}/{name}" for name in Folder(spark, parent).names()]
-    in_use = {
-        unquote(urlparse(file).path).rpartition("/")[0] + "/"
-        for namespace in namespaces
-        for table in namespace.tables()
-        for file in namespace.read(table).inputFiles()
-    }
+    locations = (space.location(table) for space in namespaces for table in space.tables())
+    in_use = {f"{path}/" for at in locations if at for path in Folder(spark, at).matches()}
 
     def is_read(version: str) -> bool:
         prefix = f"{Folder(spark, version).path}/"

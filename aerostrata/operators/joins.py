@@ -35,7 +35,7 @@ def lookup(
     how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, however unevenly they share their keys, to a ``table`` of one row per key.
+    """Join ``rows``, however unevenly they share their keys, to a ``table`` of few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is measured first, so
     it should be cheap to read twice. Within ``spark.sql.autoBroadcastJoinThreshold`` it is

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.sql_text import quoted
+from aerostrata.operators.joins import join_null_safe
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,6 +23,14 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return both.selectExpr("coalesce(changed, stored) AS current").select("current.*")
 
 
+def only_keys(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], present: bool = True
+) -> DataFrame:
+    """Keep the target's rows whose key is ``present`` among the changes, or else all others."""
+    how = "left_semi" if present else "left_anti"
+    return join_null_safe(target, changes.select(*keys), keys, how)
+
+
 def add_totals(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add two tables of totals group by group, keeping the columns' types."""
     sums = [

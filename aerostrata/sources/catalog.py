@@ -11,6 +11,8 @@ from aerostrata.sources.datasets import VersionedFolder
 from aerostrata.sources.folders import Folder
 from aerostrata.sources.tables import SchemaError
 
+_NEXT = "__next"
+
 
 class Namespace:
     """A catalog namespace whose tables point at versioned folders below ``root``.
@@ -31,8 +33,13 @@ class Namespace:
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def has(self, table: str) -> bool:
-        """Tell whether the table or view exists."""
-        return self.spark.catalog.tableExists(self.qualify(table))
+        """Tell whether the table or view exists, finishing an interrupted change of columns."""
+        name, successor = self.qualify(table), self.qualify(table + _NEXT)
+        if self.spark.catalog.tableExists(name):
+            return True
+        if is_waiting := self.spark.catalog.tableExists(successor):
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        return is_waiting
 
     def read(self, table: str) -> DataFrame:
         """Read a table or view, or raise :class:`SchemaError` if there is none."""
@@ -55,6 +62,11 @@ class Namespace:
         """Return the folder that holds the table's files."""
         return VersionedFolder(self.spark, f"{self.root}/{table}")
 
+    def location(self, table: str) -> str | None:
+        """Return the path or pattern that a table reads; a view has none."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualify(table)}").collect()
+        return {row.col_name: row.data_type for row in details}.get("Location")
+
     def replace_view(self, view: str, query: str) -> None:
         """Publish ``query`` as a view."""
         self._create()
@@ -65,9 +77,14 @@ class Namespace:
         heading = f"{self.qualify(view)} ({columns}) {_comment(glossary.TABLES.get(view))}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {heading} AS {query}")
 
-    def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only contents."""
-        self.attach(table, self.versions(table).write(rows), rows.schema)
+    def replace_table(self, table: str, rows: DataFrame, part: Column | None = None) -> None:
+        """Make ``rows`` the table's only contents, if asked in parts that can be updated alone."""
+        versions = self.versions(table)
+        if part is None:
+            versions.write(rows)
+        else:
+            versions.write_parts(rows, part)
+        self.attach(table, versions.location(), rows.schema)
 
     def replace_tables(
         self,
@@ -89,17 +106,11 @@ class Namespace:
             self.attach(table, partition, StructType([rows.schema[name] for name in columns]))
         return versions.read(routed.schema).drop("destination")
 
-    def attach(
-        self,
-        table: str,
-        path: str,
-        schema: StructType,
-        tags: Sequence[str] = (),
-        partition_by: str | None = None,
-    ) -> None:
-        """Point the table at existing Parquet files, creating namespace and table if missing.
-
-        The files may hold more columns than ``schema`` shows.
+    def attach(self, table: str, path: str, schema: StructType, tags: Sequence[str] = ()) -> None:
+        """Point the table at all Parquet files below a path or pattern, creating it if missing.
+
+        The files may hold more columns than ``schema`` shows. The switch is one statement. If the
+        columns change, the new table is complete under another name before the old one goes.
         """
         name, location = self.qualify(table), self._location(path)
         self._create()
@@ -107,39 +118,20 @@ class Namespace:
         # The catalog removes a managed table's files with it, so such a table is never touched.
         if exists and self._table_type(table) != "EXTERNAL":
             raise SchemaError(f"{name} is a view or a managed table; drop it first")
-        if exists and not partition_by and self._has_schema(table, schema):
+        if not exists:
+            source = "USING parquet OPTIONS (recursiveFileLookup true)"
+            clauses = f"{location} {_comment(glossary.TABLES.get(table.removesuffix(_NEXT)))}"
+            self.spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) {source} {clauses}")
+        elif self._has_schema(table, schema):
             self.spark.sql(f"ALTER TABLE {name} SET {location}")
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-            clauses = f"{layout} {location} {_comment(glossary.TABLES.get(table))}"
-            self.spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet {clauses}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            self.attach(table + _NEXT, path, schema)
+            self.spark.sql(f"DROP TABLE {name}")
+            self.has(table)
         if tags:
             properties = f"('tags' = {literal(','.join(tags))})"
             self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES {properties}")
 
-    def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, values: Sequence[int]
-    ) -> None:
-        """Make ``rows`` the contents of the partitions in ``values``, and leave the others alone.
-
-        Nothing is switched before all rows are written. A listed partition without rows is emptied.
-        """
-        name = self.qualify(table)
-        path = self.versions(table).write(rows, [column])
-        locations = {}
-        for value in values:
-            folder = f"{path}/{column}={value}"
-            Folder(self.spark, folder).create()
-            locations[f"PARTITION ({quoted(column)} = {value})"] = self._location(folder)
-        if locations:
-            additions = " ".join(map(" ".join, locations.items()))
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {additions}")
-        for partition, location in locations.items():
-            self.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
-
     def _create(self) -> None:
         location = self._location(self.root)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.name)} {location}")

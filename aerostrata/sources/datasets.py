@@ -1,10 +1,11 @@
 """Parquet datasets that are replaced or extended without ever removing a file."""
 
+import json
 import re
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,8 @@ from aerostrata.sources.folders import Folder
 
 BATCH_COLUMN = "appended_by"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_PART, _MANIFEST = "part", "_parts.json"
+_MOST_VERSIONS_IN_USE = 32
 _VERSION_NAME = re.compile(r"v(?P<number>\d{8})(?:-(?P<batch>.+))?")
 
 
@@ -26,12 +29,16 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def write_dataset(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), append: bool = False
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    append: bool = False,
+    mark_complete: bool = True,
 ) -> None:
     """Write ``rows`` as zstd Parquet to a new folder, or with ``append`` next to existing files."""
     options = {
         "compression": "zstd",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": mark_complete,
         # With an attempt number of its own, the commit ignores task output that a killed job left.
         "mapreduce.job.application.attempt.id": int(time.time()) % 2**31,
     }
@@ -43,9 +50,12 @@ def write_dataset(
 class VersionedFolder:
     """A dataset whose contents are replaced by writing the next numbered subfolder.
 
-    A version counts once Spark has left its ``_SUCCESS`` marker. A failed write is therefore never
-    seen, running readers keep their files, and a job may read the dataset it is replacing. One
-    writer at a time is assumed.
+    A version counts once it has its ``_SUCCESS`` marker. A failed write is therefore never seen,
+    running readers keep their files, and a job may read the dataset it is replacing. One writer at
+    a time is assumed.
+
+    A dataset can be kept in *parts*, such as years, which an integer expression over its columns
+    names. A version then holds only the parts that changed, and lists where all the others lie.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -54,38 +64,119 @@ class VersionedFolder:
         self._folder = Folder(spark, root)
 
     def write(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), batch: str | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        batch: str | None = None,
+        verify: Callable[[str], None] | None = None,
     ) -> str:
         """Write the next version and return the path of the newest one.
 
         If a complete version already notes ``batch`` as what led to it, nothing is written.
+        ``verify`` is given the new path before the version counts, and may raise to prevent that.
         """
-        versions = self._versions()
-        if batch and any(v["batch"] == batch and self._is_complete(v) for v in versions):
+        if self.has_batch(batch):
             return self.latest()
+        versions = self._versions()
         number = int(versions[0]["number"]) + 1 if versions else 1
         path = f"{self.root}/v{number:08d}" + (f"-{_checked(batch)}" if batch else "")
-        write_dataset(rows, path, partition_by)
+        write_dataset(rows, path, partition_by, mark_complete=False)
+        if verify:
+            verify(path)
+        Folder(self.spark, path).touch("_SUCCESS")
         return path
 
+    def write_parts(self, rows: DataFrame, part: Column) -> None:
+        """Replace the whole dataset by ``rows``, kept in parts. They are not shuffled."""
+        self._write_parts(rows.withColumn(_PART, part), {}, None)
+
+    def update_parts(
+        self,
+        parts: Collection[int],
+        change: Callable[[DataFrame], DataFrame],
+        part: Column,
+        schema: StructType | None = None,
+        batch: str | None = None,
+    ) -> None:
+        """Replace the rows of ``parts`` by what ``change`` makes of them, once per ``batch``.
+
+        The files of other parts stay. ``change`` must pass on rows that do not concern it, because
+        it also gets those of a dataset not yet in parts, and those of a version that is folded in
+        to keep the number of versions in use small.
+        """
+        if not parts or self.has_batch(batch):
+            return
+        kept = _select(self._manifest(), lambda other: other not in parts)
+        if len(kept) >= _MOST_VERSIONS_IN_USE:
+            parts = {*parts, *kept.pop(min(kept, key=lambda version: len(kept[version])))}
+        changed = change(self.read(schema, parts)).withColumn(_PART, part)
+        self._write_parts(changed.hint("rebalance", _PART), kept, batch)
+
+    def has_batch(self, batch: str | None) -> bool:
+        """Tell whether a complete version notes ``batch`` as what led to it."""
+        named = (version for version in self._versions() if version["batch"] == batch)
+        return bool(batch) and any(map(self._is_complete, named))
+
     def latest(self) -> str | None:
         """Return the path of the newest complete version, if there is one."""
         complete = (version for version in self._versions() if self._is_complete(version))
         return next((f"{self.root}/{version[0]}" for version in complete), None)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """Read the newest version. Given a ``schema``, a dataset never written reads as empty."""
-        if path := self.latest():
+    def location(self) -> str | None:
+        """Return a path or pattern below which lie exactly the current files, if there are any."""
+        manifest, latest = self._manifest(), self.latest()
+        is_whole = all(f"{self.root}/{version}" == latest for version in manifest)
+        return latest if is_whole else self._pattern(manifest)
+
+    def read(
+        self, schema: StructType | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """Read the newest version, or at least those of its rows that lie in ``parts``.
+
+        Given a ``schema``, a dataset never written reads as empty.
+        """
+        path, listed = self.latest(), self._listed()
+        if listed:
+            schema = schema or StructType.fromJson(listed["schema"])
+            wanted = _select(listed["parts"], lambda part: parts is None or part in parts)
+            path = wanted and self._pattern(wanted)
+        if path:
             return read_dataset(self.spark, path, schema)
         if schema is None:
             raise FileNotFoundError(f"{self.root} holds no complete version")
         return self.spark.read.schema(schema).parquet()
 
     def superseded(self) -> list[str]:
-        """Return the paths of all versions, complete or not, before the newest complete one."""
+        """Return the paths of all older versions, complete or not, that hold no current part."""
         paths = [f"{self.root}/{version[0]}" for version in self._versions()]
-        latest = self.latest()
-        return paths[paths.index(latest) + 1 :] if latest in paths else []
+        latest, in_use = self.latest(), {f"{self.root}/{name}" for name in self._manifest()}
+        older = paths[paths.index(latest) + 1 :] if latest in paths else []
+        return [path for path in older if path not in in_use]
+
+    def _write_parts(self, rows: DataFrame, kept: dict[str, list[int]], batch: str | None) -> None:
+        def list_parts(path: str) -> None:
+            version = Folder(self.spark, path)
+            own = [int(name.partition("=")[2]) for name in version.names() if "=" in name]
+            parts = {**kept, path.rpartition("/")[2]: own} if own else kept
+            listed = {"schema": rows.drop(_PART).schema.jsonValue(), "parts": parts}
+            version.write_text(_MANIFEST, json.dumps(listed))
+
+        self.write(rows, [_PART], batch, list_parts)
+
+    def _listed(self) -> dict:
+        version = Folder(self.spark, self.latest() or self.root)
+        return json.loads(version.read_text(_MANIFEST)) if version.contains(_MANIFEST) else {}
+
+    def _manifest(self) -> dict[str, list[int]]:
+        """Return the current parts, if any, by the version that holds them."""
+        return self._listed().get("parts", {})
+
+    def _pattern(self, manifest: Mapping[str, list[int]]) -> str:
+        choices = (
+            f"{version.partition('-')[0]}*/{_PART}={{{','.join(map(str, parts))}}}"
+            for version, parts in manifest.items()
+        )
+        return f"{self.root}/{{{','.join(choices)}}}"
 
     def _versions(self) -> list[re.Match]:
         matches = map(_VERSION_NAME.fullmatch, reversed(self._folder.names()))
@@ -95,6 +186,11 @@ class VersionedFolder:
         return self._folder.contains(f"{version[0]}/_SUCCESS")
 
 
+def distinct_parts(rows: DataFrame, part: Column) -> set[int]:
+    """Collect the parts that ``rows`` fall in. Parts are periods, so the calendar bounds them."""
+    return {value for (value,) in rows.select(part).distinct().collect()}
+
+
 def append_once(rows: DataFrame, path: str, batch: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``rows`` under the name ``batch``, so that repeating the call doubles nothing.
 
@@ -120,6 +216,11 @@ def is_appended(spark: SparkSession, path: str, batch: str) -> bool:
     return _markers(spark, path).contains(f"{_checked(batch)}.done")
 
 
+def _select(manifest: Mapping[str, list[int]], keep: Callable[[int], bool]) -> dict[str, list[int]]:
+    chosen = {version: list(filter(keep, parts)) for version, parts in manifest.items()}
+    return {version: parts for version, parts in chosen.items() if parts}
+
+
 def _markers(spark: SparkSession, path: str) -> Folder:
     return Folder(spark, f"{path}/_batches")
 

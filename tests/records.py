@@ -1,7 +1,9 @@
 """Builders of small tables. Every carrier, airport and flight here is made up for the tests."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +108,20 @@ def breaking(rows: DataFrame, column: str, condition: str) -> DataFrame:
     return rows.repartition(2).withColumn(column, tripwire)
 
 
+@contextmanager
+def stopping_after(spark: SparkSession, statements: int) -> Iterator[None]:
+    """Let a ``with`` block run only so many SQL statements, and end it at the next."""
+    run, allowed = spark.sql, iter(range(statements))
+
+    def run_or_stop(statement: str) -> DataFrame:
+        if next(allowed, None) is None:
+            raise InterruptedError(BREAKDOWN)
+        return run(statement)
+
+    with patch.object(spark, "sql", run_or_stop), suppress(InterruptedError):
+        yield
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """Collect one column as values, or several as tuples, in the table's order."""
     found = (rows.select(*columns) if columns else rows).collect()

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerostrata.jobs.loading import export_silver, import_silver
 from aerostrata.jobs.warehouse import SILVER_TABLE
@@ -20,7 +21,9 @@ from aerostrata.sources.folders import Folder
 from aerostrata.sources.scratch import materialize
 from aerostrata.sources.tables import SchemaError
 from tests.comparison import assert_rows
-from tests.records import BREAKDOWN, breaking, on, silver, table, values
+from tests.records import BREAKDOWN, breaking, on, silver, stopping_after, table, values
+
+_IDS = StructType().add("id", "long")
 
 
 def test_a_failed_write_leaves_the_last_version_current(spark, tmp_path):
@@ -95,6 +98,30 @@ def test_a_table_may_change_its_columns_and_keeps_its_old_files(spark, warehouse
     assert spark.read.parquet(old).count() == 3
 
 
+@pytest.mark.parametrize("statements", range(6))
+def test_a_stopped_change_of_columns_leaves_the_old_table_or_the_new(spark, warehouse, statements):
+    space, names = warehouse.gold, table(spark, "name string", [("a",)])
+    space.replace_table("t", spark.range(1))
+    with stopping_after(spark, statements):
+        space.replace_table("t", names)
+    assert values(space.read("t")) in ([0], ["a"])
+    space.replace_table("t", names)
+    assert (space.tables(), values(space.read("t"))) == (["t"], ["a"])
+
+
+def test_updates_of_parts_keep_few_versions_in_use(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("aerostrata.sources.datasets._MOST_VERSIONS_IN_USE", 3)
+    folder = warehouse.gold.versions("t")
+    for number in range(5):
+        folder.update_parts({number}, spark.range(number, number + 1).union, F.col("id"), _IDS)
+    folder.update_parts({1}, lambda rows: rows.where("id != 1"), F.col("id"))
+    warehouse.gold.attach("t", folder.location(), _IDS)
+    assert sorted(values(warehouse.gold.read("t"))) == sorted(values(folder.read())) == [0, 2, 3, 4]
+    in_use = {file.split("/")[-3] for file in folder.read().inputFiles()}
+    assert len(in_use) <= 3 and not in_use & {Path(path).name for path in folder.superseded()}
+    assert values(folder.read(parts={4, 9})) == [4]
+
+
 def test_someone_elses_managed_table_is_not_taken_over(spark, warehouse):
     space = warehouse.gold
     space.replace_table("ours", spark.range(1))

@@ -1,23 +1,37 @@
 """Merges, incremental marts, compaction and the file ledger, also when they are interrupted."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
-from aerostrata.jobs.gold import build_marts
+from aerostrata.jobs.gold import build_marts, publish_staging, rebuild_mart
 from aerostrata.jobs.increments import superseded_records, unseen_records, update_mart
 from aerostrata.jobs.ledger import LedgeredIngest
+from aerostrata.jobs.loading import load_silver
 from aerostrata.jobs.maintenance import CompactionError, compact_by_month
 from aerostrata.jobs.upserts import MergeableSilver, current_carrier_names, merge_carriers
 from aerostrata.jobs.warehouse import SILVER_TABLE
+from aerostrata.plans.cleaning import clean_flights
 from aerostrata.plans.marts import MARTS
 from aerostrata.plans.star import CARRIERS
 from aerostrata.sources.daily import write_days
 from aerostrata.sources.datasets import VersionedFolder
 from aerostrata.sources.landing import land_files
 from tests.comparison import assert_rows
-from tests.records import BREAKDOWN, breaking, leg, on, silver, staged, table, values
+from tests.records import (
+    BREAKDOWN,
+    breaking,
+    leg,
+    on,
+    raw,
+    silver,
+    staged,
+    stopping_after,
+    table,
+    values,
+)
 
 _STORED = [
     on("2020-01-01", id_basica="untouched"),
@@ -29,11 +43,10 @@ _STORED = [
 _CHANGES = [on("2023-01-01", id_basica="moved", nm_pais=None), {"dt_referencia": None}]
 
 
-@pytest.mark.parametrize("grain", ["year", "month"])
-def test_a_merge_rewrites_only_touched_periods_and_can_be_repeated(spark, warehouse, grain):
-    stored = MergeableSilver(warehouse.silver, grain)
+def test_a_merge_rewrites_only_touched_months_and_can_be_repeated(spark, warehouse):
+    stored = MergeableSilver(warehouse.silver)
     stored.replace(silver(spark, *_STORED))
-    untouched = {file for file in stored.read().inputFiles() if "period=2020" in file}
+    untouched = {file for file in stored.read().inputFiles() if "part=202001" in file}
     records = values(silver(spark, _STORED[0], *_STORED[3:], *_CHANGES))
     actions = ["kept", "kept", "kept", "replaced", "inserted"]
 
@@ -43,7 +56,7 @@ def test_a_merge_rewrites_only_touched_periods_and_can_be_repeated(spark, wareho
     stored.merge(silver(spark), "empty")
     assert_rows(stored.read(), [(*record, action) for record, action in zip(records, actions)])
     assert untouched and untouched < files == set(stored.read().inputFiles())
-    stored.merge(silver(spark, *_CHANGES), "sent again")
+    stored.merge(silver(spark, *_CHANGES), "sent-again")
     assert_rows(stored.read().drop("action"), records)
 
 
@@ -55,17 +68,24 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, warehouse):
     assert_rows(stored.read().drop("action"), values(silver(spark, *_STORED)))
 
 
-def test_a_merge_stopped_between_two_partitions_is_finished_by_repeating_it(
-    spark, warehouse, monkeypatch
-):
-    stored, switch = MergeableSilver(warehouse.silver), warehouse.silver.replace_partitions
+@pytest.mark.parametrize("statements", range(4))
+def test_a_merge_stopped_at_any_statement_shows_old_or_new_rows(spark, warehouse, statements):
+    stored = MergeableSilver(warehouse.silver)
     stored.replace(silver(spark, *_STORED))
-    with monkeypatch.context() as patch:
-        patch.setattr(warehouse.silver, "replace_partitions", lambda *a: switch(*a[:3], [2023]))
+    old = Counter(values(silver(spark, *_STORED)))
+    new = Counter(values(silver(spark, _STORED[0], *_STORED[3:], *_CHANGES)))
+    with stopping_after(spark, statements):
         stored.merge(silver(spark, *_CHANGES), "first")
+    assert Counter(values(warehouse.read_silver())) in (old, new)
     stored.merge(silver(spark, *_CHANGES), "first")
-    expected = values(silver(spark, _STORED[0], *_STORED[3:], *_CHANGES))
-    assert_rows(stored.read().drop("action"), expected)
+    assert Counter(values(warehouse.read_silver())) == new
+
+
+def test_the_first_merge_after_a_load_leaves_other_months_alone(spark, warehouse):
+    load_silver(warehouse, clean_flights(raw(spark, {}, {"dt_referencia": "2024-4-1"})))
+    files = set(warehouse.read_silver().inputFiles())
+    MergeableSilver(warehouse.silver).merge(silver(spark, on("2024-05-01", id_basica="new")), "b")
+    assert files < set(warehouse.read_silver().inputFiles())
 
 
 def test_carrier_merge_never_deletes_or_blanks_a_name(spark, warehouse):
@@ -96,6 +116,18 @@ def test_an_updated_mart_equals_a_rebuild(spark, warehouse, mart):
         assert set(values(updated)) == set(values(mart.build(staged(spark, *kept, *added))))
 
 
+def test_a_mart_update_rewrites_only_the_touched_years(spark, warehouse):
+    records = [on("2020-01-01"), on("2021-01-01"), on("2022-01-01"), {"nr_ano_referencia": None}]
+    warehouse.silver.replace_table(SILVER_TABLE, silver(spark, *records))
+    publish_staging(warehouse)
+    before = set(rebuild_mart(warehouse, MARTS[1], by_year=True).inputFiles())
+    added, withdrawn = silver(spark, records[1]), silver(spark, records[2])
+    mart = update_mart(warehouse, MARTS[1], "b", added, withdrawn)
+    assert_rows(mart.select("ano", "registros"), [(2020, 1), (2021, 2), (None, 1)])
+    untouched = {file.split("/")[-2] for file in before & set(mart.inputFiles())}
+    assert untouched == {"part=2020", "part=0"}
+
+
 def test_unseen_records_keep_their_repeats(spark):
     delivered = silver(spark, *({"id_basica": name} for name in ("old", "new", "new", "OLD")))
     known = silver(spark, {"id_basica": "old"}, {"id_basica": "old"}, {"id_basica": None})
@@ -128,11 +160,13 @@ def test_compaction_splits_only_large_months(spark, tmp_path, daily):
 
 def test_compaction_notices_a_changed_value(spark, tmp_path, daily):
     class FaultyFolder(VersionedFolder):
-        def write(self, rows, *arguments):
-            return super().write(rows.replace("SUL", "NORTE"), *arguments)
+        def write(self, rows, *arguments, **options):
+            return super().write(rows.replace("SUL", "NORTE"), *arguments, **options)
 
+    months = FaultyFolder(spark, f"{tmp_path}/months")
     with pytest.raises(CompactionError):
-        compact_by_month(daily, FaultyFolder(spark, f"{tmp_path}/months"))
+        compact_by_month(daily, months)
+    assert months.latest() is None
 
 
 @pytest.fixture
