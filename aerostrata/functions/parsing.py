@@ -5,11 +5,22 @@ Spark in a single call. A pattern guards each cast, because Spark alone also acc
 ``NaN`` and the date ``2025``. None of them depends on the session's ANSI mode or time zone.
 """
 
+import re
+from collections.abc import Sequence
+
 from aerostrata.functions.sql_text import literal
 
+DEFAULT_DATE_FORMATS = ("yyyy-M-d",)
+
 _INTEGER = r"^ *[+-]?\d+ *\z"
 _DECIMAL = r"^ *[+-]?(?:\d+(?:{mark}\d*)?|{mark}\d+)(?:[eE][+-]?\d+)? *\z"
-_YEAR_MONTH_DAY = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
+_DATE_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "M": r"\d\d?",
+    "MM": r"\d\d",
+    "d": r"\d\d?",
+    "dd": r"\d\d",
+}
 
 
 def lenient_number(text: str, data_type: str, decimal_comma: bool = False) -> str:
@@ -37,11 +48,28 @@ def nearest_int(number: str) -> str:
     return _or_fail(f"try_cast(rint({number}) AS int)", number, "int")
 
 
-def lenient_date(text: str, date_format: str | None = None) -> str:
-    """Read a ``yyyy-M-d`` date, or one in ``date_format``; anything else gives null."""
-    if date_format:
+def lenient_date(text: str, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> str:
+    """Read the whole ``text`` in the first format that makes it a real date, or else give null."""
+    return f"coalesce({', '.join(_date_in(text, one) for one in date_formats)})"
+
+
+def matching_date_format(text: str, date_formats: Sequence[str]) -> str:
+    """Name the format in which :func:`lenient_date` reads ``text``, or else give null."""
+    cases = (f"WHEN {_date_in(text, one)} IS NOT NULL THEN {literal(one)}" for one in date_formats)
+    return f"CASE {' '.join(cases)} END"
+
+
+def _date_in(text: str, date_format: str) -> str:
+    """Read a date of three numbers between separators. Other formats are left to Spark's parser."""
+    pieces = re.split("([A-Za-z]+)", date_format)
+    order = [field[0] for field in pieces[1::2] if field in _DATE_FIELDS]
+    if len(pieces) != 7 or sorted(order) != ["M", "d", "y"]:
         return f"try_to_date({text}, {literal(date_format)})"
-    return f"IF({text} RLIKE r'{_YEAR_MONTH_DAY}', try_cast({text} AS date), NULL)"
+    parts = (f"({_DATE_FIELDS[p]})" if p in _DATE_FIELDS else re.escape(p) for p in pieces)
+    pattern = literal(rf"^{''.join(parts)}\z")
+    reordered = "-".join(f"${order.index(field) + 1}" for field in "yMd")
+    iso = text if date_format == "yyyy-M-d" else f"regexp_replace({text}, {pattern}, '{reordered}')"
+    return f"IF({text} RLIKE {pattern}, try_cast({iso} AS date), NULL)"
 
 
 def _or_fail(converted: str, source: str, data_type: str) -> str:

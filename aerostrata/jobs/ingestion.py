@@ -1,8 +1,11 @@
 """Ingesting a landing folder of unchecked files without letting one of them stop the run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.functions.parsing import DEFAULT_DATE_FORMATS
 from aerostrata.jobs.warehouse import SILVER_TABLE, scratch_warehouse
 from aerostrata.plans.cleaning import HAS_BAD_VALUE, HAS_IDS, cleaned_value, conform_flights
 from aerostrata.schemas import NUMERIC_TYPES, SILVER_COLUMNS
@@ -30,7 +33,7 @@ def complete_records(chunks: DataFrame) -> DataFrame:
 
 
 def load_with_quarantine(
-    chunks: DataFrame, namespace: Namespace, date_format: str | None = None
+    chunks: DataFrame, namespace: Namespace, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS
 ) -> DataFrame:
     """Replace the silver table by the sound records, and the quarantine table by all others.
 
@@ -38,7 +41,7 @@ def load_with_quarantine(
     the rows of both tables.
     """
     records = split_records(chunks, list(dict.fromkeys([*SILVER_COLUMNS, *NUMERIC_TYPES])))
-    cleaned = {name: cleaned_value(name, date_format) for name in SILVER_COLUMNS}
+    cleaned = {name: cleaned_value(name, date_formats) for name in SILVER_COLUMNS}
     judged = records.withColumn("outcome", F.expr(_OUTCOME)).selectExpr(
         FILE_NAME,
         "outcome",

@@ -1,8 +1,15 @@
 """From raw text records to typed rows. Nothing here shuffles, apart from choosing versions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostrata.functions.parsing import lenient_date, lenient_number, strict_number
+from aerostrata.functions.parsing import (
+    DEFAULT_DATE_FORMATS,
+    lenient_date,
+    lenient_number,
+    strict_number,
+)
 from aerostrata.functions.sql_text import quoted
 from aerostrata.operators.ranking import greatest_per_key
 from aerostrata.schemas import (
@@ -26,12 +33,12 @@ def read_identified(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_FLIGHTS).where(HAS_IDS)
 
 
-def cleaned_value(column: str, date_format: str | None = None) -> str:
+def cleaned_value(column: str, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> str:
     """Return the SQL text that gives a raw column its cleaned type."""
     if column in NUMERIC_TYPES:
         return strict_number(column, NUMERIC_TYPES[column], column in DECIMAL_COMMA_COLUMNS)
     if column == "dt_referencia":
-        return lenient_date(column, date_format)
+        return lenient_date(column, date_formats)
     return quoted(column)
 
 
@@ -44,14 +51,14 @@ def is_bad_value(column: str) -> str:
 HAS_BAD_VALUE = f"({' OR '.join(map(is_bad_value, NUMERIC_TYPES))})"
 
 
-def clean_flights(raw: DataFrame, date_format: str | None = None) -> DataFrame:
+def clean_flights(raw: DataFrame, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
     """Type raw text records by column name and drop those without a record or carrier id.
 
     A bad number fails the job, while an unreadable date becomes null. Unknown columns pass through.
     """
     require_columns(raw, SILVER_COLUMNS, "The raw input")
     present = raw.columns
-    typed = [f"{cleaned_value(name, date_format)} AS {quoted(name)}" for name in present]
+    typed = [f"{cleaned_value(name, date_formats)} AS {quoted(name)}" for name in present]
     aliases = [f"{code} AS {alias}" for code, alias in CODE_ALIASES.items() if code in present]
     return raw.where(HAS_IDS).selectExpr(*typed, *aliases)
 
@@ -68,20 +75,31 @@ def conform_flights(cleaned: DataFrame, *keep: str) -> DataFrame:
     return cleaned.selectExpr(*(f"{conformed_value(c)} AS {c}" for c in SILVER_COLUMNS), *keep)
 
 
-def raw_to_silver(raw: DataFrame, *keep: str, date_format: str | None = None) -> DataFrame:
-    """Clean and conform raw records in one step, reading only the columns that remain."""
+def raw_to_silver(
+    raw: DataFrame, *keep: str, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS
+) -> DataFrame:
+    """Clean and conform raw records in one step.
+
+    A bad number fails the job even in a column that silver drops, just as on the way through the
+    daily dataset. Those columns are read by a filter, which column pruning cannot remove.
+    """
     require_columns(raw, [*SILVER_COLUMNS, *keep], "The raw input")
-    cleaned = clean_flights(raw.selectExpr(*SILVER_COLUMNS, *keep), date_format)
+    dropped = [name for name in raw.columns if name in NUMERIC_TYPES and name not in SILVER_TYPES]
+    readable = (f"({cleaned_value(name)} IS NULL) = ({name} IS NULL)" for name in dropped)
+    checked = raw.where(f"IF({HAS_IDS}, {' AND '.join(['true', *readable])}, true)")
+    cleaned = clean_flights(checked.selectExpr(*SILVER_COLUMNS, *keep), date_formats)
     return conform_flights(cleaned, *keep)
 
 
-def latest_versions(raw: DataFrame, date_format: str | None = None) -> DataFrame:
+def latest_versions(
+    raw: DataFrame, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS
+) -> DataFrame:
     """Keep the last delivered version of each record, as a silver row, and count its deliveries.
 
     Versions delivered at the same time are decided by their values, so the choice does not depend
     on the order of the input.
     """
-    versions = raw_to_silver(raw, "dt_sistema", date_format=date_format)
+    versions = raw_to_silver(raw, "dt_sistema", date_formats=date_formats)
     return greatest_per_key(versions, "id_basica", VERSION_ORDER, count_as="deliveries")
 
 
