@@ -1,25 +1,36 @@
 """Monthly carrier totals over a stream in which records are re-sent and corrected.
 
-Knowing which version of a record counts takes one entry per record, too much for a state store.
-The job keeps a journal table instead: a batch adds ``+1`` for each version that now counts and
-``-1`` for each one it displaces. The totals are then moved by the batch's journal entries alone.
+The stream's state holds each record's latest version, and the months that any of its versions fell
+in. A journal, kept by month, notes what each record has contributed to the totals. A new record
+needs no reading at all, and a corrected one takes its contribution back from just those months.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from aerostrata.functions.measures import exact_sum
 from aerostrata.functions.parsing import nearest_int
-from aerostrata.operators.merging import add_totals
+from aerostrata.functions.periods import month_part, year_part
+from aerostrata.operators.joins import lookup
+from aerostrata.operators.merging import add_totals, negate_totals
 from aerostrata.plans.cleaning import VERSION_ORDER, raw_to_silver
-from aerostrata.sources.datasets import append_once, read_dataset
+from aerostrata.session import tuned
+from aerostrata.sources.datasets import BATCH_COLUMN, append_once, distinct_parts
 from aerostrata.sources.folders import Folder
 from aerostrata.sources.tables import RAW_FLIGHTS, read_table
 from aerostrata.streaming.replay import replay
-from aerostrata.streaming.sinks import checkpointed, create_result_table, result_table
+from aerostrata.streaming.sinks import checkpointed, create_result_table, held, result_table
 
+# State with an entry per record outgrows the heap, so start the job with this setting.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 _KEYS = ("id_empresa", "month_start")
+_ENTRY_KEYS = ("id_basica", *_KEYS)
 
 
 def maintain_corrected_totals(raw: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -27,50 +38,48 @@ def maintain_corrected_totals(raw: DataFrame, output_dir: str) -> DataStreamWrit
 
     Journal and totals are each written once per batch, so a replayed batch changes neither.
     """
-    spark = raw.sparkSession
-    versions = raw_to_silver(raw, "dt_sistema").selectExpr(
-        "id_basica", f"struct({', '.join(VERSION_ORDER)}) AS version"
+    spark, journal_dir = raw.sparkSession, f"{output_dir}/journal"
+    records = (
+        raw_to_silver(raw, "dt_sistema")
+        .groupBy("id_basica")
+        .agg(
+            F.max(F.struct(*VERSION_ORDER)).alias("version"),
+            F.collect_set(month_part("dt_referencia")).alias("months"),
+            F.count("*").alias("deliveries"),
+        )
     )
-    entry_shape = versions.selectExpr("*", "1 AS sign", "0L AS batch_id")
-    totals_schema = _monthly_totals(entry_shape).schema
+    entry_shape = _contributions(records)
+    totals_schema = entry_shape.drop("id_basica").schema
     totals = create_result_table(spark, output_dir, totals_schema)
-    journal_dir = f"{output_dir}/journal"
-    Folder(spark, journal_dir).create()
+    month, year = month_part("month_start"), year_part("year(month_start)")
 
-    def journal(condition: str) -> DataFrame:
-        return read_dataset(spark, journal_dir, entry_shape.schema).where(condition)
+    def journal(months: set[int], batch: str) -> DataFrame:
+        """Read what earlier batches noted in these months. Other months are not even listed."""
+        stored = set(Folder(spark, journal_dir).names()) & {f"month={one}" for one in months}
+        reader = spark.read.schema(entry_shape.withColumn(BATCH_COLUMN, F.lit("")).schema)
+        entries = reader.parquet(*(f"{journal_dir}/{name}" for name in stored))
+        return entries.where(F.col(BATCH_COLUMN) != batch).drop(BATCH_COLUMN)
 
     def apply(arrivals: DataFrame, batch_id: int) -> None:
         batch = f"batch-{batch_id}"
-        latest = arrivals.groupBy("id_basica").agg(F.max("version").alias("arrived")).persist()
-        try:
-            entries = journal_entries(journal(f"batch_id < {batch_id}"), latest)
-            stamped = entries.selectExpr("*", f"{batch_id}L AS batch_id")
-            append_once(stamped, journal_dir, batch, ["batch_id"])
-        finally:
-            latest.unpersist()
-        movements = _monthly_totals(journal(f"batch_id = {batch_id}"))
-        moved = add_totals(totals.read(totals_schema), movements, _KEYS)
-        totals.write(moved.where("registros > 0"), batch=batch)
+        with held(arrivals):
+            repeated = arrivals.where("deliveries > 1")
+            noted = journal(distinct_parts(repeated, F.explode("months")), batch)
+            counted = lookup(noted, repeated.select("id_basica"), ["id_basica"], "left_semi")
+            with held(journal_entries(_contributions(arrivals), counted)) as entries:
+                placed = entries.withColumn("month", month).hint("rebalance", "month")
+                append_once(placed, journal_dir, batch, ["month"])
+                moved = partial(_moved, movements=entries.drop("id_basica"))
+                years = distinct_parts(entries, year)
+                totals.update_parts(years, moved, year, totals_schema, batch)
 
-    return checkpointed(versions, output_dir).foreachBatch(apply)
+    return checkpointed(records, output_dir, "update").foreachBatch(apply)
 
 
-def journal_entries(journal: DataFrame, latest: DataFrame) -> DataFrame:
-    """Return the entries for each record whose ``latest`` version to arrive beats the journal's.
-
-    Only the ids of the whole journal are read. Versions are fetched from just the batches in which
-    an arriving id occurs, and most arrivals are new.
-    """
-    matches = journal.where("sign = 1").join(latest, "id_basica", "left_semi")
-    batch_ids = [row.batch_id for row in matches.select("batch_id").distinct().collect()]
-    known = matches.where(F.col("batch_id").isin(batch_ids)).groupBy("id_basica")
-    records = latest.join(known.agg(F.max("version").alias("counted")), "id_basica", "left")
-    corrected = records.where("counted IS NULL OR arrived > counted")
-    entries = corrected.selectExpr(
-        "id_basica", "stack(2, arrived, 1, counted, -1) AS (version, sign)"
-    )
-    return entries.where("version IS NOT NULL")
+def journal_entries(due: DataFrame, counted: DataFrame) -> DataFrame:
+    """Return the differences between what records should contribute and what they have so far."""
+    entries = add_totals(due, negate_totals(counted, _ENTRY_KEYS), _ENTRY_KEYS)
+    return entries.where("registros != 0 OR total_passageiros != 0 OR total_carga_kg != 0")
 
 
 def read_corrected_totals(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -79,17 +88,24 @@ def read_corrected_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     return totals.withColumn("total_carga_kg", F.col("total_carga_kg").cast("double"))
 
 
-def _monthly_totals(entries: DataFrame) -> DataFrame:
-    dated = entries.selectExpr("sign", "version.*").where("dt_referencia IS NOT NULL")
-    passengers = f"coalesce({nearest_int('nr_passag_pagos')}, 0L)"
-    return dated.groupBy("id_empresa", F.trunc("dt_referencia", "month").alias("month_start")).agg(
-        F.expr("sum(sign) AS registros"),
-        F.expr(f"sum(sign * {passengers}) AS total_passageiros"),
-        exact_sum("sign * coalesce(kg_carga_paga, 0)").alias("total_carga_kg"),
+def _contributions(records: DataFrame) -> DataFrame:
+    versions = records.select("id_basica", "version.*").where("dt_referencia IS NOT NULL")
+    return versions.selectExpr(
+        "id_basica",
+        "id_empresa",
+        "trunc(dt_referencia, 'month') AS month_start",
+        "1L AS registros",
+        f"coalesce({nearest_int('nr_passag_pagos')}, 0L) AS total_passageiros",
+        "CAST(coalesce(kg_carga_paga, 0) AS decimal(30,9)) AS total_carga_kg",
     )
 
 
+def _moved(totals: DataFrame, movements: DataFrame) -> DataFrame:
+    return add_totals(totals, movements, _KEYS).where("registros > 0")
+
+
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw table and return monthly carrier totals with every correction applied."""
-    raw = read_table(spark, data_dir, RAW_FLIGHTS).select("id_basica", *VERSION_ORDER)
-    return read_corrected_totals(spark, replay(raw, maintain_corrected_totals))
+    with tuned(spark, STATE_ON_DISK):
+        output_dir = replay(read_table(spark, data_dir, RAW_FLIGHTS), maintain_corrected_totals)
+    return read_corrected_totals(spark, output_dir)

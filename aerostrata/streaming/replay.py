@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.functions.hashing import row_hash
 from aerostrata.session import shuffles_sized_for, tuned
-from aerostrata.sources.csv_files import stream_csv_folder, write_csv_folder
+from aerostrata.sources.csv_files import stream_csv_files, write_csv_folder
 from aerostrata.sources.datasets import write_dataset
 from aerostrata.sources.folders import Folder
 from aerostrata.sources.scratch import scratch_dir
@@ -21,7 +21,10 @@ StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
 
 def replay(rows: DataFrame, job: StreamingJob, waves: int = 3, as_csv: bool = False) -> str:
-    """Feed all ``rows`` to ``job(stream, output_dir)`` and return that new output folder."""
+    """Feed all ``rows`` to ``job(stream, output_dir)`` and return that new output folder.
+
+    With ``as_csv`` the rows arrive as CSV files, and the stream holds the paths of those.
+    """
     spark = rows.sparkSession
     feed_dir, output_dir = scratch_dir(spark, "feed"), scratch_dir(spark, "stream")
     feed = Folder(spark, feed_dir)
@@ -31,7 +34,7 @@ def replay(rows: DataFrame, job: StreamingJob, waves: int = 3, as_csv: bool = Fa
     dealt = rows.withColumn("wave", F.pmod(row_hash(rows.columns), waves))
     if as_csv:
         write_csv_folder(dealt, f"{feed_dir}/waiting", ["wave"])
-        stream = stream_csv_folder(spark, f"{feed_dir}/arrived/*", rows.columns)
+        stream = stream_csv_files(spark, f"{feed_dir}/arrived/*")
     else:
         write_dataset(dealt, f"{feed_dir}/waiting", ["wave"])
         stream = spark.readStream.schema(rows.schema).parquet(f"{feed_dir}/arrived/*")

@@ -1,26 +1,42 @@
 """Streaming jobs over raw records: loading the silver table and watching delivery quality."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from aerostrata.functions.parsing import lenient_date, lenient_number
+from aerostrata.functions.parsing import DEFAULT_DATE_FORMATS, lenient_date, lenient_number
+from aerostrata.functions.periods import year_part
 from aerostrata.plans.cleaning import HAS_IDS, conformed_value, raw_to_silver
+from aerostrata.sources.csv_files import read_csv_batch
+from aerostrata.sources.datasets import BATCH_COLUMN, append_once, read_dataset
+from aerostrata.sources.folders import Folder
 from aerostrata.sources.tables import RAW_FLIGHTS, read_table
 from aerostrata.streaming.replay import replay
 from aerostrata.streaming.sinks import checkpointed, result_table, upsert_sink
 
 
 def append_to_silver(
-    raw: DataFrame, output_dir: str, date_format: str | None = None
+    arrivals: DataFrame,
+    output_dir: str,
+    date_formats: Sequence[str] = DEFAULT_DATE_FORMATS,
+    read: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
-    """Clean and conform a stream of raw records and append them to a Parquet table.
+    """Clean and conform arriving raw records and append them to a Parquet table.
 
-    Spark's file sink logs the files of each finished batch, and readers see only those, so a
-    replayed batch doubles no rows.
+    If the stream only names files, ``read`` turns a batch of it into their records. Each batch is
+    appended under its own name, so a replayed one doubles no rows.
     """
-    writer = checkpointed(raw_to_silver(raw, date_format=date_format), output_dir).format("parquet")
-    return writer.options(path=f"{output_dir}/table", compression="zstd")
+    table_dir = f"{output_dir}/table"
+    Folder(arrivals.sparkSession, table_dir).create()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        silver = raw_to_silver(read(batch) if read else batch, date_formats=date_formats)
+        append_once(silver, table_dir, f"batch-{batch_id}", [BATCH_COLUMN])
+
+    return checkpointed(arrivals, output_dir).foreachBatch(append)
 
 
 def delivery_faults(raw: DataFrame) -> DataFrame:
@@ -45,14 +61,16 @@ def delivery_faults(raw: DataFrame) -> DataFrame:
 
 def monitor_quality(raw: DataFrame, output_dir: str) -> DataStreamWriter:
     """Publish :func:`delivery_faults` of a stream of raw records after each batch."""
-    return upsert_sink(delivery_faults(raw), ["delivery_day"], output_dir)
+    year = year_part("try_cast(left(delivery_day, 4) AS int)")
+    return upsert_sink(delivery_faults(raw), ["delivery_day"], year, output_dir)
 
 
 def stream_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw table as arriving CSV files and return the silver table they fill."""
     raw = read_table(spark, data_dir, RAW_FLIGHTS)
-    output_dir = replay(raw, append_to_silver, as_csv=True)
-    return spark.read.schema(raw_to_silver(raw).schema).parquet(f"{output_dir}/table")
+    job = partial(append_to_silver, read=partial(read_csv_batch, columns=raw.columns))
+    output_dir = replay(raw, job, as_csv=True)
+    return read_dataset(spark, f"{output_dir}/table", raw_to_silver(raw).schema)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

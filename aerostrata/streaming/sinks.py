@@ -4,14 +4,15 @@ Each job takes a stream and an output folder, and returns a writer that lacks on
 ``start()``. The result lies in ``<output>/table`` and the progress in ``<output>/checkpoint``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from aerostrata.operators.merging import upsert
-from aerostrata.sources.datasets import VersionedFolder
+from aerostrata.sources.datasets import VersionedFolder, distinct_parts
 
 
 def result_table(spark: SparkSession, output_dir: str) -> VersionedFolder:
@@ -35,15 +36,35 @@ def checkpointed(stream: DataFrame, output_dir: str, mode: str = "append") -> Da
     return writer.option("checkpointLocation", f"{output_dir}/checkpoint")
 
 
-def upsert_sink(aggregate: DataFrame, keys: Sequence[str], output_dir: str) -> DataStreamWriter:
-    """Keep one current row per key of a streaming aggregate.
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch at hand, so that reading it again does not run the stream's state again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
+def upsert_parts(
+    table: VersionedFolder, updated: DataFrame, keys: Sequence[str], part: Column
+) -> set[int]:
+    """Put a batch's rows in place of those with their keys, and return the parts that changed."""
+    with held(updated):
+        parts = distinct_parts(updated, part)
+        table.update_parts(parts, lambda rows: upsert(rows, updated, keys), part, updated.schema)
+    return parts
+
+
+def upsert_sink(
+    aggregate: DataFrame, keys: Sequence[str], part: Column, output_dir: str
+) -> DataStreamWriter:
+    """Keep one current row per key of a streaming aggregate, rewriting only the touched parts.
 
     A batch brings the full new totals of the groups it touched, so replaying it changes nothing.
     """
-    schema = aggregate.schema
-    table = create_result_table(aggregate.sparkSession, output_dir, schema)
+    table = create_result_table(aggregate.sparkSession, output_dir, aggregate.schema)
 
     def merge(updated: DataFrame, batch_id: int) -> None:
-        table.write(upsert(table.read(schema), updated, keys))
+        upsert_parts(table, updated, keys, part)
 
     return checkpointed(aggregate, output_dir, "update").foreachBatch(merge)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from aerostrata.functions.periods import year_part
+from aerostrata.operators.merging import upsert
 from aerostrata.plans.marts import CARRIER_MART, traffic_counts
 from aerostrata.plans.staging import stage_flights
 from aerostrata.plans.star import (
@@ -22,14 +24,22 @@ from aerostrata.plans.star import (
     join_dimension,
     with_region,
 )
+from aerostrata.sources.datasets import VersionedFolder
 from aerostrata.sources.tables import SILVER_FLIGHTS, read_table
 from aerostrata.streaming.replay import replay
-from aerostrata.streaming.sinks import checkpointed, create_result_table, result_table, upsert_sink
+from aerostrata.streaming.sinks import (
+    checkpointed,
+    create_result_table,
+    result_table,
+    upsert_parts,
+    upsert_sink,
+)
 
 
 def maintain_carrier_mart(silver: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep the carrier mart current from a stream of silver records."""
-    return upsert_sink(CARRIER_MART.build(stage_flights(silver)), CARRIER_MART.keys, output_dir)
+    mart = CARRIER_MART.build(stage_flights(silver))
+    return upsert_sink(mart, CARRIER_MART.keys, year_part("ano"), output_dir)
 
 
 def maintain_weekly_departures(silver: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -37,7 +47,8 @@ def maintain_weekly_departures(silver: DataFrame, output_dir: str) -> DataStream
     departures = stage_flights(silver).where("id_aerodromo_origem != 0")
     monday = F.expr("date_sub(dt_referencia, weekday(dt_referencia)) AS week_start")
     weeks = departures.groupBy("id_aerodromo_origem", monday).agg(*traffic_counts())
-    return upsert_sink(weeks, ["id_aerodromo_origem", "week_start"], output_dir)
+    keys = ["id_aerodromo_origem", "week_start"]
+    return upsert_sink(weeks, keys, year_part("year(week_start)"), output_dir)
 
 
 def maintain_region_leaders(
@@ -47,17 +58,21 @@ def maintain_region_leaders(
 
     Facts meet only the calendar and are then totalled by id, so a dominant carrier or airport makes
     no join uneven. A negative correction can hand the lead to a carrier that the batch never
-    mentions, so leaders are chosen from the complete totals each time.
+    mentions, so the totals are stored, and the leaders of each touched year chosen from them again.
     """
     dated = join_dimension(facts, DATES, dimensions[DATES])
-    services = dated.groupBy("ano", "empresa_id", "aeroporto_origem_id")
-    totals = services.agg(F.expr("sum(coalesce(passageiros, 0)) AS passengers"))
-    table = create_result_table(facts.sparkSession, output_dir, _leaders(totals, dimensions).schema)
-
-    def publish(current: DataFrame, batch_id: int) -> None:
-        table.write(_leaders(current, dimensions))
-
-    return checkpointed(totals, output_dir, "complete").foreachBatch(publish)
+    keys, year = ["ano", "empresa_id", "aeroporto_origem_id"], year_part("ano")
+    totals = dated.groupBy(keys).agg(F.expr("sum(coalesce(passageiros, 0)) AS passengers"))
+    schema = _leaders(totals, dimensions).schema
+    table = create_result_table(facts.sparkSession, output_dir, schema)
+    stored_totals = VersionedFolder(facts.sparkSession, f"{output_dir}/totals")
+
+    def publish(updated: DataFrame, batch_id: int) -> None:
+        years = upsert_parts(stored_totals, updated, keys, year)
+        leaders = _leaders(stored_totals.read(updated.schema, years), dimensions)
+        table.update_parts(years, lambda old: upsert(old, leaders, ["ano", "regiao"]), year, schema)
+
+    return checkpointed(totals, output_dir, "update").foreachBatch(publish)
 
 
 def _leaders(totals: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
