@@ -28,7 +28,7 @@ def data_dictionary(warehouse: Warehouse) -> DataFrame:
 
 
 def _entry(position: int, field: StructField, checks: list[Check]) -> str:
-    check_names = ", ".join(check.name for check in checks if check.column == field.name)
+    check_names = ", ".join(check.name for check in checks if field.name in check.reads)
     return f"""struct(
         {position} AS position,
         {literal(field.name)} AS column_name,

@@ -7,14 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.functions.periods import year_part
 from aerostrata.jobs.warehouse import SILVER_TABLE, STAGING_VIEW, Warehouse, warehouse_over
 from aerostrata.plans.marts import CARRIER_MART, MARTS, ROUTE_MART, Mart
 from aerostrata.plans.staging import staging_query
-from aerostrata.plans.star import FACTS, FOREIGN_KEYS, describe_facts, star_tables
+from aerostrata.plans.star import (
+    FACTS,
+    FOREIGN_KEYS,
+    describe_facts,
+    dimension_mentions,
+    dimension_tables,
+    fact_table,
+)
 from aerostrata.quality.suite import check_layers
 from aerostrata.session import run_together
 from aerostrata.sources.catalog import Namespace
 from aerostrata.sources.database import Database
+from aerostrata.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,22 +66,20 @@ def publish_staging(warehouse: Warehouse) -> DataFrame:
     return warehouse.staging.read(STAGING_VIEW)
 
 
-def rebuild_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
-    """Replace a gold mart by one computed from the staging view, and return the table."""
-    return store_mart(warehouse, mart, mart.totals(warehouse.staging.read(STAGING_VIEW)))
-
-
-def store_mart(
-    warehouse: Warehouse, mart: Mart, totals: DataFrame, batch: str | None = None
-) -> DataFrame:
-    """Replace a gold mart by the rows that follow from ``totals``, and return the table.
+def rebuild_mart(warehouse: Warehouse, mart: Mart, by_year: bool = False) -> DataFrame:
+    """Replace a gold mart by one computed from the staging view, and return the table.
 
     The files also keep the unrounded totals, which the table hides and later updates start from.
+    ``by_year`` spares the first such update the work of parting the mart by year.
     """
-    gold = warehouse.gold
-    path = gold.versions(mart.table).write(mart.publish(totals, keep_totals=True), batch=batch)
-    gold.attach(mart.table, path, mart.publish(totals).schema, MART_TAGS)
-    return gold.read(mart.table)
+    totals = mart.totals(warehouse.staging.read(STAGING_VIEW))
+    versions, rows = warehouse.gold.versions(mart.table), mart.publish(totals, keep_totals=True)
+    if by_year:
+        versions.write_parts(rows.hint("rebalance", "ano"), year_part("ano"))
+    else:
+        versions.write(rows)
+    warehouse.gold.attach(mart.table, versions.location(), mart.publish(totals).schema, MART_TAGS)
+    return warehouse.gold.read(mart.table)
 
 
 def read_layers(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -92,7 +99,7 @@ def check_warehouse(warehouse: Warehouse) -> GoldRun:
 def release_marts(warehouse: Warehouse) -> None:
     """Point the dashboards' ``released_*`` tables at the files of the current marts."""
     for mart in MARTS:
-        path = warehouse.gold.versions(mart.table).latest()
+        path = warehouse.gold.versions(mart.table).location()
         schema = warehouse.gold.read(mart.table).schema
         warehouse.dashboard.attach(_released_name(mart), path, schema)
 
@@ -102,6 +109,13 @@ def released_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
     return warehouse.dashboard.read(_released_name(mart))
 
 
+def export_marts(warehouse: Warehouse, database: Database, schema: str = "gold") -> None:
+    """Copy the current marts to a database, whether or not they passed their checks."""
+    database.create_schema(warehouse.spark, schema)
+    for mart in MARTS:
+        database.reload_table(f"{schema}.{mart.table}", warehouse.gold.read(mart.table))
+
+
 def export_released_marts(warehouse: Warehouse, database: Database, schema: str = "gold") -> None:
     """Copy the released marts to a database, for dashboards that cannot read from Spark."""
     database.create_schema(warehouse.spark, schema)
@@ -134,8 +148,15 @@ def summarize_run(warehouse: Warehouse, run: GoldRun) -> DataFrame:
 def build_star(warehouse: Warehouse) -> DataFrame:
     """Replace the four star tables in gold, and return the facts with their attributes."""
     gold = warehouse.gold
-    tables = star_tables(publish_staging(warehouse))
-    run_together(warehouse.spark, *(partial(gold.replace_table, *item) for item in tables.items()))
+    staged = publish_staging(warehouse)
+
+    def replace_dimensions() -> None:
+        tables = dimension_tables(materialize(dimension_mentions(staged))).items()
+        run_together(warehouse.spark, *(partial(gold.replace_table, *item) for item in tables))
+
+    run_together(
+        warehouse.spark, replace_dimensions, partial(gold.replace_table, FACTS, fact_table(staged))
+    )
     return describe_facts(gold.read(FACTS), {name: gold.read(name) for name in FOREIGN_KEYS})
 
 

@@ -55,6 +55,11 @@ def stage_flights(silver: DataFrame) -> DataFrame:
     return silver.where(IS_USABLE).selectExpr(*_PROJECTION)
 
 
+def staged_record() -> str:
+    """Return the SQL text that stages a silver record as a struct, null if it is dropped."""
+    return f"IF({IS_USABLE}, struct({', '.join(_PROJECTION)}), NULL)"
+
+
 def staging_query(silver_table: str) -> str:
     """Return :func:`stage_flights` as a SQL query over the named table."""
     return f"SELECT {', '.join(_PROJECTION)} FROM {silver_table} WHERE {IS_USABLE}"

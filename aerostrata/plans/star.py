@@ -23,34 +23,50 @@ _DATE_ID = "year(dt_referencia) * 10000L + month(dt_referencia) * 100 + day(dt_r
 
 
 def star_tables(staged: DataFrame) -> dict[str, DataFrame]:
-    """Derive the four tables, by name, from staged records.
+    """Derive the four tables, by name, from staged records."""
+    return {FACTS: fact_table(staged), **dimension_tables(dimension_mentions(staged))}
 
-    A dimension has one row per id, with the greatest of its spellings, so that a join never
-    multiplies facts. Year and quarter come from the date, not from the reported columns.
-    """
-    facts = staged.selectExpr(
+
+def fact_table(staged: DataFrame) -> DataFrame:
+    """Give each staged record its three keys and two measures."""
+    return staged.selectExpr(
         f"{_DATE_ID} AS data_id",
         "bigint(id_empresa) AS empresa_id",
         "bigint(id_aerodromo_origem) AS aeroporto_origem_id",
         "passageiros",
         "quantidade_voos",
     )
-    days = staged.select("dt_referencia").distinct()
-    dates = days.selectExpr(
-        f"{_DATE_ID} AS data_id",
-        "year(dt_referencia) AS ano",
-        "quarter(dt_referencia) AS trimestre",
-    )
-    carriers = staged.selectExpr("bigint(id_empresa) AS empresa_id", "nm_empresa AS nome_empresa")
-    airports = staged.selectExpr(
-        "stack(2, bigint(id_aerodromo_origem), nm_regiao_origem,"
-        " bigint(id_aerodromo_destino), nm_regiao_destino) AS (aeroporto_id, regiao)"
+
+
+def dimension_mentions(staged: DataFrame) -> DataFrame:
+    """Reduce staged records, in one scan, to the distinct ``dimension, id, spelling`` in them."""
+    mentions = staged.selectExpr(
+        f"""stack(4,
+            '{DATES}', {_DATE_ID}, string(NULL),
+            '{CARRIERS}', bigint(id_empresa), nm_empresa,
+            '{AIRPORTS}', bigint(id_aerodromo_origem), nm_regiao_origem,
+            '{AIRPORTS}', bigint(id_aerodromo_destino), nm_regiao_destino
+        ) AS (dimension, id, spelling)"""
     )
+    return mentions.where("id IS NOT NULL").distinct()
+
+
+def dimension_tables(mentions: DataFrame) -> dict[str, DataFrame]:
+    """Derive the three dimensions, by name, from :func:`dimension_mentions`.
+
+    A dimension has one row per id, with the greatest of its spellings, so that a join never
+    multiplies facts. Year and quarter come from the date, not from the reported columns.
+    """
+    entries = mentions.groupBy("dimension", "id").agg(F.max("spelling").alias("spelling"))
+    quarter = "int((pmod(id, 10000) div 100 + 2) div 3) AS trimestre"
+    columns = {
+        DATES: ("id AS data_id", "int(floor(id / 10000)) AS ano", quarter),
+        CARRIERS: ("id AS empresa_id", "spelling AS nome_empresa"),
+        AIRPORTS: ("id AS aeroporto_id", "spelling AS regiao"),
+    }
     return {
-        FACTS: facts,
-        DATES: dates,
-        CARRIERS: _one_row_per_id(carriers),
-        AIRPORTS: _one_row_per_id(airports),
+        name: entries.where(F.col("dimension") == name).selectExpr(*own)
+        for name, own in columns.items()
     }
 
 
@@ -73,10 +89,3 @@ def describe_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
 def with_region(airports: DataFrame) -> DataFrame:
     """Keep the rows of the airport dimension whose region is neither null nor blank."""
     return airports.where("trim(regiao) != ''")
-
-
-def _one_row_per_id(mentions: DataFrame) -> DataFrame:
-    key, attribute = mentions.columns
-    # Spark sorts its input to find the maximum of text, so first hash it down to the spellings.
-    spellings = mentions.where(f"{key} IS NOT NULL").groupBy(key, attribute).count()
-    return spellings.groupBy(key).agg(F.max(attribute).alias(attribute))
