@@ -26,24 +26,26 @@ _TRAITS = {
     "passengers_per_seat": "asinh(nr_passag_pagos / (abs(nr_assentos_ofertados) + 1))",
     "cargo": "asinh(kg_carga_paga / 100)",
 }
-_MIN_ROUTE_RECORDS = 3
 # A few imagined peers with a modest spread keep small or uniform groups from inflating scores.
 _PRIOR_RECORDS = 4
 _PRIOR_VARIANCE = 0.25**2
 
 
-def score_records(silver: DataFrame, threshold: float = 5.0) -> DataFrame:
+def score_records(
+    silver: DataFrame, threshold: float = 5.0, min_route_records: int = 3
+) -> DataFrame:
     """Give every record a ``score``, the trait that is its ``reason``, and an ``implausible`` flag.
 
     The score is the largest of the traits' distances from the record's peers, in standard
     deviations. Peers are the carrier's other records on the route, or all of the carrier's if the
-    route is rare or unknown. The record itself is taken out of their mean and spread, so it cannot
-    hide by shifting them. A record without peers scores 0.
+    route is unknown or has fewer than ``min_route_records``. The record itself is taken out of
+    their mean and spread, so it cannot hide by shifting them. A record without peers scores 0.
     """
     traits = [f"{formula} AS {name}" for name, formula in _TRAITS.items()]
     kept = ("id_basica", *_SERVICE, "dt_referencia", *_FIGURES)
     records = silver.selectExpr(*kept, *traits)
-    compared = lookup(records, materialize(_peer_statistics(records)), _SERVICE, null_safe=True)
+    peers = materialize(_peer_statistics(records, min_route_records))
+    compared = lookup(records, peers, _SERVICE, null_safe=True)
     deviations = ", ".join(
         f"struct(coalesce({_studentized(name)}, 0) AS score, '{name}' AS reason)"
         for name in _TRAITS
@@ -56,7 +58,7 @@ def score_records(silver: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
-def _peer_statistics(records: DataFrame) -> DataFrame:
+def _peer_statistics(records: DataFrame, min_route_records: int) -> DataFrame:
     """Give each carrier's route, per trait, its peers' ``n, mean, squares, freedom``.
 
     The spread around route means is pooled over the carrier's routes, as most are too small to have
@@ -79,7 +81,7 @@ def _peer_statistics(records: DataFrame) -> DataFrame:
         ),
     )
     on_route = "struct(n, mean, pooled_squares AS squares, pooled_freedom AS freedom)"
-    peers = f"IF({HAS_ROUTE} AND n >= {_MIN_ROUTE_RECORDS}, {on_route}, carrier)"
+    peers = f"IF({HAS_ROUTE} AND n >= {min_route_records}, {on_route}, carrier)"
     per_trait = [
         F.expr(f"first({peers}) FILTER (WHERE trait = '{name}') AS {name}_peers")
         for name in _TRAITS

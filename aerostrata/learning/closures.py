@@ -50,7 +50,7 @@ def closure_risks(staged: DataFrame, year: int) -> DataFrame:
 
     seen, closed = past.selectExpr("count(*)", "count_if(closed)").first()
     if 0 < closed < seen:
-        model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(past)
+        model = LogisticRegression(regParam=1e-4).fit(past)
         scored = model.transform(current).withColumn("risk", vector_to_array("probability")[1])
     else:
         scored = current.withColumn("risk", F.lit((closed + 1) / (seen + 2)))

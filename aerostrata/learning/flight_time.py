@@ -19,14 +19,18 @@ def fit_flight_times(staged: DataFrame, min_records: int = 10) -> DataFrame:
         F.expr("var_pop(distancia_km) AS km_variance"),
         F.expr("var_pop(horas_voadas) AS hours_variance"),
         F.expr("covar_pop(distancia_km, horas_voadas) AS covariance"),
+        # Merging the tasks' sums can leave equal values a tiny variance, so compare the values.
+        F.expr("min(distancia_km) < max(distancia_km) AS km_vary"),
+        F.expr("min(horas_voadas) < max(horas_voadas) AS hours_vary"),
     )
-    fits = moments.where(f"n_records >= {min_records} AND km_variance > 0")
-    return fits.withColumn("hours_per_km", F.expr("covariance / km_variance")).selectExpr(
+    fits = moments.where(f"n_records >= {min_records} AND km_vary")
+    slope = F.expr("IF(hours_vary, try_divide(covariance, km_variance), 0)")
+    return fits.withColumn("hours_per_km", slope).selectExpr(
         "id_empresa",
         "n_records",
         "mean_hours - hours_per_km * mean_km AS intercept_hours",
         "hours_per_km",
-        "try_divide(hours_per_km * covariance, hours_variance) AS r_squared",
+        "IF(hours_vary, try_divide(hours_per_km * covariance, hours_variance), NULL) AS r_squared",
     )
 
 

@@ -1,7 +1,8 @@
 """Forecasting each carrier's monthly passengers a year ahead.
 
 One carrier's months are too noisy to show a trend or a season. So the whole market is forecast, by
-medians over recent years that a slump does not distort, and each carrier gets its recent share.
+medians that a slump does not distort, and each carrier gets its share. Every earlier year counts,
+the recent ones most.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +13,7 @@ from aerostrata.plans.series import monthly_traffic
 from aerostrata.plans.staging import read_staged
 from aerostrata.sources.scratch import materialize
 
-_HISTORY_YEARS = 10
+_MARKET_HALF_LIFE_YEARS = 6
 _SHARE_HALF_LIFE_MONTHS = 12
 # The chance, before looking at its records, that a carrier has stopped flying.
 _PRIOR_EXIT = 0.05
@@ -24,8 +25,7 @@ def forecast_passengers(staged: DataFrame, year: int) -> DataFrame:
     ``actual`` gives the passengers recorded for the same months, for comparison.
     """
     first_month = year * 12
-    recent = staged.where(f"year(dt_referencia) BETWEEN {year - _HISTORY_YEARS} AND {year}")
-    traffic = materialize(monthly_traffic(recent))
+    traffic = materialize(monthly_traffic(staged.where(f"year(dt_referencia) <= {year}")))
     history = traffic.where(f"month < {first_month}")
     market = history.groupBy("month").agg(F.expr("sum(greatest(passageiros, 0)) AS market"))
 
@@ -55,22 +55,26 @@ def _market_forecast(market: DataFrame, year: int) -> DataFrame:
     year_before = Window.partitionBy("season").orderBy("ano").rangeBetween(-1, -1)
     compared = totalled.withColumn("total_before", F.max("total").over(year_before))
     last_total = f"max(total) FILTER (WHERE ano = {year - 1})"
-    growth = "coalesce(median(try_divide(total, total_before)), 1)"
+    weight = f"ceil(1000 * pow(0.5, ({year} - ano) / {_MARKET_HALF_LIFE_YEARS}))"
+    growth = f"coalesce(percentile(try_divide(total, total_before), 0.5, {weight}), 1)"
+    season = f"percentile(try_divide(market, total), 0.5, {weight})"
     return compared.groupBy(F.expr(f"{year * 12} + season AS month")).agg(
-        F.expr(f"{last_total} * {growth} * median(try_divide(market, total)) AS expected_market")
+        F.expr(f"{last_total} * {growth} * {season} AS expected_market")
     )
 
 
 def _carrier_shares(history: DataFrame, first_month: int) -> DataFrame:
     """Give each carrier its recent market share, discounted if it seems to have stopped flying."""
     recency = F.expr(f"pow(0.5, ({first_month} - month) / {_SHARE_HALF_LIFE_MONTHS})")
+    step = 0.5 ** (1 / _SHARE_HALF_LIFE_MONTHS)
+    all_months = f"(max(recency) - min(recency) * {step}) / {1 - step}"
     carriers = (
         history.withColumn("recency", recency)
         .groupBy("id_empresa")
         .agg(
             F.expr("sum(recency * greatest(passageiros, 0)) AS own"),
             F.expr("sum(recency * market) AS market"),
-            F.expr("count(*) / (max(month) - min(month) + 1) AS reporting_rate"),
+            F.expr(f"try_divide(sum(recency), {all_months}) AS reporting_rate"),
             F.expr(f"{first_month - 1} - max(month) AS months_silent"),
         )
     )

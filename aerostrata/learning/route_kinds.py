@@ -38,7 +38,7 @@ def segment_routes(silver: DataFrame, kinds: int = 6, seed: int = 7) -> DataFram
     if not coordinates:
         return routes.withColumn("cluster", F.lit(0))
     points = routes.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=0.02, predictionCol="cluster").fit(points)
+    model = KMeans(k=kinds, seed=seed, maxIter=1_000, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -27,9 +27,9 @@ def airport_markets(staged: DataFrame) -> DataFrame:
 
     The airports of a community exchange more passengers than their sizes predict, as a region's
     hubs and spokes do. Communities are merged into markets until, in each, ``internal_passageiros``
-    exceeds the ``external_passageiros`` to and from the rest of the network. Where trunk routes tie
-    all regions together that leaves one large market, and the communities tell more. A group is
-    named after one of its airports.
+    exceeds the ``external_passageiros`` to and from the rest of the network. A community for which
+    that already holds, as its own two totals show, stays a market of its own wherever the others
+    can do without it. A group is named after one of its airports.
     """
     legs = staged.where(LINKS_AIRPORTS).selectExpr(*AIRPORT_PAIR, "passageiros")
     pairs = legs.groupBy("airport_a", "airport_b").sum("passageiros").toDF("a", "b", "weight")
@@ -40,8 +40,14 @@ def airport_markets(staged: DataFrame) -> DataFrame:
         "market_id", "internal_passageiros", "external_passageiros"
     )
     placed = markets.members.toDF("community_id", "market_id").join(traffic, "market_id")
-    airports = communities.members.toDF("id_aerodromo", "community_id").join(placed, "community_id")
-    return airports.select("id_aerodromo", "community_id", *traffic.columns)
+    own = node_weights(communities.edges).toDF(
+        "community_id", "community_internal_passageiros", "community_external_passageiros"
+    )
+    described = placed.join(own, "community_id")
+    airports = communities.members.toDF("id_aerodromo", "community_id")
+    return airports.join(described, "community_id").select(
+        "id_aerodromo", *own.columns, *traffic.columns
+    )
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

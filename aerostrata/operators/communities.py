@@ -7,14 +7,20 @@ join their pick do so, and the edges are totalled over the merged nodes.
 """
 
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.operators.joins import lookup
 from aerostrata.session import run_together, shuffles_sized_for
 from aerostrata.sources.scratch import materialize
 
+_GAINS = "gain > 0 AND is_smaller"
+# Moving single nodes ends after this many turns in a row that add less than that to modularity.
+_IDLE_TURNS, _LEAST_GAIN = 2, 1e-3
+
 
 class Grouping(NamedTuple):
     """Each ``node`` with its ``group``, named after one member, and the graph of the groups."""
@@ -26,14 +32,26 @@ class Grouping(NamedTuple):
 def modular_communities(edges: DataFrame) -> Grouping:
     """Merge nodes until no two groups are linked more than their degrees predict.
 
-    Smaller nodes join larger ones, so a hub gathers all of its spokes in one pass.
+    Smaller nodes join larger ones, so a hub gathers all of its spokes in one pass. Merging cannot
+    undo an early choice, so single nodes then move for as long as that raises modularity, and the
+    groups that result are merged once more.
     """
-    return _contract(edges, "gain > 0 AND is_smaller")
+    with shuffles_sized_for(edges):
+        moved = _move_nodes(edges, _contract(edges, _GAINS))
+    merged = _contract(moved.edges, _GAINS)
+    members = _relabel(moved.members, "group", merged.members).select("node", "group")
+    return Grouping(members, merged.edges)
 
 
 def self_contained_groups(edges: DataFrame) -> Grouping:
-    """Merge nodes until each group has more weight inside it than on its edges to the others."""
-    return _contract(edges, "internal <= external")
+    """Merge nodes until each group has more weight inside it than on its edges to the others.
+
+    Groups that fall short join each other first. One that has no such neighbour left joins, where
+    it can, a group that stays self-contained with it.
+    """
+    falls_short = "3 * dst_internal <= dst_degree"
+    holds_with_it = "3 * (internal + dst_internal + weight) > degree + dst_degree"
+    return _contract(edges, "internal <= external", prefer=f"{falls_short}, {holds_with_it}")
 
 
 def node_weights(edges: DataFrame) -> DataFrame:
@@ -44,12 +62,53 @@ def node_weights(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, wants_to_join: str) -> Grouping:
+def _move_nodes(edges: DataFrame, grouping: Grouping) -> Grouping:
+    """Let half of the nodes at a time go to their best group, keeping each turn that pays."""
+    (volume,) = edges.select(F.sum("weight")).first()
+    degrees = materialize(edges.groupBy("src").agg(F.expr("double(sum(weight)) AS degree")))
+    best, idle_turns = _modularity(grouping.edges, volume), 0
+    for turn in count():
+        members = materialize(_best_groups(edges, degrees, grouping, volume, turn))
+        ends = _relabel(_relabel(edges, "src", members), "dst", members)
+        between = materialize(ends.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        modularity = _modularity(between, volume)
+        idle_turns = idle_turns + 1 if modularity < best + _LEAST_GAIN else 0
+        if modularity > best:
+            best, grouping = modularity, Grouping(members, between)
+        if idle_turns == _IDLE_TURNS:
+            # The node that a group was named after may have left it.
+            return _merge(grouping, grouping.members.groupBy("group").agg(F.min("node")))
+
+
+def _best_groups(
+    edges: DataFrame, degrees: DataFrame, grouping: Grouping, volume: int | None, turn: int
+) -> DataFrame:
+    """Return ``node, group`` after the nodes whose turn it is have chosen. Ties stay put."""
+    home = grouping.members.toDF("src", "home")
+    movers = edges.where(f"src != dst AND pmod(xxhash64(src, {turn // 2}), 2) = {turn % 2}")
+    staying = home.selectExpr("src", "home AS dst", "0 AS weight")
+    offers = _relabel(movers, "dst", grouping.members).unionByName(staying)
+    sizes = grouping.edges.groupBy("dst").agg(F.sum("weight").alias("size"))
+    options = offers.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    options = lookup(options, sizes, ["dst"]).join(degrees, "src").join(home, "src")
+    gain = F.col("weight") - F.expr("degree * (size - IF(dst = home, degree, 0))") / F.lit(volume)
+    choice = F.max(F.struct(gain, F.col("dst") == F.col("home"), "dst"))["dst"]
+    return options.groupBy(F.col("src").alias("node")).agg(choice.alias("group"))
+
+
+def _modularity(between: DataFrame, volume: int | None) -> float:
+    inside = 2 * F.col("internal") / F.lit(volume)
+    share = inside + F.col("external") / F.lit(volume)
+    return node_weights(between).select(F.sum(inside - share * share)).first()[0] or 0.0
+
+
+def _contract(edges: DataFrame, wants_to_join: str, prefer: str = "true") -> Grouping:
     (volume,) = edges.select(F.sum("weight")).first()
     members = edges.selectExpr("src AS node", "src AS group").distinct()
     with shuffles_sized_for(edges):
         while True:
-            wishes = materialize(_picks(edges, volume).where(wants_to_join).select("src", "dst"))
+            picks = _picks(edges, volume, prefer)
+            wishes = materialize(picks.where(wants_to_join).select("src", "dst"))
             if wishes.isEmpty():
                 return Grouping(members, edges)
             members, edges = _merge(Grouping(members, edges), _granted(wishes))
@@ -64,20 +123,22 @@ def _merge(before: Grouping, moves: DataFrame) -> Grouping:
     return Grouping(*run_together(moves.sparkSession, *writes))
 
 
-def _picks(edges: DataFrame, volume: int | None) -> DataFrame:
+def _picks(edges: DataFrame, volume: int | None, prefer: str) -> DataFrame:
     """Give each ``src`` its best ``dst`` and the ``gain``: their weight above the expected one.
 
-    Ties go by a hash. By id, the picks along a chain would all point one way and block each other.
+    Neighbours that meet the conditions ``prefer`` come first. Ties go by a hash: by id, the picks
+    along a chain would all point one way and block each other.
     """
     nodes = node_weights(edges).withColumn("degree", F.expr("double(2 * internal + external)"))
+    hosts = nodes.selectExpr("node AS dst", "degree AS dst_degree", "internal AS dst_internal")
     candidates = (
         edges.where("src != dst")
         .join(nodes.withColumnRenamed("node", "src"), "src")
-        .join(nodes.selectExpr("node AS dst", "degree AS dst_degree"), "dst")
+        .join(hosts, "dst")
         .withColumn("gain", F.col("weight") - F.expr("degree * dst_degree") / F.lit(volume))
     )
     best = candidates.groupBy("src", "degree", "internal", "external").agg(
-        F.expr("max(struct(gain, xxhash64(dst) AS lot, dst, dst_degree)) AS pick")
+        F.expr(f"max(struct({prefer}, gain, xxhash64(dst) AS lot, dst, dst_degree)) AS pick")
     )
     is_smaller = "IF(degree = pick.dst_degree, xxhash64(src) < pick.lot, degree < pick.dst_degree)"
     return best.selectExpr(

@@ -76,6 +76,13 @@ def test_forecast_continues_steady_growth_and_season(spark):
     assert values(rows, "forecast") == pytest.approx([16 * month for month in range(1, 13)])
 
 
+def test_forecast_learns_from_years_long_ago(spark):
+    flown = [(2001, 2, 10), (2002, 2, 30), (2023, 1, 100)]
+    history = [on(f"{year}-12-01", id_empresa=n, nr_passag_pagos=count) for year, n, count in flown]
+    december = forecast_passengers(staged(spark, *history), 2024).where("month(month_start) = 12")
+    assert values(december, "forecast") == pytest.approx([300])
+
+
 def test_closure_risk_beats_counting_records_without_seeing_the_future(spark, sample_dir):
     records, keys = read_staged(spark, sample_dir), ["id_empresa", *ROUTE]
     rows = closure_risks(records, 2023).sort(*keys).toPandas()
@@ -130,6 +137,15 @@ def test_flight_times_equal_a_least_squares_fit(spark):
     )
 
 
+def test_rounding_never_passes_for_a_spread_of_distances_or_hours(spark):
+    flights = spark.range(0, 10_007, 1, 4).selectExpr("id % 200 AS id_empresa", "id + 1D AS varied")
+    constant = "0.1D + id_empresa * 7.31D"
+    one_distance = flights.selectExpr("*", f"{constant} AS distancia_km", "varied AS horas_voadas")
+    equal_hours = flights.selectExpr("*", "varied AS distancia_km", f"{constant} AS horas_voadas")
+    assert fit_flight_times(one_distance).isEmpty()
+    assert values(fit_flight_times(equal_hours), "r_squared") == [None] * 200
+
+
 def test_planted_faults_are_flagged_with_their_reason(spark):
     chance = random.Random(9)
     ordinary = [

@@ -10,6 +10,7 @@ import pytest
 
 from aerostrata.network.airports import airport_communities, airport_markets, rank_airports
 from aerostrata.network.reach import reach_from_hubs, yearly_components
+from aerostrata.operators.communities import node_weights, self_contained_groups
 from aerostrata.operators.components import connected_components
 from aerostrata.sql_specs import expand_specs
 from tests.comparison import assert_rows, fetch
@@ -123,6 +124,16 @@ def test_communities_that_lose_most_passengers_share_a_market(spark):
     assert all(row.internal_passageiros > row.external_passageiros for row in airports)
 
 
+def test_a_group_that_keeps_its_passengers_is_not_swallowed_by_those_that_do_not(spark):
+    # Group 3 fits best with the small group 9, which keeps 30 against 20 and needs no partner.
+    links = [(1, 2, 100), (1, 3, 100), (2, 3, 100), (3, 9, 20)]
+    loops = [(1, 1, 300), (2, 2, 300), (3, 3, 300), (9, 9, 60)]
+    edges = [*links, *((b, a, weight) for a, b, weight in links), *loops]
+    markets = self_contained_groups(table(spark, "src long, dst long, weight long", edges))
+    traffic = values(node_weights(markets.edges), "internal", "external")
+    assert sorted(traffic) == [(30, 20), (750, 20)]
+
+
 def test_no_two_communities_of_the_sample_network_would_gain_from_merging(spark, rough_dir):
     airports = airport_communities(spark, rough_dir).collect()
     community = {row.id_aerodromo: row.community_id for row in airports}
