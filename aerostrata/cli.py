@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -15,15 +16,21 @@ from aerostrata.jobs.ledger import LedgeredIngest
 from aerostrata.jobs.loading import export_silver, import_silver
 from aerostrata.jobs.maintenance import compact_by_month
 from aerostrata.jobs.refresh import Refresh
+from aerostrata.jobs.reporting import write_reports
 from aerostrata.jobs.retention import superseded_versions
-from aerostrata.jobs.screening import load_screened
+from aerostrata.jobs.screening import screen_silver
 from aerostrata.jobs.upserts import MergeableSilver
 from aerostrata.plans.cleaning import latest_versions
 from aerostrata.quality.deliveries import validate_files
 from aerostrata.queries import find_queries
 from aerostrata.schemas import RAW_COLUMNS
 from aerostrata.session import build_session
-from aerostrata.sources.csv_files import CSV_FILES, read_csv_folder, stream_csv_folder
+from aerostrata.sources.csv_files import (
+    CSV_FILES,
+    read_csv_batch,
+    read_csv_folder,
+    stream_csv_files,
+)
 from aerostrata.sources.database import Database
 from aerostrata.sources.datasets import VersionedFolder, write_dataset
 from aerostrata.sources.deliveries import DeliveryFolder
@@ -50,31 +57,41 @@ def star(spark: SparkSession, config: PipelineConfig) -> None:
     build_star(config.warehouse(spark))
 
 
+def report(spark: SparkSession, config: PipelineConfig) -> None:
+    """Write the dashboard cards and business metrics from the published marts and star."""
+    for path in write_reports(config.warehouse(spark), config.reports_dir):
+        print(path)
+
+
 def merge(spark: SparkSession, config: PipelineConfig, batch_dir: str) -> None:
     """Merge a folder of raw CSV files with new and corrected records into the silver table."""
-    changes = latest_versions(read_csv_folder(spark, batch_dir), config.date_format)
-    batch = f"{batch_dir} at {datetime.now().isoformat()}"
+    changes = latest_versions(read_csv_folder(spark, batch_dir), config.date_formats)
+    batch = f"{datetime.now():%Y%m%dT%H%M%S.%f}"
     MergeableSilver(config.warehouse(spark).silver).merge(materialize(changes), batch)
 
 
 def screen(spark: SparkSession, config: PipelineConfig) -> None:
-    """Move the silver records that fail a check to a new version of the rejected table."""
-    warehouse = config.warehouse(spark)
-    load_screened(warehouse, warehouse.read_silver())
+    """Move the silver records that fail a check to the rejected table."""
+    screen_silver(config.warehouse(spark))
 
 
-def validate(spark: SparkSession, config: PipelineConfig) -> int:
+def validate(spark: SparkSession, config: PipelineConfig, output: str | None) -> int:
     """Show the raw files with another header, ragged records or unreadable numbers."""
     chunks = DeliveryFolder(spark, config.raw_dir, CSV_FILES).chunks()
-    faulty = materialize(validate_files(chunks).where("NOT loadable"))
-    faulty.show(_ROWS_SHOWN, truncate=False)
-    return 0 if faulty.isEmpty() else CHECKS_FAILED
+    verdicts = materialize(validate_files(chunks))
+    if output:
+        write_dataset(verdicts, output)
+    faulty = verdicts.where("NOT loadable")
+    faulty.orderBy("nm_arquivo").show(_ROWS_SHOWN, truncate=False)
+    n_faulty = faulty.count()
+    print(f"{n_faulty} of {verdicts.count()} files cannot be loaded")
+    return CHECKS_FAILED if n_faulty else 0
 
 
 def quarantine(spark: SparkSession, config: PipelineConfig) -> None:
     """Load the silver table from the raw files, setting unreadable records aside."""
     chunks = DeliveryFolder(spark, config.raw_dir, CSV_FILES).chunks()
-    records = load_with_quarantine(chunks, config.warehouse(spark).silver, config.date_format)
+    records = load_with_quarantine(chunks, config.warehouse(spark).silver, config.date_formats)
     records.groupBy("outcome").count().show()
 
 
@@ -85,8 +102,9 @@ def ingest(spark: SparkSession, config: PipelineConfig) -> None:
 
 def stream(spark: SparkSession, config: PipelineConfig, every: str | None) -> None:
     """Clean the raw files that have landed since the last run into a streamed silver table."""
-    raw = stream_csv_folder(spark, config.raw_dir, RAW_COLUMNS)
-    writer = append_to_silver(raw, f"{config.silver_dir}/streamed", config.date_format)
+    files = stream_csv_files(spark, config.raw_dir)
+    read = partial(read_csv_batch, columns=RAW_COLUMNS)
+    writer = append_to_silver(files, f"{config.silver_dir}/streamed", config.date_formats, read)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -95,7 +113,7 @@ def compact(spark: SparkSession, config: PipelineConfig) -> None:
     """Copy the daily dataset into a few verified files per month."""
     daily = VersionedFolder(spark, config.days_dir).read()
     months = compact_by_month(daily, VersionedFolder(spark, config.months_dir))
-    months.orderBy("month_start", ascending=False).show(_ROWS_SHOWN)
+    months.orderBy("month_start", ascending=False).show(months.count())
 
 
 def export(spark: SparkSession, config: PipelineConfig) -> None:
@@ -110,9 +128,9 @@ def pull(spark: SparkSession, config: PipelineConfig, table: str) -> None:
     import_silver(config.warehouse(spark), _database(config), table)
 
 
-def superseded(spark: SparkSession, config: PipelineConfig) -> None:
+def superseded(spark: SparkSession, config: PipelineConfig, stream_dirs: list[str]) -> None:
     """Print the folders of old versions that no table reads any more."""
-    for path in superseded_versions(spark, config):
+    for path in superseded_versions(spark, config, stream_dirs):
         print(path)
 
 
@@ -165,7 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     add_job(stream).add_argument("--every", help="keep running at this interval, as '5 minutes'")
     add_job(merge).add_argument("batch_dir", help="folder with the CSV files to merge")
     add_job(pull).add_argument("table", help="the database table, with its schema")
-    for job in (gold, star, screen, validate, quarantine, ingest, compact, export, superseded):
+    add_job(validate).add_argument("--output", help="new folder for the verdicts on all files")
+    add_job(superseded).add_argument("stream_dirs", nargs="*", help="output folders of streams")
+    for job in (gold, star, report, screen, quarantine, ingest, compact, export):
         add_job(job)
     run = add(query)
     run.add_argument("name", choices=find_queries(), metavar="name", help="as listed by 'queries'")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.hashing import row_hash
 from aerostrata.operators.checks import Relationship, missing_keys, null_cells, unaccepted_values
+from aerostrata.plans.cleaning import clean_flights, conformed_value
 from aerostrata.plans.marts import ROUTE_MART
 from aerostrata.plans.staging import read_staged, stage_flights
 from aerostrata.plans.star import FACTS, FOREIGN_KEYS
@@ -15,9 +16,16 @@ from aerostrata.quality.suite import (
     VALID_PERIODS,
 )
 from aerostrata.schemas import ROUTE
-from aerostrata.sources.tables import SILVER_FLIGHTS, read_table
+from aerostrata.sources.tables import RAW_FLIGHTS, SILVER_FLIGHTS, read_table
 
 _RECORD = ("id_basica", "id_empresa", "dt_referencia")
+# The traffic units that carriers file, and what each should equal.
+_TRAFFIC_UNITS = {
+    "nr_ask": "km_distancia * nr_assentos_ofertados",
+    "nr_rpk": f"km_distancia * {conformed_value('nr_passag_pagos')}",
+    "nr_atk": "km_distancia * kg_payload / 1000",
+    "nr_rtk": "km_distancia * kg_peso / 1000",
+}
 
 
 def null_rows(silver: DataFrame) -> DataFrame:
@@ -60,6 +68,29 @@ def repeated_ids(silver: DataFrame) -> DataFrame:
     return ids.where("n_records > 1")
 
 
+def misfiled_traffic_units(
+    cleaned: DataFrame, allowance: float = 1.0, relative_allowance: float = 0.01
+) -> DataFrame:
+    """List each filed seat-, passenger- or tonne-kilometre figure that its own record contradicts.
+
+    A figure may differ from distance times load by the sum of both allowances. Nulls pass.
+    """
+    units = ", ".join(f"'{name}', {name}, {value}" for name, value in _TRAFFIC_UNITS.items())
+    compared = cleaned.selectExpr(
+        *_RECORD, f"stack({len(_TRAFFIC_UNITS)}, {units}) AS (column_name, filed, expected)"
+    )
+    tolerated = allowance + relative_allowance * F.abs("expected")
+    return compared.where(F.abs(F.col("filed") - F.col("expected")) > tolerated)
+
+
+def check_filed_traffic_units(
+    spark: SparkSession, data_dir: str, allowance: float = 1.0, relative_allowance: float = 0.01
+) -> DataFrame:
+    """The filed traffic units that disagree with their record's load and distance."""
+    cleaned = clean_flights(read_table(spark, data_dir, RAW_FLIGHTS))
+    return misfiled_traffic_units(cleaned, allowance, relative_allowance)
+
+
 def check_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver and staging records that fail a not-null check."""
     return null_rows(read_table(spark, data_dir, SILVER_FLIGHTS))

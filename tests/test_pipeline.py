@@ -11,15 +11,16 @@ from aerostrata.cli import CHECKS_FAILED, main
 from aerostrata.config import PipelineConfig
 from aerostrata.jobs.dictionary import data_dictionary
 from aerostrata.jobs.gold import build_gold, build_marts, released_mart
-from aerostrata.jobs.refresh import Refresh
+from aerostrata.jobs.refresh import Refresh, database_totals
 from aerostrata.jobs.retention import superseded_versions
-from aerostrata.jobs.screening import REJECTED_TABLE
+from aerostrata.jobs.screening import REJECTED_TABLE, screen_silver
 from aerostrata.jobs.warehouse import SILVER_TABLE
 from aerostrata.plans.marts import CARRIER_MART, ROUTE_MART
 from aerostrata.sources.database import embedded_database
 from aerostrata.sources.datasets import VersionedFolder
 from aerostrata.sources.tables import SchemaError
-from tests.records import BREAKDOWN, breaking, csv_text, silver, values
+from tests.comparison import assert_rows
+from tests.records import BREAKDOWN, breaking, csv_text, leg, silver, values
 
 
 def deliver(config, name, *changes):
@@ -63,6 +64,9 @@ def test_dictionary_describes_every_published_column(spark, warehouse):
     assert all(entry.description for entry in entries.values())
     month = ("staging", 19, "mes", "int", "Month as reported", "not_null, accepted_values", 2, 1)
     assert tuple(entries["staging", "mes"]) == month
+    assert entries["staging", "passageiros"].checks == "not_null, negative_passengers"
+    assert entries["route_mart", "total_voos"].checks == "not_null, invalid_routes"
+    assert entries["route_mart", "distancia_media_km"].checks == "invalid_routes"
 
 
 def test_a_second_refresh_only_adds_a_profile_row(spark, config, warehouse):
@@ -126,6 +130,22 @@ def test_screening_lets_the_sound_records_through_to_dashboards(spark, config, w
     assert values(released_mart(warehouse, CARRIER_MART), "registros") == [2]
 
 
+def test_screening_spares_passing_routes_and_keeps_earlier_rejects(spark, warehouse):
+    records = [
+        {"id_basica": "sound"},
+        {"id_basica": "no distance, but its route has", "km_distancia": None},
+        leg(1, 2, id_basica="faulty", nm_empresa=None),
+        leg(1, 2, id_basica="left alone on its route", km_distancia=None),
+    ]
+    warehouse.silver.replace_table(SILVER_TABLE, silver(spark, *records))
+    for _ in range(2):
+        screen_silver(warehouse)
+    assert_rows(warehouse.read_silver(), values(silver(spark, *records[:2])))
+    rejected = dict(values(warehouse.silver.read(REJECTED_TABLE), "id_basica", "fault"))
+    assert rejected == {"faulty": "missing_carrier_name", "left alone on its route": "not_flown"}
+    assert build_gold(warehouse).passed
+
+
 @pytest.fixture
 def config_file(spark, config, tmp_path):
     folders = [f"{key} = '{path}'" for key, path in asdict(config).items() if key.endswith("_dir")]
@@ -154,6 +174,35 @@ def test_every_job_runs_from_the_command_line(spark, config, config_file, capsys
     assert capsys.readouterr().out == f"{config.output_dir}/gold/check_results/v00000001\n"
 
 
+def test_one_refresh_ends_in_the_database_even_if_a_check_fails(spark, config, config_file):
+    deliver(config, "1.csv", {"nr_passag_pagos": "2.5"}, {"dt_referencia": "n/d"})
+    assert [main(["refresh", config_file]) for _ in range(2)] == [CHECKS_FAILED] * 2
+    marts = [(mart, 2024, 1, 1, 2, 500.0) for mart in ("carrier_mart", "route_mart")]
+    totals = database_totals(spark, PipelineConfig.from_toml(config_file).database)
+    assert_rows(totals, [("silver", 2024, 2, 2, 102, 1000.0), *marts])
+
+
+def test_reports_come_from_the_published_tables_and_leave_them_alone(
+    spark, config, config_file, warehouse
+):
+    warehouse.silver.replace_table(SILVER_TABLE, silver(spark, {}, {}))
+    assert [main([job, config_file]) for job in ("gold", "star")] == [0, 0]
+    warehouse.silver.replace_table(SILVER_TABLE, silver(spark))
+    locations = list(map(warehouse.gold.location, warehouse.gold.tables()))
+    assert main(["report", config_file]) == 0
+    assert list(map(warehouse.gold.location, warehouse.gold.tables())) == locations
+    assert len(list(Path(config.reports_dir).iterdir())) == 8
+    quarters = VersionedFolder(spark, f"{config.reports_dir}/metric_passengers_by_quarter")
+    assert values(quarters.read()) == [(2024, 1, 200)]
+
+
+def test_validation_can_write_its_verdict_on_every_file(spark, config, config_file, tmp_path):
+    for number in range(60):
+        deliver(config, f"{number}.csv", {"nr_voo": "12A" if number else "12"})
+    assert main(["validate", config_file, "--output", f"{tmp_path}/verdicts"]) == CHECKS_FAILED
+    assert sorted(values(spark.read.parquet(f"{tmp_path}/verdicts"), "loadable")) == [0] * 59 + [1]
+
+
 def test_corrections_are_merged_from_the_command_line(spark, config, config_file, warehouse):
     warehouse.silver.replace_table(SILVER_TABLE, silver(spark, {}, {}, {"id_basica": "r2"}))
     deliver(config, "late.csv", {"nr_passag_pagos": "7"}, {"id_basica": "r3", "nm_empresa": None})
