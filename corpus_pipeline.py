@@ -51,6 +51,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The column ``folder`` tells where the files are.
     """
     stored_order = (
+        F.length(F.input_file_name()).alias("digits"),
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("row"),
