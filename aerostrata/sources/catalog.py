@@ -11,7 +11,7 @@ from aerostrata.sources.datasets import VersionedFolder
 from aerostrata.sources.folders import Folder
 from aerostrata.sources.tables import SchemaError
 
-_NEXT = "__next"
+_NEXT, _DRAFT = "__next", "__draft"
 
 
 class Namespace:
@@ -118,9 +118,14 @@ class Namespace:
         # The catalog removes a managed table's files with it, so such a table is never touched.
         if exists and self._table_type(table) != "EXTERNAL":
             raise SchemaError(f"{name} is a view or a managed table; drop it first")
-        if not exists:
+        if not exists and "{" in path:
+            # Given a pattern at creation, a Hive metastore would make a folder of that name.
+            for place in (self.root, path):
+                self.attach(table + _DRAFT, place, schema)
+            self.spark.sql(f"ALTER TABLE {self.qualify(table + _DRAFT)} RENAME TO {name}")
+        elif not exists:
             source = "USING parquet OPTIONS (recursiveFileLookup true)"
-            clauses = f"{location} {_comment(glossary.TABLES.get(table.removesuffix(_NEXT)))}"
+            clauses = f"{location} {_comment(glossary.TABLES.get(table.partition('__')[0]))}"
             self.spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) {source} {clauses}")
         elif self._has_schema(table, schema):
             self.spark.sql(f"ALTER TABLE {name} SET {location}")
