@@ -45,7 +45,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     join = join_null_safe if null_safe else _join
-    if data_bytes(table) <= _broadcast_limit(rows.sparkSession):
+    if fits_broadcast(table):
         return join(rows, F.broadcast(table), keys, how)
 
     pieces = _pieces_per_key(rows, keys)
@@ -55,6 +55,11 @@ def lookup(
     return join(dealt, copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, and tell whether it is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return data_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+
 def data_bytes(rows: DataFrame) -> int:
     """Measure the uncompressed size of a table: eight bytes per value, plus its text."""
     sizes = sum(_value_bytes(F.struct("*"), rows.schema), F.lit(0).cast("bigint"))

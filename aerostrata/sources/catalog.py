@@ -118,7 +118,7 @@ class Namespace:
         # The catalog removes a managed table's files with it, so such a table is never touched.
         if exists and self._table_type(table) != "EXTERNAL":
             raise SchemaError(f"{name} is a view or a managed table; drop it first")
-        if not exists and "{" in path:
+        if not exists and "{" in path.removeprefix(self.root):
             # Given a pattern at creation, a Hive metastore would make a folder of that name.
             for place in (self.root, path):
                 self.attach(table + _DRAFT, place, schema)

@@ -81,6 +81,16 @@ def test_a_merge_stopped_at_any_statement_shows_old_or_new_rows(spark, warehouse
     assert Counter(values(warehouse.read_silver())) == new
 
 
+def test_a_merge_stopped_before_its_switch_is_not_lost_to_the_next(spark, warehouse):
+    stored, first = MergeableSilver(warehouse.silver), silver(spark, {"id_basica": "first"})
+    stored.replace(silver(spark, {}))
+    with stopping_after(spark, 2):
+        stored.merge(first, "first")
+    stored.merge(silver(spark, {"id_basica": "second"}), "second")
+    stored.merge(first, "first")
+    assert sorted(values(warehouse.read_silver(), "id_basica")) == ["first", "r1", "second"]
+
+
 def test_the_first_merge_after_a_load_leaves_other_months_alone(spark, warehouse):
     load_silver(warehouse, clean_flights(raw(spark, {}, {"dt_referencia": "2024-4-1"})))
     files = set(warehouse.read_silver().inputFiles())
