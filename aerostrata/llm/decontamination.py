@@ -7,20 +7,18 @@ only hints: each is verified on the words around it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.llm.bloom import likely_matches
 from aerostrata.llm.frames import store, whole_text
 from aerostrata.operators.joins import lookup
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Texts are handled in stretches of this many words, so no row is as large as a long text.
 _STRETCH = 256
-# The Bloom filter of benchmark seeds has at most this many 64-bit cells, however many they are.
-_FILTER_CELLS = 1 << 21
 
 
 def _places(mask: str) -> list[int]:
@@ -64,11 +62,8 @@ def find_overlaps(
     items = benchmark.select("item_id", _words().alias("words"))
     items = items.withColumn("item_words", F.size("words"))
     wanted = store(_with_context(_seeds(items, rule), rule, "item_place", "item_context"))
-    cells = wanted.groupBy(_cell().alias("cell")).agg(F.bit_or(_bits()).alias("cell_bits"))
-
     texts = documents.select("doc_id", _text_key().alias("text_key"), _words().alias("words"))
-    may_match = (_cell() == F.col("cell")) & (F.col("cell_bits").bitwiseAND(_bits()) == _bits())
-    promising = _seeds(texts, rule).join(F.broadcast(cells), may_match, "left_semi")
+    promising = likely_matches(_seeds(texts, rule), wanted, "seed")
     hits = lookup(store(_with_context(promising, rule, "place", "context")), wanted, ["seed"])
 
     aligned = _verified(hits, rule).withColumn("shift", F.col("place") - F.col("item_place"))
@@ -160,15 +155,6 @@ def _with_context(seeds: DataFrame, rule: OverlapRule, place: str, context: str)
     return located.drop("stretch", "offset", "words")
 
 
-def _cell() -> Column:
-    return F.col("seed").bitwiseAND(_FILTER_CELLS - 1)
-
-
-def _bits() -> Column:
-    bits = (F.expr(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))") for at in (32, 40, 48, 56))
-    return reduce(Column.bitwiseOR, bits)
-
-
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """Add the ``first`` and ``last`` equal word, from the seed, of each window that qualifies."""
     reach = _reach(rule)

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.llm.bloom import likely_matches
 from aerostrata.llm.frames import (
     bounds_of,
     id_and_text,
@@ -70,8 +71,9 @@ def group_near_duplicates(
 
     stars = store(_stars(originals))
     edges = store(stars.selectExpr("centre AS a", "doc_id AS b").distinct())
-    ends = edges.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = store(_full_sets(texts.join(ends, "doc_id", "left_semi").distinct(), similarity))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    compared = likely_matches(texts, ends, "doc_id").join(ends.distinct(), "doc_id", "left_semi")
+    sets = store(_full_sets(compared.distinct(), similarity))
     components = _components(_confirmed(edges, sets, similarity))
 
     unsettled = store(sets.join(_unsettled(stars, components), "doc_id"))
@@ -174,7 +176,8 @@ def _stars(originals: DataFrame) -> DataFrame:
         F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")
     )
     centres = store(extremes.where("centre < last").drop("last"))
-    return lookup(members, centres, ["bucket"]).where("doc_id != centre")
+    accompanied = store(likely_matches(members, centres, "bucket"))
+    return lookup(accompanied, centres, ["bucket"]).where("doc_id != centre")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
