@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.llm.bloom import likely_matches
+from aerostrata.llm.components import smallest_reachable
 from aerostrata.llm.frames import (
     bounds_of,
     id_and_text,
@@ -31,7 +32,6 @@ from aerostrata.llm.frames import (
     store,
 )
 from aerostrata.llm.words import Words, combine, mix
-from aerostrata.operators.components import connected_components
 from aerostrata.operators.joins import lookup
 
 
@@ -74,12 +74,12 @@ def group_near_duplicates(
     ends = edges.select(F.explode(F.array("a", "b")).alias("doc_id"))
     compared = likely_matches(texts, ends, "doc_id").join(ends.distinct(), "doc_id", "left_semi")
     sets = store(_full_sets(compared.distinct(), similarity))
-    components = _components(_confirmed(edges, sets, similarity))
+    components = smallest_reachable(_confirmed(edges, sets, similarity))
 
     unsettled = store(sets.join(_unsettled(stars, components), "doc_id"))
     late_links = _confirmed(_prefix_candidates(unsettled, similarity), sets, similarity)
     if not late_links.isEmpty():
-        components = _components(late_links.union(components))
+        components = smallest_reachable(late_links.union(components.select("component", "doc_id")))
 
     component = F.coalesce("component", "doc_id").alias("component")
     classes = originals.join(components, "doc_id", "left").select("set_id", component)
@@ -191,10 +191,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return store(both.where(similar).select("a", "b"))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return store(connected_components(links, []).selectExpr("node AS doc_id", "component"))
-
-
 def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
     """Return ``doc_id, component`` for the members of the buckets that may hide another link."""
     labelled = stars.drop("centre").join(components, "doc_id", "left")
