@@ -1,22 +1,40 @@
-"""Discarding, before any shuffle, nearly all rows that a join would not match."""
+"""Joins that concern few of a large table's rows, and so should not shuffle all of it.
+
+What they broadcast is a Bloom filter of bounded size, as a table of its occupied cells. It lets
+about one unmatched row in a hundred through at five million keys, and more beyond that.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.operators.joins import fits_broadcast, join_null_safe, lookup
+
 # The filter has at most this many 64-bit cells, however many keys there are.
-_CELLS = 1 << 21
+_CELLS = 1 << 20
 
 
 def likely_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Keep all ``rows`` whose ``key`` column has a value that occurs in ``keys``, and few others.
+    """Keep all ``rows`` whose ``key`` column has a value that ``keys`` has, and few others."""
+    return _probe(rows, keys, key, "left_semi")
+
 
-    What is broadcast is a Bloom filter of bounded size, as a table of its occupied cells. It lets
-    about one other row in a hundred through at ten million keys, and more beyond that.
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Make a ``left`` or ``left_anti`` join with a stored ``table``, matching null with null.
+
+    If the table is too large to broadcast, ``rows`` is read twice and only its likely matches are
+    shuffled.
     """
+    if fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), [key], how)
+    matched = lookup(likely_matches(rows, table, key), table, [key], how, null_safe=True)
+    return matched.unionByName(_probe(rows, table, key, "left_anti"), allowMissingColumns=True)
+
+
+def _probe(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     hashed = f"xxhash64({key})"
     cell = F.expr(f"{hashed} & {_CELLS - 1}")
     chosen = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (32, 40, 48, 56))
     bits = F.expr(" | ".join(chosen))
     cells = keys.groupBy(cell.alias("bloom_cell")).agg(F.bit_or(bits).alias("bloom_bits"))
     is_set = (cell == cells["bloom_cell"]) & (cells["bloom_bits"].bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(cells), is_set, "left_semi")
+    return rows.join(F.broadcast(cells), is_set, how)

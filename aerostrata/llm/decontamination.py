@@ -1,8 +1,8 @@
 """Finding benchmark passages in training text with spaced seeds. DataFrame operations only.
 
-A seed hashes the words under the ones of a mask and ignores those under its zeros (Ma, Tromp and Li,
-2002), so it survives changed words where a plain n-gram would not. Seeds that both sides have are
-only hints: each is verified on the words around it.
+A seed hashes the words under the ones of a mask and ignores those under its zeros (Ma, Tromp and
+Li, 2002), so it survives changed words where a plain n-gram would not. Seeds that both sides have
+are only hints: each is verified on the words around it.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from itertools import combinations, starmap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.llm.bloom import likely_matches
+from aerostrata.llm.bloom import likely_matches, sparse_lookup
 from aerostrata.llm.frames import store, whole_text
 from aerostrata.operators.joins import lookup
 
@@ -30,8 +30,8 @@ class OverlapRule:
     """Two texts overlap where ``window`` aligned words differ in at most ``substitutions``.
 
     Words are runs of letters and digits, in lower case. A place beyond the end of a text counts as
-    a difference. A benchmark item too short to qualify overlaps where it occurs whole, provided that
-    one of the ``masks`` fits in it.
+    a difference. A benchmark item too short to qualify overlaps where it occurs whole, provided
+    that one of the ``masks`` fits in it.
     """
 
     window: int = 13
@@ -54,10 +54,10 @@ def find_overlaps(
 ) -> DataFrame:
     """Return every alignment in which a document overlaps an ``item_id, text`` of ``benchmark``.
 
-    The columns are ``doc_id, text_key, item_id, start, end, item_start, item_words``: the document's
-    words ``start:end`` line up with the item's from ``item_start``. ``text_key`` tells apart the
-    different texts of rows that share an id or lack one. No overlap that ``rule`` allows is missed.
-    Null and empty texts overlap nothing, and repeated rows are reported once.
+    The columns are ``doc_id, text_key, item_id, start, end, item_start, item_words``: the
+    document's words ``start:end`` line up with the item's from ``item_start``. ``text_key`` tells
+    apart the different texts of rows that share an id or lack one. No overlap that ``rule`` allows
+    is missed. Null and empty texts overlap nothing, and repeated rows are reported once.
     """
     items = benchmark.select("item_id", _words().alias("words"))
     items = items.withColumn("item_words", F.size("words"))
@@ -103,7 +103,7 @@ def drop_contaminated(
     """Keep the documents that overlap no benchmark item, with all their columns."""
     found = store(find_overlaps(documents, benchmark, rule).select("text_key").distinct())
     rows = documents.select(F.struct("*").alias("document"), _text_key().alias("text_key"))
-    return lookup(rows, found, ["text_key"], "left_anti").select("document.*")
+    return sparse_lookup(rows, found, "text_key", "left_anti").select("document.*")
 
 
 def _words() -> Column:
@@ -123,12 +123,9 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     """Give a row for each mask wherever it fits: its ``seed``, and ``stretch, offset, words``."""
     reach, words = _reach(rule), F.col("words")
     blanks = F.array_repeat(F.lit(None).cast("string"), rule.window)
-    whole = texts.withColumns(
-        {
-            "starts": F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(_STRETCH)),
-            "padded": F.concat(F.slice(blanks, 1, reach), words, blanks),
-        }
-    ).drop("words")
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(_STRETCH))
+    padded = F.concat(F.slice(blanks, 1, reach), words, blanks)
+    whole = texts.withColumns({"starts": starts, "padded": padded}).drop("words")
 
     def stretch(start: Column) -> Column:
         with_margins = F.slice("padded", start + 1, reach + _STRETCH + rule.window)

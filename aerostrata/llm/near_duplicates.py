@@ -2,8 +2,8 @@
 
 1. Each text is sketched by one-permutation hashing with optimal densification (Shrivastava, 2017),
    and documents with the same set of shingles are represented by one of them.
-2. Each band of a sketch names a bucket. The smallest id in a bucket is the centre of a star, and only
-   the star's edges are candidates, so a bucket of n documents costs n - 1 comparisons.
+2. Each band of a sketch names a bucket. The smallest id in a bucket is the centre of a star, and
+   only the star's edges are candidates, so a bucket of n documents costs n - 1 comparisons.
 3. A star can leave members apart that resemble each other but not its centre. Those buckets are
    settled exactly, by prefix filtering (Xiao, Wang, Lin and Yu, 2008), so no bucket is ever capped.
 
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.llm.bloom import likely_matches
+from aerostrata.llm.bloom import likely_matches, sparse_lookup
 from aerostrata.llm.components import smallest_reachable
 from aerostrata.llm.frames import (
     bounds_of,
@@ -40,8 +40,8 @@ class Similarity:
     """Documents are linked if their sets share at least ``min_percent`` of their union.
 
     A set holds the distinct runs of ``shingle_words`` words, with A-Z in lower case; a text with
-    fewer words has one shingle of them all. A pair of similarity s shares no bucket with probability
-    about ``(1 - s ** band_rows) ** bands``: by default 5 in a million at the threshold.
+    fewer words has one shingle of them all. A pair of similarity s shares no bucket with
+    probability about ``(1 - s ** band_rows) ** bands``: by default 5 in a million at the threshold.
     """
 
     shingle_words: int = 5
@@ -95,12 +95,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     groups = group_near_duplicates(documents, similarity)
     dropped = store(groups.where("NOT kept").select("doc_id").distinct())
-    rows = documents.select("doc_id", F.struct("*").alias("document"))
-    return lookup(rows, dropped, ["doc_id"], "left_anti").select("document.*")
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
+    return sparse_lookup(rows, dropped, "doc_id", "left_anti").select("document.*")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return each text's distinct shingle hashes in ascending order, and the bounds between them."""
+    """Return each text's distinct shingle hashes, sorted, and the bounds between the texts."""
     hashes, owners, _ = Words.of(pc.ascii_lower(texts)).windows(shingle_words, keep_short=True)
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     for start, end in pairwise(bounds.tolist()):
@@ -233,9 +233,8 @@ def _prefix_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.min("size").alias("least_size"),
     )
-    seekers = lookup(prefixes, store(lists_of_shingle), ["shingle"]).where(
-        (F.col("component") != F.col("largest")) & similarity.allows(left, size, F.col("least_size"))
-    )
+    outsiders = lookup(prefixes, store(lists_of_shingle), ["shingle"]).where("component != largest")
+    seekers = outsiders.where(similarity.allows(left, size, F.col("least_size")))
     others = seekers.selectExpr(
         "shingle", "doc_id AS a", "component AS own", "size AS own_size", "left AS own_left"
     )

@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.llm.bloom import sparse_lookup
 from aerostrata.llm.frames import id_and_text, store
 from aerostrata.llm.trigram_queries import ANY_TEXT, Query, trigram_query
-from aerostrata.operators.joins import lookup
 
 # Texts are indexed in stretches of this many bytes, so no row is as large as a long text.
 _STRETCH = 4096
@@ -79,7 +79,7 @@ def find_secrets(
         postings = trigram_postings(documents, trigrams)
     if trigrams:
         candidates = store(_candidates(postings, queries, trigrams))
-        texts = lookup(texts, candidates, ["doc_id"], "left", null_safe=True)
+        texts = sparse_lookup(texts, candidates, "doc_id", "left")
 
     found = []
     for number, (rule, query) in enumerate(zip(rules, queries)):

@@ -3,8 +3,8 @@
 A dataset is a folder of three Parquet tables, all written through Spark's commit protocol:
 
 - ``shards``: one row per document, in order, and one file per shard: ``shard``, ``doc_id``,
-  ``offset`` (the tokens before it in its shard), ``n_tokens``, and the ``control`` and ``data`` bytes
-  of its tokens' ranks. Parquet keeps the two kinds of bytes in separate streams.
+  ``offset`` (the tokens before it in its shard), ``n_tokens``, and the ``control`` and ``data``
+  bytes of its tokens' ranks. Parquet keeps the two kinds of bytes in separate streams.
 - ``ranks``: ``rank, token_id, count`` for every token that occurs, the most frequent first.
 - ``manifest``: ``shard, shard_start`` (the tokens before the shard). It is written last.
 """

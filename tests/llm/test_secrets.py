@@ -16,6 +16,7 @@ from aerostrata.llm.secrets import (
     trigram_postings,
 )
 from aerostrata.llm.trigram_queries import ANY_TEXT, Query, trigram_query
+from aerostrata.session import session_settings
 from tests.comparison import assert_rows
 from tests.llm.texts import by_id, data_folder, documents, sha256
 
@@ -103,7 +104,9 @@ def test_a_stored_index_serves_new_rules_and_decides_where_they_run(spark):
     assert_rows(spans, [(0, "ticket", 2, 7), (1, "pin", 4, 8)])
 
 
-def test_rows_without_an_own_id_are_verified_on_their_own_text(spark):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_rows_without_an_own_id_are_verified_on_their_own_text(spark, broadcast_bytes):
     rows = documents(spark, ["token=abcdef", "clean"] * 2, ids=[None, None, 1, 1])
-    counts = find_secrets(rows).selectExpr("doc_id", "size(spans)")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        counts = find_secrets(rows).selectExpr("doc_id", "size(spans)")
     assert_rows(counts, [(None, 1), (None, 0), (1, 1), (1, 0)])
