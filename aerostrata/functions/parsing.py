@@ -48,9 +48,10 @@ def nearest_int(number: str) -> str:
     return _or_fail(f"try_cast(rint({number}) AS int)", number, "int")
 
 
-def lenient_date(text: str, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> str:
+def lenient_date(text: str, date_formats: str | Sequence[str] = DEFAULT_DATE_FORMATS) -> str:
     """Read the whole ``text`` in the first format that makes it a real date, or else give null."""
-    return f"coalesce({', '.join(_date_in(text, one) for one in date_formats)})"
+    formats = [date_formats] if isinstance(date_formats, str) else date_formats
+    return f"coalesce({', '.join(_date_in(text, one) for one in formats)})"
 
 
 def matching_date_format(text: str, date_formats: Sequence[str]) -> str:

@@ -114,8 +114,8 @@ class VersionedFolder:
 
     def has_batch(self, batch: str | None) -> bool:
         """Tell whether a complete version notes ``batch`` as what led to it."""
-        named = (version for version in self._versions() if version["batch"] == batch)
-        return bool(batch) and any(map(self._is_complete, named))
+        versions = self._versions() if batch else ()
+        return any(version["batch"] == batch and self._is_complete(version) for version in versions)
 
     def latest(self) -> str | None:
         """Return the path of the newest complete version, if there is one."""
