@@ -60,8 +60,9 @@ def group_near_duplicates(
     """Return ``doc_id, n_shingles, component_id, kept`` for every input row.
 
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. A
-    null text or one without words is linked with nothing. Rows that share an id are one document
-    with the links of all their texts. A row without an id has no component and is kept.
+    null text or one without words is linked with nothing. Repeated rows get the same result, and
+    different texts under one id can connect their groups. A row without an id has no component and
+    is kept.
     """
     texts = id_and_text(documents)
     sketches = store(_sketch(texts, similarity))
@@ -91,12 +92,18 @@ def group_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    Of rows with the same id and text at most one stays. Rows without an id all stay.
     """
-    groups = group_near_duplicates(documents, similarity)
-    dropped = store(groups.where("NOT kept").select("doc_id").distinct())
-    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
-    return sparse_lookup(rows, dropped, "doc_id", "left_anti").select("document.*")
+    groups = group_near_duplicates(documents, similarity).where("doc_id IS NOT NULL")
+    verdicts = groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+    affected = store(verdicts.where("NOT kept OR n > 1"))
+    rows = id_and_text(documents, F.struct("*").alias("document"))
+    kept = sparse_lookup(rows, affected.select("doc_id"), "doc_id", "left_anti")
+    repeated = affected.where("kept").select("doc_id")
+    if not repeated.isEmpty():
+        repeats = lookup(rows, repeated, ["doc_id"], "left_semi")
+        kept = kept.unionByName(repeats.dropDuplicates(["doc_id", "text"]))
+    return kept.select("document.*")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

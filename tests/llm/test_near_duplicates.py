@@ -96,7 +96,7 @@ def test_large_groups_cost_a_linear_number_of_comparisons(spark, monkeypatch):
 
 def test_dropping_keeps_all_columns_and_rows_that_cannot_be_linked(spark):
     text = prose(1, 40)
-    rows = documents(spark, [text, text, text, text, "", "", None], ids=[2, 3, 3, None, 4, 5, 6])
+    rows = documents(spark, [*[text] * 5, "", "", None], ids=[2, 2, 3, 3, None, 4, 5, 6])
     rows = with_clashing_columns(rows)
     kept = drop_near_duplicates(rows)
     assert kept.dtypes == rows.dtypes
