@@ -3,8 +3,8 @@
 Each stage takes the session, what the stage before it kept, and the data folder that holds the
 ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given,
 whatever those are called, and an empty table passes through all of them. A null text counts as an
-empty one, which the mix leaves out if the classifier has not. Rows that repeat an id, or lack one,
-are never duplicates of each other.
+empty one, which the mix leaves out if the classifier has not. Of repeated rows one survives the
+deduplication, and a row without an id is nobody's duplicate.
 """
 
 from pyspark.sql import DataFrame, SparkSession
