@@ -59,6 +59,11 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._path)
 
+    def remove_temporary(self) -> None:
+        """Remove the folder early if :meth:`create_temporary` made it, and otherwise not at all."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def touch(self, name: str) -> None:
         """Leave an empty marker file, if there is none yet."""
         self._fs.createNewFile(self._path_type(self._path, name))

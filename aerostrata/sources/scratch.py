@@ -1,7 +1,8 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aerostrata.session import tuned
 from aerostrata.sources.folders import Folder
 
+_STEPS: ContextVar[list[Folder]] = ContextVar("steps")
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below the shared one that ``spark.checkpoint.dir`` points to."""
@@ -24,13 +27,31 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_dir(spark, "step")
-    Folder(spark, folder).create_temporary()
+    step = Folder(spark, folder)
+    step.create_temporary()
+    _STEPS.get([]).append(step)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     with tuned(spark):
         writer.partitionBy(*partition_by).parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def without_leftovers(
+    build: Callable[[], DataFrame], keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Store a result with ``keep``, and remove the steps that ``build`` materialized on the way."""
+    steps: list[Folder] = []
+    token = _STEPS.set(steps)
+    try:
+        rows = build()
+    finally:
+        _STEPS.reset(token)
+    result = keep(rows)
+    for step in steps:
+        step.remove_temporary()
+    return result
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -18,7 +18,7 @@ from aerostrata.sources.daily import append_days, write_days
 from aerostrata.sources.database import Database, embedded_database
 from aerostrata.sources.datasets import VersionedFolder, append_once, read_dataset
 from aerostrata.sources.folders import Folder
-from aerostrata.sources.scratch import materialize
+from aerostrata.sources.scratch import materialize, without_leftovers
 from aerostrata.sources.tables import SchemaError
 from tests.comparison import assert_rows
 from tests.records import BREAKDOWN, breaking, on, silver, stopping_after, table, values
@@ -188,6 +188,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_the_steps_of_a_stored_result_are_removed(spark, tmp_path):
+    earlier, steps = materialize(spark.range(3)), []
+    result = without_leftovers(lambda: steps.append(materialize(earlier)) or steps[0])
+    assert earlier.count() == result.count() == 3
+    assert not any(Path(file.removeprefix("file:")).exists() for file in steps[0].inputFiles())
+    Folder(spark, str(tmp_path)).remove_temporary()
+    assert tmp_path.exists()
+
+
 def test_tuning_respects_the_sessions_own_values_and_is_undone(spark):
     own, free = "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
     with session_settings(spark, {own: 5}), tuned(spark, {own: 6, free: 7}):
