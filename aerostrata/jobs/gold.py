@@ -15,7 +15,7 @@ from aerostrata.plans.star import (
     FACTS,
     FOREIGN_KEYS,
     describe_facts,
-    dimension_mentions,
+    dimension_entries,
     dimension_tables,
     fact_table,
 )
@@ -151,7 +151,7 @@ def build_star(warehouse: Warehouse) -> DataFrame:
     staged = publish_staging(warehouse)
 
     def replace_dimensions() -> None:
-        tables = dimension_tables(materialize(dimension_mentions(staged))).items()
+        tables = dimension_tables(materialize(dimension_entries(staged))).items()
         run_together(warehouse.spark, *(partial(gold.replace_table, *item) for item in tables))
 
     run_together(

@@ -55,9 +55,10 @@ def stage_flights(silver: DataFrame) -> DataFrame:
     return silver.where(IS_USABLE).selectExpr(*_PROJECTION)
 
 
-def staged_record() -> str:
-    """Return the SQL text that stages a silver record as a struct, null if it is dropped."""
-    return f"IF({IS_USABLE}, struct({', '.join(_PROJECTION)}), NULL)"
+def staged_or_null() -> list[str]:
+    """Return the SQL text of the staged columns, all null for a record that staging drops."""
+    parts = (column.rpartition(" AS ") for column in _PROJECTION)
+    return [f"IF({IS_USABLE}, {value or name}, NULL) AS {name}" for value, _, name in parts]
 
 
 def staging_query(silver_table: str) -> str:

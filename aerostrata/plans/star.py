@@ -24,7 +24,7 @@ _DATE_ID = "year(dt_referencia) * 10000L + month(dt_referencia) * 100 + day(dt_r
 
 def star_tables(staged: DataFrame) -> dict[str, DataFrame]:
     """Derive the four tables, by name, from staged records."""
-    return {FACTS: fact_table(staged), **dimension_tables(dimension_mentions(staged))}
+    return {FACTS: fact_table(staged), **dimension_tables(dimension_entries(staged))}
 
 
 def fact_table(staged: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def fact_table(staged: DataFrame) -> DataFrame:
     )
 
 
-def dimension_mentions(staged: DataFrame) -> DataFrame:
-    """Reduce staged records, in one scan, to the distinct ``dimension, id, spelling`` in them."""
+def dimension_entries(staged: DataFrame) -> DataFrame:
+    """Reduce staged records, in one scan, to each ``dimension, id`` and its greatest spelling."""
     mentions = staged.selectExpr(
         f"""stack(4,
             '{DATES}', {_DATE_ID}, string(NULL),
@@ -48,16 +48,18 @@ def dimension_mentions(staged: DataFrame) -> DataFrame:
             '{AIRPORTS}', bigint(id_aerodromo_destino), nm_regiao_destino
         ) AS (dimension, id, spelling)"""
     )
-    return mentions.where("id IS NOT NULL").distinct()
+    # Spark sorts its input to find the maximum of text, so first hash it down to the spellings.
+    spellings = mentions.where("id IS NOT NULL").groupBy(mentions.columns).count()
+    ids = spellings.where("count > 0").groupBy("dimension", "id")
+    return ids.agg(F.max("spelling").alias("spelling"))
 
 
-def dimension_tables(mentions: DataFrame) -> dict[str, DataFrame]:
-    """Derive the three dimensions, by name, from :func:`dimension_mentions`.
+def dimension_tables(entries: DataFrame) -> dict[str, DataFrame]:
+    """Derive the three dimensions, by name, from :func:`dimension_entries`.
 
     A dimension has one row per id, with the greatest of its spellings, so that a join never
     multiplies facts. Year and quarter come from the date, not from the reported columns.
     """
-    entries = mentions.groupBy("dimension", "id").agg(F.max("spelling").alias("spelling"))
     quarter = "int((pmod(id, 10000) div 100 + 2) div 3) AS trimestre"
     columns = {
         DATES: ("id AS data_id", "int(floor(id / 10000)) AS ano", quarter),

@@ -9,7 +9,7 @@ from aerostrata.plans.charts import chart_top_carriers
 from aerostrata.plans.cleaning import clean_flights, latest_record_versions
 from aerostrata.plans.marts import MARTS, ROUTE_MART
 from aerostrata.plans.staging import read_staged
-from aerostrata.quality import suite
+from aerostrata.quality.suite import quality_check_suite
 from aerostrata.queries import find_queries
 from aerostrata.session import session_settings
 from aerostrata.sources.tables import RAW_FLIGHTS, read_table
@@ -36,13 +36,11 @@ def test_no_forced_broadcast_cross_join_or_python(spark, rough_dir, query):
     assert not re.search("Broadcast|CartesianProduct|Python|InArrow|InPandas|collect_list", plan)
 
 
-def test_the_check_suite_scans_silver_three_times(spark, rough_dir, monkeypatch):
-    plans, store = [], suite.materialize
-    monkeypatch.setattr(suite, "materialize", lambda df: plans.append(plan_of(df)) or store(df))
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
-        report = suite.quality_check_suite(spark, rough_dir)
-        plans.append(plan_of(report))
-    assert "".join(plans).count("voos_silver.parquet") == 3 and report.count() == 31
+def test_the_check_suite_scans_silver_three_times(spark, rough_dir):
+    report = quality_check_suite(spark, rough_dir)
+    assert len(report.collect()) == 31
+    executed, _ = plan_of(report).split("== Initial Plan ==")
+    assert executed.count("FileScan") == 3
 
 
 def test_cleaning_and_staging_do_not_shuffle(spark, rough_dir):
