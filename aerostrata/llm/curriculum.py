@@ -78,6 +78,8 @@ def place_documents(
     lanes = join_null_safe(lanes.withColumn("lane_start", lane_start), targets, ["source"])
     before_in_lane = _sum_before("size", Window.partitionBy("lane").orderBy(draw))
     middle = F.col("lane_start") + before_in_lane + F.col("size") / 2
+    # With a key of exactly the stored type, the window can reuse the shuffle of the join.
+    rows = rows.withColumn("lane", lane.cast(lanes.schema["lane"].dataType))
     placed = rows.join(lanes, "lane").withColumn("middle", middle)
 
     epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerostrata.llm.curriculum import place_documents, rotating_schedules, training_order
 from aerostrata.llm.queries import curriculum_mix
 from aerostrata.session import session_settings
+from tests.comparison import plan_of
 from tests.llm.texts import WORD, by_id
 from tests.records import table, values
 
@@ -85,6 +86,12 @@ def test_a_dominant_source_is_spread_over_all_tasks(spark):
     assert sum(loads) == 6_000 and max(loads) < 1_500
 
 
+def test_documents_are_shuffled_once_to_be_placed(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(place(spark, [("a", 1)], {"a": [1, 1]}))
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_many_sources_get_their_schedules_in_turn(spark):
     names = [*sorted(f"{mark}{n}" for mark in "Zaé🛫" for n in range(50)), None]
     sources = table(spark, "source string", [(name,) for name in names * 2])
