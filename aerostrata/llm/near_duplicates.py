@@ -33,6 +33,7 @@ from aerostrata.llm.frames import (
 )
 from aerostrata.llm.words import Words, combine, mix
 from aerostrata.operators.joins import lookup
+from aerostrata.sources.scratch import without_leftovers
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,10 @@ def group_near_duplicates(
     different texts under one id can connect their groups. A row without an id has no component and
     is kept.
     """
-    texts = id_and_text(documents)
+    return without_leftovers(lambda: _groups(id_and_text(documents), similarity), keep=store)
+
+
+def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = store(_sketch(texts, similarity))
     linkable = sketches.where("set_id IS NOT NULL")
     first = F.min(F.struct("doc_id", "buckets")).alias("first")
