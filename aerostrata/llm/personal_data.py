@@ -1,25 +1,17 @@
 """Finding and masking personal data: exact patterns, and a span model for what they miss."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from aerostrata.llm.frames import id_and_text, map_chunks
-from aerostrata.llm.span_examples import TITLES, made_up_examples
-from aerostrata.llm.span_model import (
-    MAX_ENTITY_TOKENS,
-    TOKEN,
-    Entity,
-    SpanModel,
-    is_ip_address,
-    passes_luhn,
-)
+from aerostrata.llm.span_examples import made_up_examples
+from aerostrata.llm.span_features import is_ip_address, passes_luhn
+from aerostrata.llm.span_model import Entity, SpanModel
 
 
 def _digits(text: str) -> str:
@@ -45,11 +37,10 @@ _PATTERNS = {
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 
-# Every entity of the default model contains one of these, or directly follows one.
-ANCHORS = rf"[0-9@]+|\[at\]|(?:{'|'.join(TITLES)})[. ]"
-_CONTEXT_CHARS = 64
-# Long stretches are decoded in overlapping pieces, to bound the lattice.
-_PIECE_TOKENS, _OVERLAP_TOKENS = 512, 4 * MAX_ENTITY_TOKENS
+# Each of the patterns needs one of these characters.
+_DIGIT_OR_AT = re.compile("[0-9@]")
+# The model's arrays for this much text stay in the processor's cache.
+_CHUNK_BYTES = 1 << 17
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -63,45 +54,35 @@ def default_model(n_examples: int = 2_000) -> SpanModel:
     return SpanModel.fit(made_up_examples(n_examples))
 
 
-def find_personal_data(
-    documents: DataFrame, model: SpanModel | None = None, anchors: str = ANCHORS
-) -> DataFrame:
+def find_personal_data(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Return ``doc_id, pattern_spans, model_spans, masked`` for every input row.
 
     Spans are ``kind, start, end`` in code points, the end exclusive. ``pattern_spans`` has the
     leftmost non-overlapping e-mail addresses, IPv4 addresses, card numbers that pass the Luhn check
     and international phone numbers, by kind and then start. ``model_spans`` has, by start, what the
-    ``model`` finds beyond them. It decodes the text around every match of ``anchors``; the pattern
-    ``\\S+`` has it decode everything. In ``masked`` each span is replaced by its kind, as
-    ``<email>``.
+    ``model`` finds beyond them in the whole text. In ``masked`` each span is replaced by its kind,
+    as ``<email>``.
 
     Null and empty texts have no spans and are masked as the empty text. Each row is scanned alone,
     so null ids and repeated rows need no care.
     """
     model = model or default_model()
-    anchor = re.compile(anchors)
 
     def scan(chunk: pa.RecordBatch) -> dict:
-        texts = chunk["text"]
-        anchored = pc.match_substring_regex(texts, f"[0-9@]|{anchors}")
-        certain, learnt, masked = [[]] * len(chunk), [[]] * len(chunk), []
-        for row in np.flatnonzero(anchored):
-            text = texts[row].as_py()
-            certain[row] = pattern_entities(text)
-            learnt[row] = _beyond(model_entities(text, model, anchor), certain[row], len(text))
-            masked.append(_masked(text, certain[row] + learnt[row]))
-        return {
-            "pattern_spans": certain,
-            "model_spans": learnt,
-            "masked": pc.replace_with_mask(texts, anchored, pa.array(masked, texts.type)),
-        }
+        texts = chunk["text"].to_pylist()
+        certain = list(map(pattern_entities, texts))
+        learnt = list(map(_beyond, model.decode(texts), certain, map(len, texts)))
+        masked = [_masked(text, some + more) for text, some, more in zip(texts, certain, learnt)]
+        return {"pattern_spans": certain, "model_spans": learnt, "masked": masked}
 
     schema = f"doc_id long, pattern_spans {_SPANS}, model_spans {_SPANS}, masked string"
-    return map_chunks(id_and_text(documents), scan, schema)
+    return map_chunks(id_and_text(documents), scan, schema, chunk_bytes=_CHUNK_BYTES)
 
 
 def pattern_entities(text: str) -> list[Entity]:
     """Return the matches of the exact patterns that pass their checks, by kind and then start."""
+    if not _DIGIT_OR_AT.search(text):
+        return []
     return [
         Entity(kind, *match.span())
         for kind, (pattern, passes) in _PATTERNS.items()
@@ -111,38 +92,7 @@ def pattern_entities(text: str) -> list[Entity]:
     ]
 
 
-def model_entities(text: str, model: SpanModel, anchor: re.Pattern) -> Iterator[Entity]:
-    """Give the entities that ``model`` finds around the matches of ``anchor``, in order."""
-    for start, end in _surroundings(text, anchor):
-        tokens, resume = TOKEN.finditer(text, start, end), start
-        piece = list(islice(tokens, _PIECE_TOKENS))
-        while piece:
-            more = list(islice(tokens, _PIECE_TOKENS - _OVERLAP_TOKENS))
-            handover = piece[-_OVERLAP_TOKENS // 2].start() if more else end
-            for entity in model.decode(piece):
-                if resume <= entity.start < handover:
-                    resume = entity.end
-                    yield entity
-            piece, resume = more and piece[-_OVERLAP_TOKENS:] + more, max(resume, handover)
-
-
-def _surroundings(text: str, anchor: re.Pattern) -> list[list[int]]:
-    """Return the stretches near anchors, merged, and ending at spaces where there are any."""
-    stretches: list[list[int]] = []
-    for match in anchor.finditer(text):
-        start, end = max(match.start() - _CONTEXT_CHARS, 0), match.end() + _CONTEXT_CHARS
-        if start:
-            start = max(start, text.find(" ", start, match.start()))
-        if end < len(text) and (space := text.rfind(" ", match.end(), end)) > 0:
-            end = space
-        if stretches and start <= stretches[-1][1]:
-            stretches[-1][1] = max(end, stretches[-1][1])
-        else:
-            stretches.append([start, end])
-    return stretches
-
-
-def _beyond(entities: Iterator[Entity], known: Sequence[Entity], size: int) -> list[Entity]:
+def _beyond(entities: Sequence[Entity], known: Sequence[Entity], size: int) -> list[Entity]:
     covered = np.zeros(size, bool)
     for entity in known:
         covered[entity.start : entity.end] = True

@@ -1,15 +1,16 @@
 """Made-up sentences with marked personal data, from which the default span model learns.
 
 In a format, ``#`` is a digit, ``^`` a capital, ``~`` a made-up word, ``%`` a number up to 255 and
-``&`` a hexadecimal digit. Nothing here belongs to a real person.
+``&`` a hexadecimal digit, or ``?`` in upper case. Nothing here belongs to a real person.
 """
 
 import random
 import string
 
-from aerostrata.llm.span_model import Entity, passes_luhn
+from aerostrata.llm.span_features import passes_luhn
+from aerostrata.llm.span_model import Entity
 
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
+_TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
 
 # For each kind: words that may announce it, and its formats.
 _ENTITIES = {
@@ -40,14 +41,14 @@ _ENTITIES = {
     ),
     "account": (
         ("", "", "account", "IBAN:"),
-        ("################", "^^####################", "^^## #### #### #### #### ##"),
+        ("#" * 16, "#### #### #### ####", "^^" + "#" * 20, "^^## #### #### #### #### ##"),
     ),
     "ssn": (("", "SSN:", "social security number"), ("###-##-####",)),
     "address": (
         ("", "at", "address:", "lives at"),
         ("## ^~ Street", "### ^~ Avenue", "#### ^~ ^~ Road", "# ^~ Lane", "### ^~ Drive"),
     ),
-    "name": ((*TITLES, *(f"{title}." for title in TITLES)), ("^~", "^~ ^~", "^~ ^~")),
+    "name": ((*_TITLES, *(f"{title}." for title in _TITLES)), ("^~", "^~ ^~", "^~ ^~")),
 }
 # Look-alikes that are no personal data.
 _DECOYS = (
@@ -56,10 +57,14 @@ _DECOYS = (
     *("version #.#.#", "Version #.#", "^^ ^^-^^ #.#", "+##", "## ## ##", "#### #### ####"),
     *("3##.%.4##.%", "#.#.#.#.#", "## ^~", "# ^~ ^~", "^~ ^~", "@~", "ISBN 978-#-###-#####-#"),
     *('~ = "' + "&" * 40 + '"', "&" * 32, "~.com/~", "~_#", "$ ###.##", "page ##", "^##"),
+    *("~-~", "^~-~-~", "~/~", "~.~", "~_~", "~:~", "~'s", "^~^~^~", "^.^.", "https://~.~/~/~-~"),
+    *("~(~, ~)", "<~>~</~>", "[~]", "~ ~ ~ ~ ~ ~ ~ ~", "^~ ^~ ^~ ^~ ^~", "^^^ ^^ ^^^^ ^^^"),
+    *('^^^ = "' + "?" * 40 + '"', "?" * 12),
 )
 _SYLLABLES = ("an", "ber", "ch", "do", "el", "fi", "ga", "ho", "in", "ju", "lo", "mé", "ñ", "st")
 _COMMON_WORDS = ("the", "of", "and", "to", "in", "is", "at", "from", "with", "de", "la", "und")
-_ENDINGS = ("",) * 14 + (",", ",", ".", ".", ";", "!!", " |", "***", ")")
+_ENDINGS = ("",) * 14 + (",", ",", ".", ".", ";", " |", ")")
+_SIGNS = f"{string.punctuation}«»—…©"
 
 
 def made_up_examples(count: int, seed: int = 0) -> list[tuple[str, list[Entity]]]:
@@ -78,17 +83,24 @@ def made_up_examples(count: int, seed: int = 0) -> list[tuple[str, list[Entity]]
                 value = _value(kind, chance.choice(formats), chance)
                 entities.append(Entity(kind, len(text), len(text) + len(value)))
                 text += value + ("," if kind == "name" and chance.random() < 0.5 else "")
-            text += f"{chance.choice(_ENDINGS)} {_filler(chance)}"
+            text += f"{_ending(chance)} {_filler(chance)}"
         examples.append((text.rstrip(), entities))
     return examples
 
 
 def _filler(chance: random.Random) -> str:
     forms = [chance.choice(("~", "~", "^~", "^^^", chance.choice(_COMMON_WORDS))) for _ in range(3)]
-    words = [_filled(form, chance) + chance.choice(_ENDINGS) for form in forms]
+    words = [_filled(form, chance) + _ending(chance) for form in forms]
     return "".join(f"{word} " for word in words[: chance.choice((0, 1, 2, 2, 3, 3))])
 
 
+def _ending(chance: random.Random) -> str:
+    """Return what follows a word: mostly nothing or a pause, and now and then a run of any sign."""
+    if chance.random() < 0.15:
+        return chance.choice(("", "", " ")) + chance.choice(_SIGNS) * chance.choice((1, 2, 3, 3, 9))
+    return chance.choice(_ENDINGS)
+
+
 def _value(kind: str, form: str, chance: random.Random) -> str:
     """Fill a format so that card numbers, and no account numbers, have a valid check digit."""
     while True:
@@ -105,5 +117,6 @@ def _filled(form: str, chance: random.Random) -> str:
         "~": lambda: "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4))),
         "%": lambda: str(chance.randrange(256)),
         "&": lambda: chance.choice("0123456789abcdef"),
+        "?": lambda: chance.choice("0123456789ABCDEF"),
     }
     return "".join(fillers[mark]() if mark in fillers else mark for mark in form)

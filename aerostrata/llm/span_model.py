@@ -3,26 +3,27 @@
 A text is cut into segments: single tokens outside any entity, and entities of a bounded number of
 tokens. Features see a whole segment, so they can ask for its shape, its digit count or its
 checksum, and one dynamic programme chooses the boundaries and the kinds together.
+
+Every segment of every text is scored. The programme then skips those that score less than leaving
+their tokens outside, whatever their neighbours are, which cannot change the best segmentation.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+
+from aerostrata.llm.span_features import MAX_ENTITY_TOKENS, Tokens
 
-MAX_ENTITY_TOKENS = 8
-# Letters and digits with the punctuation inside them, a spelt-out sign, or one other character.
-TOKEN = re.compile(r"[^\W_]++(?:[._%+@:/-]{1,2}[^\W_]++)*+|\[at]|\[dot]|\S")
-_SHAPES = (
-    (re.compile(r"[^\W\d_A-Z]+"), "a"),
-    (re.compile("[A-Z]+"), "A"),
-    (re.compile(r"\d"), "9"),
-)
-_DIGIT_RUN = re.compile("9+")
+_WIDTHS = range(1, MAX_ENTITY_TOKENS + 1)
 # Rarer features share one weight with those never seen.
 _MIN_FEATURE_COUNT = 4
+# Segments are scored for this many first tokens at a time, which affects only the memory needed.
+_TOKENS_PER_STEP = 1 << 15
 
 
 class Entity(NamedTuple):
@@ -33,20 +34,23 @@ class Entity(NamedTuple):
     end: int
 
 
-class _Lattice(NamedTuple):
-    """All segments of ``tokens``: their first token, their width and their features' numbers."""
+class Segment(NamedTuple):
+    """The tokens ``first:end`` as an entity, and what that adds to the score if it stands alone."""
 
-    tokens: list[re.Match]
-    firsts: np.ndarray
-    widths: np.ndarray
-    features: np.ndarray
+    first: int
+    end: int
+    kind: int
+    gain: float
 
 
 class SpanModel(NamedTuple):
-    """Weights per feature and kind, and per pair of neighbouring kinds. Kind 0 is "outside"."""
+    """Weights per feature and kind, and per pair of neighbouring kinds. Kind 0 is "outside".
+
+    The first row of ``weights`` is for unknown features, and the others follow ``features``.
+    """
 
     kinds: tuple[str, ...]
-    feature_numbers: dict[str, int]
+    features: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -59,73 +63,121 @@ class SpanModel(NamedTuple):
         Each entity must consist of one to ``MAX_ENTITY_TOKENS`` whole tokens.
         """
         kinds = ("", *sorted({entity.kind for _, entities in examples for entity in entities}))
-        texts = [list(TOKEN.finditer(text)) for text, _ in examples]
-        seen = Counter(name for text in texts for *_, names in _segments(text) for name in names)
-        common = (name for name, count in seen.items() if count >= _MIN_FEATURE_COUNT)
-        numbers = {name: number for number, name in enumerate(["rare", *common])}
-        lattices = [_lattice(text, numbers) for text in texts]
-        parameters = np.zeros((len(numbers) + len(kinds), len(kinds)))
-        model = cls(kinds, numbers, parameters[: len(numbers)], parameters[len(numbers) :])
+        tokens = Tokens([text for text, _ in examples])
+        hashes, possible = _lattice(tokens)
+        seen, counts = np.unique(hashes[possible], return_counts=True)
+        features = pd.Index(seen[counts >= _MIN_FEATURE_COUNT])
+        numbers = features.get_indexer(hashes.ravel()).reshape(hashes.shape) + 1
+        lessons = [
+            (slice(*own), list(_labelled_path(tokens, number, examples[number][1], kinds)))
+            for number, own in enumerate(pairwise(tokens.bounds))
+        ]
+
+        parameters = np.zeros((1 + len(features) + len(kinds), len(kinds)))
+        weights, transitions = np.split(parameters, [-len(kinds)])
         squares = np.full_like(parameters, 0.1)
-        transition_rows = len(numbers) + np.arange(len(kinds))
-        for lattice, (_, entities) in [*zip(lattices, examples)] * epochs:
-            segments, moves = model._surprise(lattice, entities)
-            rows, places = np.unique(lattice.features, return_inverse=True)
+        transition_rows = len(weights) + np.arange(len(kinds))
+        for own, path in lessons * epochs:
+            scores = weights[numbers[own]].sum(axis=2)
+            scores[~possible[own], 1:] = scores[:, 1:, 0] = -np.inf
+            segments, moves = _surprise(scores, transitions, path)
+            rows, places = np.unique(numbers[own], return_inverse=True)
             gradient = np.zeros((len(rows), len(kinds)))
-            np.add.at(gradient, places.reshape(lattice.features.shape), segments[:, None])
+            np.add.at(gradient, places.reshape(numbers[own].shape), segments[:, :, None])
             rows, gradient = np.append(rows, transition_rows), np.vstack([gradient, moves])
             squares[rows] += gradient**2
             parameters[rows] += rate * gradient / np.sqrt(squares[rows])
-        return model
-
-    def decode(self, tokens: list[re.Match]) -> list[Entity]:
-        """Return the entities of the best segmentation of consecutive ``TOKEN`` matches."""
-        scores = self._scores(_lattice(tokens, self.feature_numbers))
-        return [
-            Entity(self.kinds[kind], tokens[first].start(), tokens[end - 1].end())
-            for first, end, kind in best_segments(scores, self.transitions)
-            if kind
-        ]
+        return cls(kinds, features, weights.astype(np.float32), transitions.astype(np.float32))
 
-    def _scores(self, lattice: _Lattice) -> np.ndarray:
-        scores = np.full((len(lattice.tokens), MAX_ENTITY_TOKENS, len(self.kinds)), -np.inf)
-        scores[lattice.firsts, lattice.widths - 1] = self.weights[lattice.features].sum(axis=1)
-        scores[:, 1:, 0] = -np.inf
-        return scores
-
-    def _surprise(self, lattice: _Lattice, entities: Sequence[Entity]) -> tuple[np.ndarray, ...]:
-        """Return observed less expected use of each segment and kind, and of each transition."""
-        segments, moves = segment_marginals(self._scores(lattice), self.transitions)
-        ends = {token.end(): number for number, token in enumerate(lattice.tokens, 1)}
-        starting = {entity.start: entity for entity in entities}
-        first = previous = 0
-        while first < len(lattice.tokens):
-            end, kind = first + 1, 0
-            if entity := starting.get(lattice.tokens[first].start()):
-                end, kind = ends[entity.end], self.kinds.index(entity.kind)
-            segments[first, end - first - 1, kind] -= 1
-            moves[previous, kind] -= 1
-            first, previous = end, kind
-        return -segments[lattice.firsts, lattice.widths - 1], -moves
-
-
-def best_segments(scores: np.ndarray, transitions: np.ndarray) -> list[tuple[int, int, int]]:
-    """Return the best ``first, end, kind`` segments, given ``scores[first, width - 1, kind]``."""
-    size, max_width, n_kinds = scores.shape
-    best = np.full((size + max_width + 1, n_kinds), -np.inf)
-    best[0, 0] = 0
-    first_of = np.zeros(best.shape, int)
-    for first in range(size):
-        reached = (best[first, :, None] + transitions).max(axis=0) + scores[first]
-        ends = slice(first + 1, first + 1 + max_width)
-        first_of[ends][reached > best[ends]] = first
-        np.maximum(best[ends], reached, out=best[ends])
-    segments, end, kind = [], size, best[size].argmax()
-    while end:
-        first = first_of[end, kind]
-        segments.append((int(first), int(end), int(kind)))
-        end, kind = first, (best[first] + transitions[:, kind]).argmax()
-    return segments[::-1]
+    def decode(self, texts: Sequence[str]) -> list[list[Entity]]:
+        """Return the entities of the best segmentation of each whole text, in order."""
+        tokens = Tokens(texts)
+        found: list[list[Entity]] = [[] for _ in texts]
+
+        def text_of(segment: Segment) -> int:
+            return tokens.bounds.searchsorted(segment.first, "right") - 1
+
+        for text, candidates in groupby(self._candidates(tokens), text_of):
+            for first, end, kind, _ in best_segments(candidates, self.transitions):
+                edges = (tokens.starts[first], tokens.ends[end - 1]) - tokens.offsets[text]
+                found[text].append(Entity(self.kinds[kind], *edges.tolist()))
+        return found
+
+    def scores(self, tokens: Tokens, start: int, stop: int) -> np.ndarray:
+        """Return ``scores[first - start, width - 1, kind]`` for the first tokens ``start:stop``.
+
+        Text has few distinct shapes, so the features of whole spans are weighed once per shape.
+        """
+        firsts = np.arange(start, stop)
+        opening = self._weigh(tokens.opening_features(firsts))
+        closing = self._weigh(tokens.closing_features(np.arange(start, stop + MAX_ENTITY_TOKENS)))
+        scores = np.empty((MAX_ENTITY_TOKENS, *opening.shape), opening.dtype)
+        keys = np.zeros(len(firsts), np.uint64)
+        for width, own in zip(_WIDTHS, scores):
+            keys = tokens.longer_keys(keys, start + width - 1)
+            codes, distinct = pd.factorize(keys)
+            samples = np.empty(len(distinct), np.intp)
+            samples[codes] = firsts
+            inner = self._weigh(tokens.inner_features(samples, width))
+            inner[1:, ~tokens.within_one_text(samples, width)] = -np.inf
+            if width > 1:
+                inner[0] = -np.inf
+            inner.take(codes, axis=1, out=own, mode="clip")
+            own += opening
+            own += closing[:, width - 1 : width - 1 + len(firsts)]
+        return scores.transpose(2, 0, 1)
+
+    def _candidates(self, tokens: Tokens) -> Iterator[Segment]:
+        for start in range(1, tokens.bounds[-1], _TOKENS_PER_STEP):
+            stop = min(start + _TOKENS_PER_STEP, tokens.bounds[-1])
+            scores = self.scores(tokens, start, stop + MAX_ENTITY_TOKENS - 1)
+            for first, end, kind, gain in promising_segments(scores, self.transitions):
+                if start + first < stop:
+                    yield Segment(start + first, start + end, kind, gain)
+
+    def _weigh(self, features: np.ndarray) -> np.ndarray:
+        """Total the weights of each column of ``features``, with one row per kind."""
+        numbers = self.features.get_indexer(features.ravel()).reshape(features.shape) + 1
+        return np.ascontiguousarray(self.weights.take(numbers, axis=0).sum(axis=0).T)
+
+
+def promising_segments(scores: np.ndarray, transitions: np.ndarray) -> list[Segment]:
+    """Return, in order, the entities that could gain anything between their best neighbours."""
+    bonuses, stay = _neighbour_bonuses(transitions), transitions[0, 0]
+    alone = transitions[0] + transitions[:, 0] - stay
+    needed = -(alone + bonuses.max(axis=0) + bonuses.max(axis=1))
+    needed[0] = np.inf
+    segments, outside = [], np.zeros(len(scores) + 1, scores.dtype)
+    for width in range(1, min(scores.shape[:2]) + 1):
+        outside = outside[:-1] + (scores[width - 1 :, 0, 0] + stay)
+        margins = scores[: len(outside), width - 1].T - outside
+        kinds, firsts = np.divmod(np.flatnonzero(margins > needed[:, None]), len(outside))
+        columns = (firsts, firsts + width, kinds, margins[kinds, firsts] + alone[kinds])
+        segments += map(Segment, *(column.tolist() for column in columns))
+    return sorted(segments)
+
+
+def best_segments(candidates: Iterable[Segment], transitions: np.ndarray) -> list[Segment]:
+    """Choose those of the ordered ``candidates`` that gain the most without overlapping.
+
+    A path is its total gain, its last segment, and the path before that segment.
+    """
+    bonuses, total = _neighbour_bonuses(transitions).tolist(), itemgetter(0)
+    finished, ending = (0.0, None, None), defaultdict(list)
+    for segment in candidates:
+        for end in [end for end in ending if end < segment.first]:
+            finished = max(finished, *ending.pop(end), key=total)
+        choices = [(finished[0], finished)]
+        for path in ending.get(segment.first, ()):
+            choices.append((path[0] + bonuses[path[1].kind][segment.kind], path))
+        gain, before = max(choices, key=total)
+        ending[segment.end].append((gain + segment.gain, segment, before))
+    path = max([finished, *(path for paths in ending.values() for path in paths)], key=total)
+    chosen = []
+    while path[1]:
+        _, segment, path = path
+        chosen.append(segment)
+    return chosen[::-1]
 
 
 def segment_marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -147,67 +199,47 @@ def segment_marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.n
     return np.exp(entering + onwards), np.exp(moves).sum(axis=0)
 
 
-def passes_luhn(digits: str) -> bool:
-    """Tell whether a string of digits ends in its Luhn check digit."""
-    values = [int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits))]
-    return sum(value // 10 + value % 10 for value in values) % 10 == 0
-
-
-def is_ip_address(text: str) -> bool:
-    """Tell whether ``text`` is four numbers up to 255 between points; leading zeros are allowed."""
-    parts = text.split(".")
-    return len(parts) == 4 and all(
-        part.isascii() and part.isdigit() and int(part.lstrip("0")[:4] or 0) <= 255
-        for part in parts
-    )
-
-
-def _lattice(tokens: list[re.Match], numbers: dict[str, int]) -> _Lattice:
-    firsts, widths, names = zip(*_segments(tokens))
-    features = [[numbers.get(name, 0) for name in row] for row in names]
-    return _Lattice(tokens, np.array(firsts), np.array(widths), np.array(features))
-
-
-def _segments(tokens: list[re.Match]) -> Iterator[tuple[int, int, tuple[str, ...]]]:
-    """Give the first token, the width and the feature names of every possible segment."""
-    texts = [token[0] for token in tokens]
-    exact_shapes = [_shape(text) for text in texts]
-    shapes = [*(_DIGIT_RUN.sub("9", shape) for shape in exact_shapes), ""]
-    token_digits = ["".join(filter(str.isdecimal, text)) for text in texts]
-    words = [*(text.lower() for text in texts), ""]
-    gaps = ["", *(" " * (b.start() > a.end()) for a, b in zip(tokens, tokens[1:])), " "]
-    cue = ""
-    for first in range(len(tokens)):
-        before, opening = f"before {shapes[first - 1]}{gaps[first]}", f"first {shapes[first]}"
-        exact = shape = digits = ""
-        for last in range(first, min(first + MAX_ENTITY_TOKENS, len(tokens))):
-            gap = gaps[last] if last > first else ""
-            exact, shape = exact + gap + exact_shapes[last], shape + gap + shapes[last]
-            digits += token_digits[last]
-            size = min(len(digits), 24)
-            checked = (
-                is_ip_address(texts[first])
-                if shape == "9.9.9.9"
-                else 13 <= size <= 19 and passes_luhn(digits)
-            )
-            yield first, last - first + 1, (
-                f"exact {exact}",
-                f"shape {shape}",
-                f"checked {checked} {shape}",
-                f"digits {size} {checked} {'a' in shape or 'A' in shape}",
-                f"marks {''.join(sorted(set(shape)))}",
-                f"cue {cue} {shapes[first]}",
-                f"cued shape {cue} {shape}",
-                f"last word {words[last] if words[last].isalpha() else shapes[last]}",
-                f"after {shapes[last][-1]}{gaps[last + 1]}{shapes[last + 1]}",
-                before,
-                opening,
-            )
-        if words[first][0].isalnum():
-            cue = words[first] if words[first].isalpha() else ""
-
-
-def _shape(text: str) -> str:
-    for pattern, mark in _SHAPES:
-        text = pattern.sub(mark, text)
-    return text
+def _neighbour_bonuses(transitions: np.ndarray) -> np.ndarray:
+    """Return what two kinds gain by touching, compared with each standing among outside tokens."""
+    return transitions - transitions[:, :1] - transitions[:1] + transitions[0, 0]
+
+
+def _lattice(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Return, by first token and width, each segment's features and whether it can be an entity."""
+    firsts = np.arange(tokens.bounds[-1])
+    opening = tokens.opening_features(firsts)
+    features = [
+        [*opening, *tokens.closing_features(firsts + w - 1), *tokens.inner_features(firsts, w)]
+        for w in _WIDTHS
+    ]
+    possible = np.column_stack([tokens.within_one_text(firsts, width) for width in _WIDTHS])
+    return np.transpose(features, (2, 0, 1)), possible
+
+
+def _labelled_path(
+    tokens: Tokens, text: int, entities: Sequence[Entity], kinds: Sequence[str]
+) -> Iterator[tuple[int, int, int]]:
+    """Give ``first, end, kind`` for the segments into which its entities cut the numbered text."""
+    own, offset = slice(*tokens.bounds[text : text + 2]), tokens.offsets[text]
+    starts, ends = (tokens.starts[own] - offset).tolist(), (tokens.ends[own] - offset).tolist()
+    starting = {starts.index(entity.start): entity for entity in entities}
+    first = 0
+    while first < len(starts):
+        end, kind = first + 1, 0
+        if entity := starting.get(first):
+            end, kind = ends.index(entity.end) + 1, kinds.index(entity.kind)
+        yield first, end, kind
+        first = end
+
+
+def _surprise(
+    scores: np.ndarray, transitions: np.ndarray, path: Sequence[tuple[int, int, int]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return observed less expected use of each segment and kind, and of each transition."""
+    segments, moves = segment_marginals(scores, transitions)
+    previous = 0
+    for first, end, kind in path:
+        segments[first, end - first - 1, kind] -= 1
+        moves[previous, kind] -= 1
+        previous = kind
+    return -segments, -moves

@@ -2,22 +2,24 @@
 
 import random
 import re
+import string
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aerostrata.llm.personal_data import (
-    ANCHORS,
-    default_model,
-    find_personal_data,
-    model_entities,
-    pattern_entities,
-)
+from aerostrata.llm.personal_data import default_model, find_personal_data, pattern_entities
 from aerostrata.llm.queries import personal_data_scan
 from aerostrata.llm.span_examples import made_up_examples
-from aerostrata.llm.span_model import best_segments, segment_marginals
+from aerostrata.llm.span_features import Tokens, passes_luhn
+from aerostrata.llm.span_model import (
+    Entity,
+    SpanModel,
+    best_segments,
+    promising_segments,
+    segment_marginals,
+)
 from tests.llm.texts import by_id, data_folder, documents, sha256
 
 _PIECES = [*"a_@.-+ (", "1", "00", "255", "256", "b.c", "4111", "1111", "4111111111111111", "🛫"]
@@ -50,7 +52,7 @@ def plain_spans(text):
 
 
 def learnt(text):
-    entities = model_entities(text, default_model(), re.compile(ANCHORS))
+    (entities,) = default_model().decode([text])
     return [(kind, text[start:end]) for kind, start, end in entities]
 
 
@@ -65,21 +67,42 @@ def test_long_runs_of_digits_and_letters_are_no_burden():
     assert [entity.kind for entity in pattern_entities(text)] == ["ip"]
 
 
-def test_decoding_and_marginals_agree_with_listing_all_segmentations():
+def segmentations(scores, transitions, first=0, previous=0):
+    size, max_width, _ = scores.shape
+    if first == size:
+        yield 0, []
+    for width in range(1, min(max_width, size - first) + 1):
+        for kind in np.flatnonzero(np.isfinite(scores[first, width - 1])):
+            own = scores[first, width - 1, kind] + transitions[previous, kind]
+            for score, rest in segmentations(scores, transitions, first + width, kind):
+                yield own + score, [(first, first + width, kind), *rest]
+
+
+@given(st.lists(st.lists(st.sampled_from([*_PIECES, *"É²\0\n/:[", "[at]"])).map("".join)))
+def test_tokens_are_those_of_the_plain_pattern(texts):
+    plain = re.compile(r"[^\W_]++(?:[._%+@:/-]{1,2}[^\W_]++)*+|\[at]|\[dot]|\S")
+    tokens = Tokens(texts)
+    for number, text in enumerate(texts):
+        own = slice(tokens.bounds[number], tokens.bounds[number + 1] - 1)
+        edges = np.column_stack([tokens.starts, tokens.ends])[own] - tokens.offsets[number]
+        assert edges.tolist() == [list(match.span()) for match in plain.finditer(text)]
+
+
+def test_skipping_hopeless_segments_keeps_the_best_segmentation():
     chance = np.random.default_rng(0)
-    scores, transitions = chance.normal(size=(5, 3, 2)), chance.normal(size=(2, 2))
+    for _ in range(200):
+        scores, transitions = chance.normal(size=(6, 3, 3)), chance.normal(size=(3, 3))
+        # Outside segments are single tokens, and the last token is the border of the text.
+        scores[:, 1:, 0] = scores[[5, 4, 3], [0, 1, 2], 1:] = -np.inf
+        _, path = max(segmentations(scores, transitions))
+        chosen = best_segments(promising_segments(scores, transitions), transitions)
+        assert [segment[:3] for segment in chosen] == [step for step in path if step[2]]
+
 
-    def segmentations(first, previous):
-        if first == 5:
-            yield 0, []
-        for width in range(1, min(3, 5 - first) + 1):
-            for kind in range(2):
-                own = scores[first, width - 1, kind] + transitions[previous, kind]
-                for score, rest in segmentations(first + width, kind):
-                    yield own + score, [(first, first + width, kind), *rest]
-
-    everything = list(segmentations(0, 0))
-    assert best_segments(scores, transitions) == max(everything)[1]
+def test_marginals_agree_with_listing_all_segmentations():
+    chance = np.random.default_rng(0)
+    scores, transitions = chance.normal(size=(5, 3, 2)), chance.normal(size=(2, 2))
+    everything = list(segmentations(scores, transitions))
     total = sum(np.exp(score) for score, _ in everything)
     segments, moves = np.zeros_like(scores), np.zeros_like(transitions)
     for score, path in everything:
@@ -93,7 +116,7 @@ def test_decoding_and_marginals_agree_with_listing_all_segmentations():
 def test_held_out_examples_are_segmented_well():
     found = wanted = both = 0
     for text, entities in made_up_examples(400, seed=99):
-        own = set(model_entities(text, default_model(), re.compile(ANCHORS)))
+        own = set(default_model().decode([text])[0])
         found, wanted = found + len(own), wanted + len(entities)
         both += len(own.intersection(entities))
     assert both / found > 0.97 and both / wanted > 0.97
@@ -112,13 +135,47 @@ def test_the_model_finds_what_patterns_cannot_and_leaves_other_numbers():
     ]
 
 
-def test_no_entity_is_lost_or_cut_where_a_long_stretch_is_decoded_in_pieces():
+def test_no_entity_is_lost_or_cut_where_a_long_text_is_scored_in_steps():
     chance = random.Random(1)
-    phones = [f"(020) 555-{n:04d}" for n in range(400)]
+    phones = [f"(020) 555-{n:04d}" for n in range(10_000)]
     text = "".join(f"{phone} {'and ' * chance.randint(1, 3)}" for phone in phones)
     assert learnt(text) == [("phone", phone) for phone in phones]
 
 
+def test_runs_of_signs_are_no_personal_data():
+    for sign in string.punctuation:
+        run = sign * 3
+        text = f"some{run} words,{run} 10.1.2.3{run} and{run} more{run}"
+        assert learnt(text) == [("ip", "10.1.2.3")]
+
+
+def test_the_checksum_of_a_span_tells_cards_from_accounts():
+    for lead in ("", "page 7 and "):
+        for last in string.digits:
+            number = f"4539 1488 0343 646{last}"
+            kind = "card" if passes_luhn(number.replace(" ", "")) else "account"
+            assert learnt(f"{lead}the {number} of") == [(kind, number)]
+
+
+def test_a_model_of_ones_own_finds_entities_without_any_digit_or_title():
+    examples = [
+        (f"{lead} greetings {name} and more", [Entity("name", 14, 14 + len(name))])
+        for lead in ("the", "and", "The")
+        for name in ("Ada", "Ben Nobody", "Cy Noone", "Di")
+    ]
+    model = SpanModel.fit([*examples, ("and the Old Town and the Bay and more", [])] * 10)
+    filler = "and the Old Town and more " * 2_000
+    text = f"{filler}greetings Eve Nowhere {filler}"
+    assert [text[start:end] for _, start, end in model.decode([text])[0]] == ["Eve Nowhere"]
+
+
+def test_a_text_is_decoded_alike_whatever_its_neighbours():
+    texts = ["ask Dr.", "Ada Nowhere", "call (020)", "555-0142", "", "\0", " "]
+    texts += [text for text, _ in made_up_examples(50, seed=7)]
+    model = default_model()
+    assert model.decode(texts) == [model.decode([text])[0] for text in texts]
+
+
 def test_masking_replaces_all_spans_and_nothing_else(spark):
     texts = ["🛫 mail a.b@c.example.org, or call (020) 555-0142 now", "nothing here", None]
     found = by_id(find_personal_data(documents(spark, texts)))
