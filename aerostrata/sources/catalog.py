@@ -92,14 +92,15 @@ class Namespace:
         rows: DataFrame,
         table_of_row: Column,
         tables: Mapping[str, Sequence[str]],
+        batch: str | None = None,
     ) -> DataFrame:
         """Share ``rows`` out among ``tables``, given with their columns, and return them as stored.
 
         The tables are partitions of one write, so the rows are computed once and each ends up in
-        exactly one table.
+        exactly one table. A ``batch`` that is already written only has its tables switched.
         """
         routed, versions = rows.withColumn("destination", table_of_row), self.versions(folder)
-        path = versions.write(routed, ["destination"])
+        path = versions.write(routed, ["destination"], batch)
         for table, columns in tables.items():
             partition = f"{path}/destination={table}"
             Folder(self.spark, partition).create()

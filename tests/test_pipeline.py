@@ -16,6 +16,7 @@ from aerostrata.jobs.retention import superseded_versions
 from aerostrata.jobs.screening import REJECTED_TABLE, screen_silver
 from aerostrata.jobs.warehouse import SILVER_TABLE
 from aerostrata.plans.marts import CARRIER_MART, ROUTE_MART
+from aerostrata.sources.catalog import Namespace
 from aerostrata.sources.database import embedded_database
 from aerostrata.sources.datasets import VersionedFolder
 from aerostrata.sources.tables import SchemaError
@@ -146,6 +147,29 @@ def test_screening_spares_passing_routes_and_keeps_earlier_rejects(spark, wareho
     assert build_gold(warehouse).passed
 
 
+def test_a_screening_stopped_between_its_tables_rejects_nothing_twice(
+    spark, warehouse, monkeypatch
+):
+    faulty = {"id_basica": "faulty", "nm_empresa": None}
+    records = silver(spark, {"id_basica": "sound"}, faulty, faulty)
+    warehouse.silver.replace_table(SILVER_TABLE, records)
+    attach = Namespace.attach
+
+    def stop_at_silver(namespace, table, *arguments):
+        if table == SILVER_TABLE:
+            raise InterruptedError
+        attach(namespace, table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Namespace, "attach", stop_at_silver)
+        screen_silver(warehouse)
+    assert warehouse.read_silver().count() == 3
+
+    screen_silver(warehouse)
+    assert values(warehouse.read_silver(), "id_basica") == ["sound"]
+    assert values(warehouse.silver.read(REJECTED_TABLE), "id_basica") == ["faulty", "faulty"]
+
+
 @pytest.fixture
 def config_file(spark, config, tmp_path):
     folders = [f"{key} = '{path}'" for key, path in asdict(config).items() if key.endswith("_dir")]
