@@ -153,6 +153,15 @@ def test_records_survive_the_database_unchanged(spark, database, warehouse):
     assert_rows(warehouse.silver.read(SILVER_TABLE), values(rows))
 
 
+@pytest.mark.parametrize("size", [0, 20])
+def test_staged_rows_are_loaded_without_another_copy(spark, database, monkeypatch, size):
+    in_waves = replace(database, connections=2, rows_per_commit=4)
+    staged = in_waves.stage(spark.range(size), most_rows=24)
+    monkeypatch.delattr("aerostrata.sources.database.materialize")
+    in_waves.reload_table("staged", staged)
+    assert sorted(values(database.read_table(spark, "staged", split_by="id"))) == [*range(size)]
+
+
 def test_an_outlying_date_does_not_leave_all_rows_to_one_reader(spark, database):
     days = [None, date(1900, 1, 1), *[date(2024, 1, day) for day in range(1, 25)] * 2]
     database.reload_table("spread", table(spark, "flown date", [(day,) for day in days]))
