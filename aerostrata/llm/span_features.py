@@ -6,7 +6,8 @@ one of capitals and ``9`` for each digit; its *shape* also shortens a run of dig
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,6 +22,17 @@ _JOINERS = "._%+@:/-"
 _CLASSES = f"aA9{_JOINERS},;!()[]<>\"'=#$&*|?\0 "
 _DIGIT, _POINT, _BORDER, _SPACE = map(_CLASSES.index, "9.\0 ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A word from which on no feature looks further back, and all that a span starting there can see.
+_CUT = re.compile(rf"(?<=\s)(?=[^\W_])(?:\S++\s++){{{MAX_ENTITY_TOKENS + 1}}}")
+
+
+class Piece(NamedTuple):
+    """Text ``number`` from ``offset`` on, with the full context of spans that start in ``own``."""
+
+    number: int
+    offset: int
+    text: str
+    own: range
 
 
 class Tokens:
@@ -104,6 +116,19 @@ class Tokens:
         return (self._endings[tokens] != _BORDER).all(axis=0)
 
 
+def piece_batches(texts: Sequence[str], size: int) -> Iterator[list[Piece]]:
+    """Cut long texts between words and gather short ones, into batches of about ``size``."""
+    batch, filled = [], 0
+    for number, text in enumerate(texts):
+        for piece in _pieces(number, text, size):
+            batch.append(piece)
+            filled += len(piece.text) + 1
+            if filled >= size:
+                yield batch
+                batch, filled = [], 0
+    yield batch
+
+
 def passes_luhn(digits: str) -> bool:
     """Tell whether a string of digits ends in its Luhn check digit."""
     values = [int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits))]
@@ -119,6 +144,14 @@ def is_ip_address(text: str) -> bool:
     )
 
 
+def _pieces(number: int, text: str, size: int) -> Iterator[Piece]:
+    offset = first = 0
+    while cut := _CUT.search(text, offset + size):
+        yield Piece(number, offset, text[offset : cut.end()], range(first, cut.start() + 1))
+        offset, first = cut.start(), cut.start() + 1
+    yield Piece(number, offset, text[offset:], range(first, len(text)))
+
+
 def _class_of(character: str) -> int:
     if character.isalnum():
         character = "9" if character.isdecimal() else "A" if character.isupper() else "a"

@@ -10,14 +10,14 @@ their tokens outside, whatever their neighbours are, which cannot change the bes
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from aerostrata.llm.span_features import MAX_ENTITY_TOKENS, Tokens
+from aerostrata.llm.span_features import MAX_ENTITY_TOKENS, Piece, Tokens, piece_batches
 
 _WIDTHS = range(1, MAX_ENTITY_TOKENS + 1)
 # Rarer features share one weight with those never seen.
@@ -89,18 +89,17 @@ class SpanModel(NamedTuple):
             parameters[rows] += rate * gradient / np.sqrt(squares[rows])
         return cls(kinds, features, weights.astype(np.float32), transitions.astype(np.float32))
 
-    def decode(self, texts: Sequence[str]) -> list[list[Entity]]:
-        """Return the entities of the best segmentation of each whole text, in order."""
-        tokens = Tokens(texts)
-        found: list[list[Entity]] = [[] for _ in texts]
-
-        def text_of(segment: Segment) -> int:
-            return tokens.bounds.searchsorted(segment.first, "right") - 1
+    def decode(self, texts: Sequence[str], batch_chars: int = 1 << 17) -> list[list[Entity]]:
+        """Return the entities of the best segmentation of each whole text, in order.
 
-        for text, candidates in groupby(self._candidates(tokens), text_of):
-            for first, end, kind, _ in best_segments(candidates, self.transitions):
-                edges = (tokens.starts[first], tokens.ends[end - 1]) - tokens.offsets[text]
-                found[text].append(Entity(self.kinds[kind], *edges.tolist()))
+        About ``batch_chars`` are turned into arrays at a time, which does not affect the result.
+        """
+        found: list[list[Entity]] = [[] for _ in texts]
+        candidates = chain.from_iterable(map(self._candidates, piece_batches(texts, batch_chars)))
+        for number, own in groupby(candidates, itemgetter(0)):
+            for start, stop, kind, _ in best_segments(map(itemgetter(1), own), self.transitions):
+                end = start + len(texts[number][start:stop].rstrip())
+                found[number].append(Entity(self.kinds[kind], start, end))
         return found
 
     def scores(self, tokens: Tokens, start: int, stop: int) -> np.ndarray:
@@ -127,7 +126,17 @@ class SpanModel(NamedTuple):
             own += closing[:, width - 1 : width - 1 + len(firsts)]
         return scores.transpose(2, 0, 1)
 
-    def _candidates(self, tokens: Tokens) -> Iterator[Segment]:
+    def _candidates(self, pieces: Sequence[Piece]) -> Iterator[tuple[int, Segment]]:
+        """Give promising segments by text, with tokens named by their first code point in it."""
+        tokens = Tokens([piece.text for piece in pieces])
+        for first, end, kind, gain in self._promising(tokens):
+            at = tokens.bounds.searchsorted(first, "right") - 1
+            shift = pieces[at].offset - int(tokens.offsets[at])
+            start, stop = int(tokens.starts[first]) + shift, int(tokens.starts[end]) + shift
+            if start in pieces[at].own:
+                yield pieces[at].number, Segment(start, stop, kind, gain)
+
+    def _promising(self, tokens: Tokens) -> Iterator[Segment]:
         for start in range(1, tokens.bounds[-1], _TOKENS_PER_STEP):
             stop = min(start + _TOKENS_PER_STEP, tokens.bounds[-1])
             scores = self.scores(tokens, start, stop + MAX_ENTITY_TOKENS - 1)

@@ -176,6 +176,13 @@ def test_a_text_is_decoded_alike_whatever_its_neighbours():
     assert model.decode(texts) == [model.decode([text])[0] for text in texts]
 
 
+@pytest.mark.parametrize("batch_chars", [1, 70])
+def test_cutting_a_text_into_pieces_changes_no_entity(batch_chars):
+    texts = ["\n ".join(text for text, _ in made_up_examples(20, seed)) for seed in (3, 4)]
+    whole = default_model().decode(texts)
+    assert all(whole) and default_model().decode(texts, batch_chars) == whole
+
+
 def test_masking_replaces_all_spans_and_nothing_else(spark):
     texts = ["🛫 mail a.b@c.example.org, or call (020) 555-0142 now", "nothing here", None]
     found = by_id(find_personal_data(documents(spark, texts)))
